@@ -8,10 +8,29 @@ return the lazy result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlake.operators.aggregates import row_counts
+from orderlake.operators.quality import check_constraints
+from orderlake.operators.ranking import preview
 from orderlake.plans import reports as R
+from orderlake.plans.database import bulk_load, write_source_csv
+from orderlake.plans.full_load import export_tables as export_tables_to
+from orderlake.plans.full_load import mirror_tables, run_full_load, run_mapped_load
+from orderlake.plans.incremental import apply_pending, backfill, refresh_dimension, stored_table
+from orderlake.plans.incremental import incremental_load as run_incremental_load
+from orderlake.plans.lake import Lake
+from orderlake.plans.publish import publish_reports as publish_to
+from orderlake.plans.reconcile import reconcile
+from orderlake.sources.csv import read_csv_typed, write_csv
+from orderlake.sources.json import to_json_records
+from orderlake.sources.views import register_views
+from orderlake.specs import INCREMENTAL_RULES, PROCESSED_COLUMNS, PROCESSED_TABLES
 from orderlake.plans import transforms as TF
+from orderlake.session import new_run_folder, path_exists
 from orderlake.sources.parquet import read_raw_table
 from orderlake.specs import RAW_TABLES, TRANSLATION
 
@@ -29,6 +48,12 @@ class RawTables:
             self._cache[name] = read_raw_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def get(self, name: str) -> DataFrame | None:
+        """The table, or None when the export folder lacks it."""
+        if name not in self._cache and not path_exists(self.spark, f"{self.root}/{name}.parquet"):
+            return None
+        return self[name]
+
     def all(self) -> dict[str, DataFrame]:
         return {n: self[n] for n in RAW_TABLES}
 
@@ -135,3 +160,208 @@ def kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
 def kpis_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = RawTables(spark, sf_dir)
     return R.kpis_approx(raw.processed("products"), raw["customers"], raw["order_reviews"])
+
+
+# ---- raw-table inspection -----------------------------------------------------------
+
+
+def table_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """First 20 order-header rows ordered by id, buyer, batch date, then the remaining columns."""
+    order = [
+        "order_id",
+        "customer_id",
+        "load_date",
+        "order_status",
+        "order_purchase_timestamp",
+        "order_approved_at",
+        "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+        "order_estimated_delivery_date",
+    ]
+    df = RawTables(spark, sf_dir)["order_headers"]
+    return preview(df, 20, order).select(*RAW_TABLES["order_headers"].columns)
+
+
+def batch_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows delivered per batch date for each batch-fed raw table."""
+    raw = RawTables(spark, sf_dir)
+    tables = {t: raw[t] for t in ("customers", "order_headers", "order_items", "order_payments", "order_reviews")}
+    return row_counts(tables, by="load_date").select("table_name", "load_date", F.col("row_count").cast("bigint"))
+
+
+# Length rules checked by the constraint report: the two-letter state codes.
+STATE_LENGTHS = {"customers": {"customer_state": 2}, "sellers": {"seller_state": 2}}
+
+
+def constraint_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Violations of the source's not-null, primary-key and state-length rules, without loading."""
+    raw = RawTables(spark, sf_dir)
+    names = ["customers", "order_headers", "order_items", "order_payments", "order_reviews", "products", "sellers"]
+    parts = [check_constraints(raw[t], RAW_TABLES[t], STATE_LENGTHS.get(t, {})) for t in names]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def adhoc_sql_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Registers the processed tables and category totals as views and lists them with row counts by SQL."""
+    raw = RawTables(spark, sf_dir)
+    views = {t: raw.processed(t) for t in PROCESSED_TABLES}
+    views["category_totals"] = R.category_totals(views["order_items"], views["products"])
+    names = register_views(spark, views)
+    sql = " UNION ALL ".join(f"SELECT '{n}' AS view_name, COUNT(*) AS row_count FROM {n}" for n in names)
+    return spark.sql(sql)
+
+
+def export_report_json(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The category chart as JSON object texts, one per row, NULL totals kept as null."""
+    return to_json_records(category_sales_with_others(spark, sf_dir))
+
+
+def reviews_csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Writes the reviews as raw-zone CSV and reads them back with the declared schema."""
+    folder = new_run_folder(spark, "reviews-csv")
+    write_csv(RawTables(spark, sf_dir)["order_reviews"], f"{folder}/order_reviews.csv")
+    return read_csv_typed(spark, f"{folder}/order_reviews.csv", RAW_TABLES["order_reviews"].schema)
+
+
+# ---- loads ----------------------------------------------------------------------------
+
+
+def full_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rebuilds the seven processed tables from the typed raw tables; rows written per table."""
+    return run_full_load(spark, RawTables(spark, sf_dir), f"{new_run_folder(spark, 'full-load')}/processed")
+
+
+def full_load_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The full load with timestamps cut to dates, approval time and review message dropped."""
+    folder = new_run_folder(spark, "full-load-dates")
+    return run_full_load(spark, RawTables(spark, sf_dir), f"{folder}/processed", profile="dates")
+
+
+def export_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Copies the eight source tables whole to raw-zone CSV; rows written per table."""
+    return export_tables_to(spark, RawTables(spark, sf_dir), f"{new_run_folder(spark, 'export')}/raw")
+
+
+def full_load_mapped(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exports the source tables as CSV, then loads them as text cast by column name."""
+    folder = new_run_folder(spark, "mapped-load")
+    export_tables_to(spark, RawTables(spark, sf_dir), f"{folder}/raw")
+    return run_mapped_load(spark, f"{folder}/raw", f"{folder}/processed")
+
+
+def mirror_processed_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Full load, then a whole-table CSV copy of each processed table; rows per copy."""
+    folder = new_run_folder(spark, "mirror")
+    run_full_load(spark, RawTables(spark, sf_dir), f"{folder}/processed")
+    return mirror_tables(spark, f"{folder}/processed", f"{folder}/processed_csv")
+
+
+def bulk_load_database(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Writes the source tables as CSV, then loads each into a typed, constrained catalog table."""
+    folder = new_run_folder(spark, "bulk-load")
+    write_source_csv(spark, RawTables(spark, sf_dir), f"{folder}/csv")
+    return bulk_load(spark, f"{folder}/csv", location=f"{folder}/warehouse")
+
+
+def _lake(spark: SparkSession, name: str) -> Lake:
+    return Lake(spark, new_run_folder(spark, name))
+
+
+def _incremental(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
+    lake = _lake(spark, f"incremental-{table}")
+    raw = RawTables(spark, sf_dir)
+    apply_pending(spark, raw[INCREMENTAL_RULES[table].raw], table, lake)
+    return stored_table(lake, table)
+
+
+def incremental_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Buyer records stored after every dated batch: only the first batch of each customer_id."""
+    return _incremental(spark, sf_dir, "customers")
+
+
+def incremental_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order lines stored after every dated batch, with total_price."""
+    return _incremental(spark, sf_dir, "order_items")
+
+
+def incremental_order_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Payment rows stored after every dated batch."""
+    return _incremental(spark, sf_dir, "order_payments")
+
+
+def incremental_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Delivered order states stored after every dated batch."""
+    return _incremental(spark, sf_dir, "orders")
+
+
+def incremental_order_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reviews stored after every dated batch, compared on all columns but the message."""
+    return _incremental(spark, sf_dir, "order_reviews")
+
+
+def incremental_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Applies every dated batch of the five batch-fed tables in order; one audit row per batch and table."""
+    return backfill(spark, RawTables(spark, sf_dir), _lake(spark, "backfill"))
+
+
+def latest_batch_date(raw: RawTables, table: str = "order_headers"):
+    """The most recent batch date of a batch-fed raw table (order headers by default)."""
+    return raw[table].agg(F.max("load_date")).first()[0]
+
+
+def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Applies the most recent order batch on top of all earlier batches; one outcome row per table."""
+    raw = RawTables(spark, sf_dir)
+    return run_incremental_load(spark, raw, _lake(spark, "incremental-load"), latest_batch_date(raw))
+
+
+def refresh_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replaces the stored products with the translated snapshot; returns the stored table."""
+    raw = RawTables(spark, sf_dir)
+    lake = _lake(spark, "refresh-products")
+    refresh_dimension(spark, lake, "products", raw["products"], raw.get(TRANSLATION))
+    return lake.current_snapshot("products")
+
+
+def refresh_sellers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replaces the stored sellers with the snapshot; returns the stored table."""
+    raw = RawTables(spark, sf_dir)
+    lake = _lake(spark, "refresh-sellers")
+    refresh_dimension(spark, lake, "sellers", raw["sellers"])
+    return lake.current_snapshot("sellers")
+
+
+def load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Full load against the replayed incremental load: rows found in only one of them, per table."""
+    raw = RawTables(spark, sf_dir)
+    lake = _lake(spark, "reconcile")
+    full_root = f"{lake.root}/full"
+    run_full_load(spark, raw, full_root)
+    backfill(spark, raw, lake, mirror=False)
+    pairs = {
+        t: (spark.read.parquet(f"{full_root}/{t}"), stored_table(lake, t), PROCESSED_COLUMNS[t])
+        for t in ("customers", "order_items", "order_payments", "order_reviews", "orders")
+    }
+    return reconcile(spark, pairs)
+
+
+# ---- publishing -------------------------------------------------------------------------
+
+
+def publish_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publishes the dashboard reports over the full load as CSV files and JSON records."""
+    raw = RawTables(spark, sf_dir)
+    lake = _lake(spark, "publish")
+    run_full_load(spark, raw, f"{lake.root}/processed")
+    tables = {t: spark.read.parquet(f"{lake.root}/processed/{t}") for t in PROCESSED_TABLES}
+    return publish_to(spark, tables, f"{lake.root}/presentation")
+
+
+def publish_reports_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publishes the dashboard reports over the incrementally loaded stored tables."""
+    raw = RawTables(spark, sf_dir)
+    lake = _lake(spark, "publish-incremental")
+    backfill(spark, raw, lake, tables=["customers", "orders", "order_items", "order_reviews"], mirror=False)
+    tables = {t: stored_table(lake, t) for t in ("customers", "orders", "order_items", "order_reviews")}
+    tables["products"] = TF.clean_products(raw["products"], raw[TRANSLATION])
+    return publish_to(spark, tables, f"{lake.root}/presentation")
