@@ -30,6 +30,7 @@ from orderlake.operators.joins import anti_join_columns, first_arrivals
 from orderlake.plans import transforms as TF
 from orderlake.plans.lake import AUDIT_SCHEMA, Lake
 from orderlake.sources.csv import write_csv
+from orderlake.session import run_concurrently
 from orderlake.specs import BATCH_TABLES, DELIVERED, INCREMENTAL_RULES, PROCESSED_COLUMNS
 
 
@@ -141,14 +142,15 @@ def replay_batch(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, lo
 
 
 def apply_pending(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, through: dt.date | None = None,
-                  dates_per_job: int | None = None, max_jobs: int | None = None, mirror: bool = True) -> int:
+                  dates_per_job: int | None = None, max_jobs: int | None = None, mirror: bool = True,
+                  dates: list[dt.date] | None = None) -> int:
     """Applies every batch not applied yet (up to ``through``) in date order; returns the jobs run.
 
     ``dates_per_job`` bounds how many batches one job takes (None: all pending);
     a stop between jobs loses no work, because each finished job leaves its
     audit rows. ``max_jobs`` stops early, as an interrupted run would.
     """
-    dates = _batch_dates(raw)
+    dates = _batch_dates(raw) if dates is None else dates
     if not dates:
         return 0
     first = dates[0]
@@ -184,9 +186,11 @@ def load_audit(lake: Lake, tables: list[str] | None = None) -> DataFrame:
 def backfill(spark: SparkSession, raw_tables, lake: Lake, tables: list[str] | None = None,
              dates_per_job: int | None = None, max_jobs: int | None = None, mirror: bool = True) -> DataFrame:
     """Applies every dated batch of each batch-fed table in date order; returns the audit rows."""
-    for table in tables or BATCH_TABLES:
-        apply_pending(spark, raw_tables[INCREMENTAL_RULES[table].raw], table, lake,
-                      dates_per_job=dates_per_job, max_jobs=max_jobs, mirror=mirror)
+    run_concurrently(
+        lambda table: apply_pending(spark, raw_tables[INCREMENTAL_RULES[table].raw], table, lake,
+                                    dates_per_job=dates_per_job, max_jobs=max_jobs, mirror=mirror),
+        tables or BATCH_TABLES,
+    )
     return load_audit(lake, tables)
 
 
@@ -234,39 +238,41 @@ def incremental_load(spark: SparkSession, raw_tables, lake: Lake, load_date: dt.
     batch had it), ``appended``, ``replaced`` (snapshot tables) or ``failed``
     (the table keeps its stored rows and the others go on).
     """
-    out = []
-    for table in BATCH_TABLES:
+    def batch_table(table: str) -> tuple[str, str, int]:
         raw = raw_tables[INCREMENTAL_RULES[table].raw]
         try:
             dates = _batch_dates(raw)
-            before = [d for d in dates if d < load_date]
-            if before:
-                apply_pending(spark, raw, table, lake, through=before[-1], mirror=False)
-            if load_date not in dates:
-                out.append((table, "skipped", 0))
-                continue
+            first = dates[0] if dates else None
             if load_date in applied_dates(lake, table):
-                n = replay_batch(spark, raw, table, lake, load_date, dates[0])
-                status = "appended"
+                apply_pending(spark, raw, table, lake, through=load_date, mirror=False, dates=dates)
+                n = replay_batch(spark, raw, table, lake, load_date, first)
             else:
-                apply_range(spark, raw, table, lake, [load_date], dates[0], mirror=mirror)
+                apply_pending(spark, raw, table, lake, through=load_date, mirror=mirror, dates=dates)
+                if load_date not in dates:
+                    return table, "skipped", 0
                 n = int(
                     lake.audit(table).where(F.col("load_date") == F.lit(load_date))
                     .agg(F.max("rows_written")).first()[0]
                 )
-                status = "created" if load_date == dates[0] else "appended"
-            out.append((table, status, n))
+            return table, ("created" if load_date == first else "appended"), n
         except Exception as exc:  # a failing table is reported and the others go on
-            out.append((table, "failed", 0))
             _log_failure(table, exc)
+            return table, "failed", 0
+
     translation = raw_tables.get("product_category_name_translation")
-    for table in ("products", "sellers"):
+
+    def snapshot_table(table: str) -> tuple[str, str, int]:
         try:
             status, n = refresh_dimension(spark, lake, table, raw_tables.get(table), translation, mirror=mirror)
         except Exception as exc:
-            status, n = "failed", 0
             _log_failure(table, exc)
-        out.append((table, status, n))
+            status, n = "failed", 0
+        return table, status, n
+
+    out = run_concurrently(
+        lambda t: batch_table(t) if t in INCREMENTAL_RULES else snapshot_table(t),
+        BATCH_TABLES + ["products", "sellers"],
+    )
     return spark.createDataFrame(out, "table_name string, status string, rows_written bigint")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans import reports as R
-from orderlake.session import checkpoint_root
+from orderlake.session import checkpoint_root, run_concurrently
 from orderlake.sources.csv import write_csv
 from orderlake.sources.json import write_json_records
 
@@ -46,10 +46,13 @@ def dashboard_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def publish_reports(spark: SparkSession, tables: dict[str, DataFrame], presentation_root: str) -> DataFrame:
     """Writes each report to ``<root>/<name>/csv`` and ``<root>/<name>/json``; returns row counts."""
     checkpoint_root(spark)
-    out = []
-    for name, report in dashboard_reports(tables).items():
-        fixed = report.checkpoint(eager=True)
+    reports = dashboard_reports(tables)
+
+    def publish(name: str) -> tuple[str, int]:
+        fixed = reports[name].checkpoint(eager=True)
         write_csv(fixed, f"{presentation_root}/{name}/csv", single_file=True)
         write_json_records(fixed, f"{presentation_root}/{name}/json")
-        out.append((name, fixed.count()))
+        return name, fixed.count()
+
+    out = run_concurrently(publish, REPORT_NAMES)
     return spark.createDataFrame(out, "report_name string, rows_written bigint")

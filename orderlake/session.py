@@ -63,3 +63,20 @@ def delete_own(spark: SparkSession, path: str) -> None:
     p, fs = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def run_concurrently(fn, items, max_workers: int | None = None) -> list:
+    """Runs ``fn(item)`` for every item from a thread pool and returns the results in order.
+
+    Independent per-table jobs then share the cluster: a small table's job no
+    longer waits for a large one, and slots left idle by one job serve another.
+    The first exception is raised after all jobs have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if not items:
+        return []
+    with ThreadPoolExecutor(max_workers=max_workers or len(items)) as pool:
+        futures = [pool.submit(fn, item) for item in items]
+        return [f.result() for f in futures]
