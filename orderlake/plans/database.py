@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.operators.quality import check_constraints
+from orderlake.session import new_run_folder
 from orderlake.sources.csv import read_csv_typed, write_csv
 from orderlake.sources.jdbc import write_jdbc_table
 from orderlake.specs import RAW_TABLES, RawTable
@@ -49,7 +50,7 @@ def write_source_csv(spark: SparkSession, tables, csv_root: str) -> None:
 def _violations(df: DataFrame, spec: RawTable) -> int:
     """Rows breaking a constraint; every cell is parsed, so a bad one raises under FAILFAST."""
     v = check_constraints(df, spec, include_zero=False).agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0]
-    df.agg(F.count(F.struct(*df.columns))).first()
+    df.agg(F.max(F.xxhash64(*df.columns))).first()
     return int(v)
 
 
@@ -58,8 +59,8 @@ def bulk_load(spark: SparkSession, csv_root: str, database: str | None = None, l
     """Loads ``<csv_root>/<table>.csv`` for every source table; returns ``(table_name, status, rows_loaded)``."""
     database = database or f"source_{uuid.uuid4().hex[:8]}"
     if jdbc_url is None:
-        loc = f" LOCATION '{location}'" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
+        location = location or new_run_folder(spark, "warehouse")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     out = []
     for name, spec in RAW_TABLES.items():
         df = read_csv_typed(spark, f"{csv_root}/{name}.csv", source_schema(spec), mode="FAILFAST")
@@ -70,12 +71,16 @@ def bulk_load(spark: SparkSession, csv_root: str, database: str | None = None, l
         if bad != 0:
             out.append((name, "rejected", 0))
             continue
-        if jdbc_url is not None:
-            write_jdbc_table(df, jdbc_url, name, properties=jdbc_properties)
-            n = df.count()
-        else:
-            spark.sql(f"CREATE TABLE `{database}`.`{name}` ({column_ddl(spec)}) USING parquet")
-            df.write.insertInto(f"`{database}`.`{name}`")
-            n = spark.table(f"`{database}`.`{name}`").count()
+        try:
+            if jdbc_url is not None:
+                write_jdbc_table(df, jdbc_url, name, properties=jdbc_properties)
+                n = df.count()
+            else:
+                spark.sql(f"CREATE TABLE `{database}`.`{name}` ({column_ddl(spec)}) USING parquet")
+                df.write.insertInto(f"`{database}`.`{name}`")
+                n = spark.table(f"`{database}`.`{name}`").count()
+        except Exception:  # a value the database type rejects fails the whole table
+            out.append((name, "rejected", 0))
+            continue
         out.append((name, "loaded", n))
     return spark.createDataFrame(out, "table_name string, status string, rows_loaded bigint")
