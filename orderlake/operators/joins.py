@@ -39,10 +39,17 @@ def anti_join_columns(batch: DataFrame, existing: DataFrame, cols, null_safe: bo
 
     With ``null_safe`` a NULL equals a NULL, so a replayed row with a NULL in a
     compared column is recognised. ``extra(batch, existing_renamed)`` may add a
-    further condition. Column order of ``batch`` is kept.
+    further condition on ``load_date``, which is then compared with the earliest
+    ``load_date`` of each group of equal existing rows. Column order of
+    ``batch`` is kept.
     """
     cols = list(cols)
     keep = list(cols) + ([c for c in ("load_date",) if extra is not None and c in existing.columns])
+    # Repeats on the right never change an anti-join; collapsing them in a partially
+    # aggregated distinct keeps a hot key from being copied to every skew-split task.
+    existing = existing.select(*keep)
+    existing = existing.groupBy(*cols).agg(F.min(keep[-1]).alias(keep[-1])) if len(keep) > len(cols) \
+        else existing.distinct()
     right, rnames = _renamed(existing, keep, "_x_")
     if null_safe:
         cond = null_safe_condition(batch, right, cols, rnames[: len(cols)])

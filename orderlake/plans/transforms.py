@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions import total_price
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.specs import DELIVERED, PROCESSED_COLUMNS
 
 PROFILES = ("standard", "dates", "mapped")
@@ -87,10 +86,10 @@ def translate_products(products: DataFrame, translation: DataFrame) -> DataFrame
     """Products paired with each translation row of exactly equal category text.
 
     NULL and untranslated categories drop out. The translation is a lookup of
-    category names, broadcast after its size check.
+    category names; the planner broadcasts it when its size statistics are
+    under the broadcast threshold and shuffles it otherwise.
     """
-    lookup = broadcast_if_small(translation)
-    return products.join(lookup, products["product_category"] == lookup["product_category_name"], "inner")
+    return products.join(translation, products["product_category"] == translation["product_category_name"], "inner")
 
 
 def clean_products(products: DataFrame, translation: DataFrame, profile: str = "standard") -> DataFrame:
