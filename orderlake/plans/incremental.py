@@ -88,7 +88,8 @@ def _write_audit(spark: SparkSession, lake: Lake, table: str, dates: list[dt.dat
     audit = dates_df.join(written, "load_date", "left").select(
         "load_date",
         F.lit(table).alias("table_name"),
-        F.when(F.col("load_date") == F.lit(first), F.lit("created")).otherwise(F.lit("appended")).alias("status"),
+        (F.lit("appended") if first is None else
+         F.when(F.col("load_date") == F.lit(first), F.lit("created")).otherwise(F.lit("appended"))).alias("status"),
         F.coalesce(F.col("rows_written"), F.lit(0)).cast("bigint").alias("rows_written"),
         F.current_timestamp().alias("applied_at"),
     )
@@ -279,4 +280,51 @@ def incremental_load(spark: SparkSession, raw_tables, lake: Lake, load_date: dt.
 def _log_failure(table: str, exc: Exception) -> None:
     import logging
 
-    logging.getLogger("orderlake").error("load of %s failed: %s", table, exc)
+    logging.getLogger("orderlake").error("load of %s failed: %r", table, exc, exc_info=exc)
+
+
+def apply_batch_folder(spark: SparkSession, batch_root: str, lake: Lake, load_date: dt.date,
+                       mirror: bool = True) -> DataFrame:
+    """Applies the dated raw-zone folder ``<batch_root>/<load_date>/`` to the stored tables.
+
+    A batch folder holds any subset of the tables as ``<table>.csv``. A missing
+    file leaves that table untouched (``skipped``); products are refreshed
+    only when the folder also holds the translation (else ``failed``).
+    Batches must be applied in date order; re-applying one appends nothing.
+    """
+    from orderlake.sources.batches import read_load_batch
+
+    day = load_date.isoformat()
+
+    def batch_table(table: str) -> tuple[str, str, int]:
+        raw = read_load_batch(spark, batch_root, day, INCREMENTAL_RULES[table].raw)
+        if raw is None:
+            return table, "skipped", 0
+        try:
+            created = lake.stored(table) is None
+            first = load_date if created else None
+            if load_date in applied_dates(lake, table):
+                return table, "appended", replay_batch(spark, raw, table, lake, load_date, first)
+            apply_range(spark, raw, table, lake, [load_date], first, mirror=mirror)
+            n = lake.audit(table).where(F.col("load_date") == F.lit(load_date)).agg(F.max("rows_written")).first()[0]
+            return table, "created" if created else "appended", int(n)
+        except Exception as exc:  # a failing table is reported and the others go on
+            _log_failure(table, exc)
+            return table, "failed", 0
+
+    translation = read_load_batch(spark, batch_root, day, "product_category_name_translation")
+
+    def snapshot_table(table: str) -> tuple[str, str, int]:
+        snapshot = read_load_batch(spark, batch_root, day, table)
+        try:
+            status, n = refresh_dimension(spark, lake, table, snapshot, translation, mirror=mirror)
+        except Exception as exc:
+            _log_failure(table, exc)
+            status, n = "failed", 0
+        return table, status, n
+
+    out = run_concurrently(
+        lambda t: batch_table(t) if t in INCREMENTAL_RULES else snapshot_table(t),
+        BATCH_TABLES + ["products", "sellers"],
+    )
+    return spark.createDataFrame(out, "table_name string, status string, rows_written bigint")

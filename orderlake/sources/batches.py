@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.session import path_exists
-from orderlake.sources.csv import read_csv_typed
+from orderlake.sources.csv import read_csv_typed, write_csv
 from orderlake.specs import RAW_TABLES
 
 
@@ -33,8 +33,7 @@ def read_load_batch(spark: SparkSession, root: str, load_date: str, table: str)
     return df
 
 
-def write_load_batches(df: DataFrame, root: str, table: str) -> None:
-    """Writes a batch-fed table as dated folders ``<root>/load_date=<d>/`` of Parquet."""
-    df.hint("rebalance", "load_date").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("load_date").parquet(f"{root}/{table}")
+def write_load_batch(df: DataFrame, root: str, load_date: str, table: str) -> None:
+    """Writes one table of one dated batch as ``<root>/<load_date>/<table>.csv`` (source columns only)."""
+    spec = RAW_TABLES[table]
+    write_csv(df.select(*spec.source_columns), batch_path(root, load_date, table))

@@ -153,3 +153,32 @@ def test_backfill_audit_counts_every_batch(spark, sf001):
         assert len(rows) == src.select("load_date").distinct().count()
         assert sum(r.rows_written for r in rows) == stored_table(lake, table).count()
         assert sum(r.status == "created" for r in rows) == 1
+
+
+def test_dated_folders_apply_like_the_history_tables(spark, sf001):
+    from orderlake.plans.incremental import apply_batch_folder
+    from orderlake.sources.batches import write_load_batch
+
+    raw = jobs.RawTables(spark, sf001)
+    days = sorted(r[0] for r in raw["order_headers"].select("load_date").distinct().collect())[:3]
+    root = new_run_folder(spark, "dated")
+    for d in days:
+        for t in ["customers", "order_headers", "order_items", "order_reviews"]:
+            write_load_batch(raw[t].where(F.col("load_date") == d), f"{root}/raw", d.isoformat(), t)
+    # the middle batch lacks the translation, so products cannot be refreshed from it
+    for t in ["products", "sellers", "product_category_name_translation"]:
+        for d in (days[0], days[2]):
+            write_load_batch(raw[t], f"{root}/raw", d.isoformat(), t)
+    write_load_batch(raw["products"], f"{root}/raw", days[1].isoformat(), "products")
+    lake = Lake(spark, f"{root}/lake")
+    outcomes = [{r.table_name: (r.status, r.rows_written) for r in
+                 apply_batch_folder(spark, f"{root}/raw", lake, d, mirror=False).collect()} for d in days]
+    assert outcomes[0]["order_payments"] == ("skipped", 0)
+    assert outcomes[0]["orders"][0] == "created" and outcomes[1]["orders"][0] == "appended"
+    assert outcomes[1]["products"] == ("failed", 0) and outcomes[2]["products"][0] == "replaced"
+    replay = apply_batch_folder(spark, f"{root}/raw", lake, days[2], mirror=False).collect()
+    assert all(r.rows_written == 0 for r in replay if r.table_name in TABLES)
+    history = Lake(spark, new_run_folder(spark, "dated-history"))
+    part = raw["order_headers"].where(F.col("load_date") <= days[-1])
+    apply_pending(spark, part, "orders", history, mirror=False)
+    assert_same(stored_table(lake, "orders").collect(), stored_table(history, "orders").collect())
