@@ -1,4 +1,4 @@
-"""Reference SQL statements of the reports and tables, for DuckDB over the raw tables.
+"""Independent SQL statements of the reports and tables, for DuckDB over the raw tables.
 
 Each constant states in plain SQL what the matching query returns, over views
 named after the raw tables (``customers``, ``order_headers``, ``order_items``,

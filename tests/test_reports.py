@@ -1,4 +1,4 @@
-"""Reports and processed tables compared with their reference SQL on real and odd tables."""
+"""Reports and processed tables compared with independent SQL on real and odd tables."""
 
 from __future__ import annotations
 
