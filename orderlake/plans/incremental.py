@@ -20,6 +20,8 @@ nothing, because its rows equal stored rows.
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -132,7 +134,7 @@ def replay_batch(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, lo
     batch = stored_rows(table, raw.where(F.col("load_date") == F.lit(load_date)))
     stored = lake.stored(table)
     rows = new_rows(batch, None if stored is None else stored.drop("batch"), rule.compare)
-    obs = Observation(f"replay_{table}")
+    obs = Observation(f"replay_{table}_{uuid.uuid4().hex[:8]}")
     rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(
         f"{lake.processed_path(table)}/{job_folder(load_date)}-replay"
     )
@@ -222,7 +224,7 @@ def refresh_dimension(spark: SparkSession, lake: Lake, table: str, snapshot: Dat
         new = TF.clean_sellers(snapshot)
     versions = lake.versions(table)
     target = f"{lake.processed_path(table)}/version={(versions[-1] + 1) if versions else 1}"
-    obs = Observation(f"refresh_{table}")
+    obs = Observation(f"refresh_{table}_{uuid.uuid4().hex[:8]}")
     new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(target)
     rows = int(obs.get["n"])
     if mirror:

@@ -44,14 +44,15 @@ def dashboard_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def publish_reports(spark: SparkSession, tables: dict[str, DataFrame], presentation_root: str) -> DataFrame:
-    """Writes each report to ``<root>/<name>/csv`` and ``<root>/<name>/json``; returns row counts."""
+    """Writes each report as ``<root>/<name>.csv`` and ``<root>/<name>.json``, replacing earlier
+    copies; returns the row count of each report."""
     checkpoint_root(spark)
     reports = dashboard_reports(tables)
 
     def publish(name: str) -> tuple[str, int]:
         fixed = reports[name].checkpoint(eager=True)
-        write_csv(fixed, f"{presentation_root}/{name}/csv", single_file=True)
-        write_json_records(fixed, f"{presentation_root}/{name}/json")
+        write_csv(fixed, f"{presentation_root}/{name}.csv", single_file=True)
+        write_json_records(fixed, f"{presentation_root}/{name}.json")
         return name, fixed.count()
 
     out = run_concurrently(publish, REPORT_NAMES)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import REPORT_MONEY, day_diff, month_start, round_money, to_day, total_price
-from orderlake.operators.aggregates import metrics_row
+from orderlake.operators.aggregates import conditional_sums, metrics_row
 from orderlake.operators.ranking import rank_desc, top_k
 from orderlake.operators.setops import union_all, union_distinct
 from orderlake.plans.transforms import translate_products
@@ -149,12 +149,8 @@ def category_sales_by_month(
     pairs = per_line.join(per_order, "order_id").select(
         "year_month", "category", (F.col("_s") * F.col("_orders")).alias("_v")
     )
-    per_month = pairs.groupBy("year_month").agg(
-        *[
-            round_money(F.sum(F.when(F.col("category").like(p), F.col("_v")))).alias(name)
-            for name, p in buckets.items()
-        ]
-    )
+    sums = conditional_sums(pairs, ["year_month"], F.col("_v"), {n: F.col("category").like(p) for n, p in buckets.items()})
+    per_month = sums.select("year_month", *[round_money(F.col(n)).alias(n) for n in buckets])
     return per_month.orderBy(F.col("year_month").asc_nulls_first())
 
 

@@ -52,6 +52,11 @@ def clean_order_payments(df: DataFrame, profile: str = "standard") -> DataFrame:
     return df.select(*PROCESSED_COLUMNS["order_payments"])
 
 
+def with_total_price(items: DataFrame, multiply_by_item_id: bool = True) -> DataFrame:
+    """Adds ``total_price``: ``(price + freight_value) * order_item_id``, or the plain sum."""
+    return items.withColumn("total_price", total_price(multiply_by_item_id=multiply_by_item_id))
+
+
 def clean_order_items(df: DataFrame, profile: str = "standard") -> DataFrame:
     """Order lines plus ``total_price = (price + freight_value) * order_item_id``."""
     total = total_price()

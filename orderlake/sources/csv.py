@@ -9,6 +9,7 @@ unquoted empty field and an empty string is ``""``; the reader keeps the two apa
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.specs import RAW_TABLES
@@ -96,7 +97,16 @@ def write_csv(
     ``single_file`` funnels the rows through one task and is meant for small,
     bounded report outputs only; tables are written by all tasks in parallel.
     """
-    out = df.coalesce(1) if single_file else df
+    # Times as "yyyy-MM-dd HH:mm:ss" with a fraction only when there is one.
+    out = df.select(
+        *[
+            F.col(f.name).cast("string").alias(f.name)
+            if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+    out = out.coalesce(1) if single_file else out
     opts = {
         **CSV_TEXT_OPTIONS,
         "timestampNTZFormat": TIMESTAMP_FORMAT,
