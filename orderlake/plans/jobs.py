@@ -309,10 +309,19 @@ def latest_batch_date(raw: RawTables, table: str = "order_headers"):
     return raw[table].agg(F.max("load_date")).first()[0]
 
 
+def latest_full_batch_date(raw: RawTables):
+    """The most recent batch date on which every batch-fed raw table received rows."""
+    dates = [raw[r.raw].select("load_date").distinct() for r in INCREMENTAL_RULES.values()]
+    return reduce(DataFrame.intersect, dates).agg(F.max("load_date")).first()[0]
+
+
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the most recent order batch on top of all earlier batches; one outcome row per table."""
+    """Applies the latest batch that carries every batch-fed table on top of all earlier batches.
+
+    One outcome row per processed table.
+    """
     raw = RawTables(spark, sf_dir)
-    return run_incremental_load(spark, raw, _lake(spark, "incremental-load"), latest_batch_date(raw))
+    return run_incremental_load(spark, raw, _lake(spark, "incremental-load"), latest_full_batch_date(raw))
 
 
 def refresh_products(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -235,6 +235,100 @@ INCREMENTAL_ORDER_REVIEWS = _first_arrival(
     "review_answer_timestamp",
 )
 
+
+# ---- loads and audits ---------------------------------------------------------------
+
+# Batch-fed tables: (processed name, raw name, first-arrival statement keeping load_date).
+_BATCH = [
+    ("customers", "customers", _first_arrival(
+        "SELECT * FROM customers", ["customer_id"], "load_date")),
+    ("order_items", "order_items", _first_arrival(
+        "SELECT * FROM order_items",
+        ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"],
+        "load_date")),
+    ("order_payments", "order_payments", _first_arrival(
+        "SELECT * FROM order_payments",
+        ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"], "load_date")),
+    ("orders", "order_headers", _first_arrival(
+        "SELECT * FROM order_headers WHERE order_status = 'delivered'",
+        ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+         "order_delivered_customer_date", "order_estimated_delivery_date"], "load_date")),
+    ("order_reviews", "order_reviews", _first_arrival(
+        "SELECT * FROM order_reviews",
+        ["review_id", "order_id", "review_score", "review_comment_title", "review_creation_date",
+         "review_answer_timestamp"], "load_date")),
+]
+
+FULL_LOAD = f"""
+SELECT 'customers' AS table_name, COUNT(*)::BIGINT AS rows_written FROM customers
+UNION ALL SELECT 'order_items', COUNT(*) FROM order_items
+UNION ALL SELECT 'order_payments', COUNT(*) FROM order_payments
+UNION ALL SELECT 'order_reviews', COUNT(*) FROM order_reviews
+UNION ALL SELECT 'orders', COUNT(*) FROM order_headers WHERE order_status = 'delivered'
+UNION ALL SELECT 'products', COUNT(*) FROM ({TRANSLATED_PRODUCTS})
+UNION ALL SELECT 'sellers', COUNT(*) FROM sellers
+"""
+
+EXPORT_TABLES = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*)::BIGINT AS rows_written FROM {t}" for t in [
+        "customers", "order_headers", "order_items", "order_payments", "order_reviews", "products", "sellers",
+        "product_category_name_translation"]
+)
+
+INCREMENTAL_BACKFILL = " UNION ALL ".join(
+    f"""SELECT b.load_date, '{name}' AS table_name,
+           CASE WHEN b.load_date = (SELECT MIN(load_date) FROM {raw}) THEN 'created' ELSE 'appended' END AS status,
+           COALESCE(x.n, 0)::BIGINT AS rows_written
+    FROM (SELECT DISTINCT load_date FROM {raw}) b
+    LEFT JOIN (SELECT load_date, COUNT(*) AS n FROM ({fa}) GROUP BY load_date) x ON b.load_date = x.load_date"""
+    for name, raw, fa in _BATCH
+)
+
+# The single-batch load applies the latest batch date present in every batch-fed table.
+_LOAD_DAY = "(SELECT MAX(load_date) FROM (" + " INTERSECT ".join(
+    f"SELECT DISTINCT load_date FROM {raw}" for _, raw, _ in _BATCH) + "))"
+
+INCREMENTAL_LOAD = " UNION ALL ".join(
+    [f"""SELECT '{name}' AS table_name,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM {raw} WHERE load_date = {_LOAD_DAY})
+                THEN 'skipped'
+                WHEN (SELECT MIN(load_date) FROM {raw}) = {_LOAD_DAY}
+                THEN 'created' ELSE 'appended' END AS status,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM {raw} WHERE load_date = {_LOAD_DAY})
+                THEN 0
+                ELSE (SELECT COUNT(*) FROM ({fa}) x WHERE x.load_date = {_LOAD_DAY})
+           END::BIGINT AS rows_written"""
+     for name, raw, fa in _BATCH]
+    + [f"SELECT 'products', 'replaced', (SELECT COUNT(*) FROM ({TRANSLATED_PRODUCTS}))::BIGINT",
+       "SELECT 'sellers', 'replaced', (SELECT COUNT(*) FROM sellers)::BIGINT"]
+)
+
+
+def _reconcile(name: str, full: str, incremental: str) -> str:
+    return f"""SELECT '{name}' AS table_name,
+        (SELECT COUNT(*) FROM ({full}))::BIGINT AS full_rows,
+        (SELECT COUNT(*) FROM ({incremental}))::BIGINT AS incremental_rows,
+        (SELECT COUNT(*) FROM (({full}) EXCEPT ALL ({incremental})))::BIGINT AS only_in_full,
+        (SELECT COUNT(*) FROM (({incremental}) EXCEPT ALL ({full})))::BIGINT AS only_in_incremental"""
+
+
+LOAD_RECONCILIATION = " UNION ALL ".join([
+    _reconcile("customers", CLEAN_CUSTOMERS, INCREMENTAL_CUSTOMERS),
+    _reconcile("order_items", CLEAN_ORDER_ITEMS, INCREMENTAL_ORDER_ITEMS),
+    _reconcile("order_payments", CLEAN_ORDER_PAYMENTS, INCREMENTAL_ORDER_PAYMENTS),
+    _reconcile("order_reviews", CLEAN_ORDER_REVIEWS, INCREMENTAL_ORDER_REVIEWS),
+    _reconcile("orders", CLEAN_ORDERS, INCREMENTAL_ORDERS),
+])
+
+PUBLISH_REPORTS = f"""
+SELECT 'orders_per_day' AS report_name, (SELECT COUNT(*) FROM ({ORDERS_PER_DAY}))::BIGINT AS rows_written
+UNION ALL SELECT 'order_per_city', (SELECT COUNT(*) FROM ({TOP_CITIES_BY_ORDERS}))
+UNION ALL SELECT 'categorywise_total_sales', (SELECT COUNT(*) FROM ({CATEGORY_SALES_WITH_OTHERS}))
+UNION ALL SELECT 'product_category_sales_by_month', (SELECT COUNT(*) FROM ({CATEGORY_SALES_BY_MONTH}))
+UNION ALL SELECT 'city_by_delivery_time_stats', (SELECT COUNT(*) FROM ({CITY_DELIVERY_STATS}))
+UNION ALL SELECT 'kpis', 1
+"""
+
 CONSTRAINT_CHECK = """
 SELECT 'order_headers' AS table_name, 'not_null' AS rule, 'order_id' AS column_name,
        COUNT(*) FILTER (WHERE order_id IS NULL)::BIGINT AS violations FROM order_headers
@@ -293,4 +387,13 @@ BY_QUERY = {
     "order_payments_stream_ingest": INCREMENTAL_ORDER_PAYMENTS,
     "order_reviews_stream_ingest": INCREMENTAL_ORDER_REVIEWS,
     "reviews_csv_round_trip": "SELECT * FROM order_reviews",
+    "full_load": FULL_LOAD,
+    "full_load_dates": FULL_LOAD,
+    "full_load_mapped": FULL_LOAD,
+    "mirror_processed_csv": FULL_LOAD,
+    "export_tables": EXPORT_TABLES,
+    "incremental_backfill": INCREMENTAL_BACKFILL,
+    "incremental_load": INCREMENTAL_LOAD,
+    "load_reconciliation": LOAD_RECONCILIATION,
+    "publish_reports": PUBLISH_REPORTS,
 }
