@@ -60,6 +60,36 @@ def anti_join_columns(batch: DataFrame, existing: DataFrame, cols, null_safe: bo
     return batch.join(right, cond, "left_anti")
 
 
+# A batch is probed against history through a broadcast of its keys only when
+# it holds at most this many rows (about 50 MB of compared columns).
+PROBE_MAX_ROWS = 250_000
+
+
+def is_small(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; the count stops after ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def anti_join_history(batch: DataFrame, history: DataFrame, cols, extra: callable = None,
+                      small: bool | None = None, max_probe_rows: int = PROBE_MAX_ROWS) -> DataFrame:
+    """Null-safe anti-join of a batch against a (much larger) history.
+
+    When the batch is small (``small``, or a bounded count of ``batch``), its
+    distinct keys are broadcast and history is reduced to the rows matching
+    them by a broadcast semi-join - history is scanned but never shuffled -
+    and the batch is anti-joined against that small subset. A larger batch
+    takes the shuffle anti-join.
+    """
+    cols = list(cols)
+    if small is None:
+        small = is_small(batch, max_probe_rows)
+    if not small:
+        return anti_join_columns(batch, history, cols, extra=extra)
+    keys, knames = _renamed(batch.select(*cols).distinct(), cols, "_k_")
+    relevant = history.join(F.broadcast(keys), null_safe_condition(history, keys, cols, knames), "left_semi")
+    return anti_join_columns(batch, relevant, cols, extra=extra)
+
+
 def anti_join_key(batch: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is not stored yet (NULL keys never match)."""
     right = existing.select(F.col(key).alias("_x_key"))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import total_price
-from orderlake.operators.joins import anti_join_columns, first_arrivals
+from orderlake.operators.joins import PROBE_MAX_ROWS, anti_join_history, first_arrivals, is_small
 from orderlake.plans import transforms as TF
 from orderlake.plans.lake import AUDIT_SCHEMA, Lake
 from orderlake.sources.csv import write_csv
@@ -63,7 +63,8 @@ def new_rows(batch: DataFrame, history: DataFrame | None, compare, strictly_earl
     if history is None:
         return firsts
     extra = (lambda b, h: h["_x_load_date"] < b["load_date"]) if strictly_earlier else None
-    return anti_join_columns(firsts, history, compare, extra=extra)
+    # the raw batch bounds its first arrivals, and counting it stops at the scan
+    return anti_join_history(firsts, history, compare, extra=extra, small=is_small(batch, PROBE_MAX_ROWS))
 
 
 def _batch_dates(raw: DataFrame) -> list[dt.date]:

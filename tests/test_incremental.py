@@ -182,3 +182,35 @@ def test_dated_folders_apply_like_the_history_tables(spark, sf001):
     part = raw["order_headers"].where(F.col("load_date") <= days[-1])
     apply_pending(spark, part, "orders", history, mirror=False)
     assert_same(stored_table(lake, "orders").collect(), stored_table(history, "orders").collect())
+
+
+@pytest.mark.parametrize("probe_rows", [0, 1_000_000])
+def test_broadcast_probe_and_shuffle_paths_agree(spark, odd, probe_rows):
+    from orderlake.operators.joins import anti_join_history
+
+    raw = jobs.RawTables(spark, odd)["order_items"]
+    from orderlake.plans.incremental import stored_rows
+
+    cut = dt.date(2018, 3, 1)
+    batch = stored_rows("order_items", raw.where(F.col("load_date") >= cut))
+    history = stored_rows("order_items", raw.where(F.col("load_date") < cut))
+    cols = INCREMENTAL_RULES["order_items"].compare
+    got = anti_join_history(batch, history, cols, max_probe_rows=probe_rows).collect()
+    from orderlake.operators.joins import anti_join_columns
+
+    want = anti_join_columns(batch, history, cols).collect()
+    assert_same(got, want)
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    schema = RAW_TABLES["customers"].schema
+    days = [dt.date(2018, 6, d) for d in range(1, 7)]
+    # made-up buyer records: one customer_id sent 300 times over six batches among 600 distinct ones
+    rows = [("hot", "u0", "1", "city", "SP", days[i % 6]) for i in range(300)]
+    rows += [(f"c{i}", f"u{i}", "1", "city", "SP", days[i % 6]) for i in range(600)]
+    raw = spark.createDataFrame(rows, schema)
+    lake = Lake(spark, new_run_folder(spark, "hot"))
+    apply_pending(spark, raw, "customers", lake, dates_per_job=2, mirror=False)
+    stored = stored_table(lake, "customers")
+    assert stored.where(F.col("customer_id") == "hot").count() == 50
+    assert stored.count() == 650
