@@ -363,7 +363,7 @@ def publish_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = _lake(spark, "publish")
     run_full_load(spark, raw, f"{lake.root}/processed")
     tables = {t: spark.read.parquet(f"{lake.root}/processed/{t}") for t in PROCESSED_TABLES}
-    return publish_to(spark, tables, f"{lake.root}/presentation")
+    return publish_to(spark, tables, lake.presentation_root)
 
 
 def publish_reports_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -373,4 +373,4 @@ def publish_reports_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     backfill(spark, raw, lake, tables=["customers", "orders", "order_items", "order_reviews"], mirror=False)
     tables = {t: stored_table(lake, t) for t in ("customers", "orders", "order_items", "order_reviews")}
     tables["products"] = TF.clean_products(raw["products"], raw[TRANSLATION])
-    return publish_to(spark, tables, f"{lake.root}/presentation")
+    return publish_to(spark, tables, lake.presentation_root)

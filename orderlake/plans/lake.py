@@ -8,8 +8,7 @@
     <root>/processed/<table>/                    full-load tables (plain Parquet)
     <root>/processed_csv/<table>/                whole-table CSV mirrors
     <root>/audit/loads/<table>/                  one audit row per applied batch
-    <root>/raw/<table>.csv/                      raw-zone CSV exports
-    <root>/presentation/<report>/                published reports (CSV and JSON)
+    <root>/presentation/<report>.csv|.json       published reports
 """
 
 from __future__ import annotations
@@ -62,11 +61,9 @@ class Lake:
     def audit_path(self, table: str) -> str:
         return f"{self.root}/audit/loads/{table}"
 
-    def raw_path(self, table: str) -> str:
-        return f"{self.root}/raw/{table}.csv"
-
-    def presentation_path(self, report: str) -> str:
-        return f"{self.root}/presentation/{report}"
+    @property
+    def presentation_root(self) -> str:
+        return f"{self.root}/presentation"
 
     # ---- batch-fed stored tables ------------------------------------------------
 

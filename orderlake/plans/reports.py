@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import REPORT_MONEY, day_diff, month_start, round_money, to_day, total_price
+from orderlake.functions import day_diff, month_start, round_money, to_day, total_price
 from orderlake.operators.aggregates import conditional_sums, metrics_row
 from orderlake.operators.ranking import rank_desc, top_k
 from orderlake.operators.setops import union_all, union_distinct
@@ -286,7 +286,6 @@ def kpis_approx(products: DataFrame, customers: DataFrame, reviews: DataFrame, r
 
 
 __all__ = [
-    "REPORT_MONEY",
     "orders_per_day",
     "top_cities_by_orders",
     "category_totals",

@@ -32,18 +32,3 @@ def write_compacted(
 ) -> None:
     """Writes exactly ``num_files`` files with the given codec (a full shuffle)."""
     df.repartition(num_files).write.mode(mode).option("compression", compression).parquet(path)
-
-
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replaces only the partitions present in ``df``; other partitions stay.
-
-    The rows are rebalanced by the partition columns first, so each partition
-    lands in few files while adaptive execution splits an oversized one.
-    """
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
