@@ -60,13 +60,6 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (staging copies only)."""
-    p, fs = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def run_concurrently(fn, items, max_workers: int | None = None) -> list:
     """Runs ``fn(item)`` for every item from a thread pool and returns the results in order.
 

@@ -214,3 +214,22 @@ def test_hot_key_holding_a_third_of_rows(spark):
     stored = stored_table(lake, "customers")
     assert stored.where(F.col("customer_id") == "hot").count() == 50
     assert stored.count() == 650
+
+
+def test_failing_table_is_reported_and_keeps_its_rows(spark, sf001):
+    raw = jobs.RawTables(spark, sf001)
+    tables = {name: raw[name] for name in RAW_TABLES}
+    lake = Lake(spark, new_run_folder(spark, "failing"))
+    day = jobs.latest_full_batch_date(raw)
+    before = day - dt.timedelta(days=30)
+    earlier = {n: (df.where(F.col("load_date") <= before) if "load_date" in df.columns else df)
+               for n, df in tables.items()}
+    incremental_load(spark, earlier, lake, max(r[0] for r in earlier["order_payments"].select("load_date")
+                                                .distinct().collect()), mirror=False)
+    stored_before = stored_table(lake, "order_payments").count()
+    # the payments export of the new batch lost a column the loader needs
+    broken = dict(tables, order_payments=tables["order_payments"].drop("payment_value"))
+    out = {r.table_name: (r.status, r.rows_written) for r in incremental_load(spark, broken, lake, day, mirror=False).collect()}
+    assert out["order_payments"] == ("failed", 0)
+    assert out["orders"][0] == "appended" and out["products"][0] == "replaced"
+    assert stored_table(lake, "order_payments").count() == stored_before

@@ -42,6 +42,7 @@ def test_date_split_over_two_parts_keeps_all_its_rows(spark):
     folder = new_run_folder(spark, "split")
     landing, stored, ckpt = f"{folder}/landing", f"{folder}/stored", f"{folder}/ckpt"
     total = orders_per_day_total(f"{folder}/totals")
+    # made-up order states
     row = ("o1", "c1", "delivered", TS, TS, TS, TS, TS)
     # first part of batch d1, then its second part with a repeat, then a replay on d2
     _land(_orders(spark, [row + (d1,)]), landing)
