@@ -52,14 +52,16 @@ def stored_rows(table: str, raw: DataFrame) -> DataFrame:
     return df.select(*PROCESSED_COLUMNS[table], "load_date")
 
 
-def new_rows(batch: DataFrame, history: DataFrame | None, compare, strictly_earlier: bool = False) -> DataFrame:
+def new_rows(batch: DataFrame, history: DataFrame | None, compare, strictly_earlier: bool = False,
+             single_date: bool = False) -> DataFrame:
     """Rows of ``batch`` (stored layout, any number of dates) that a date-ordered load appends.
 
     ``history`` holds stored rows that precede the batch. With
     ``strictly_earlier`` only history rows of an earlier ``load_date`` than the
     batch row count, for streams in which one date arrives in several parts.
+    A ``single_date`` batch is its own first arrival, which saves two shuffles.
     """
-    firsts = first_arrivals(batch, compare)
+    firsts = batch if single_date else first_arrivals(batch, compare)
     if history is None:
         return firsts
     extra = (lambda b, h: h["_x_load_date"] < b["load_date"]) if strictly_earlier else None
@@ -114,7 +116,7 @@ def apply_range(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, dat
     batch = stored_rows(table, raw.where(in_range))
     stored = lake.stored(table)
     history = None if stored is None else stored.where(F.col("load_date") < F.lit(lo)).drop("batch")
-    rows = new_rows(batch, history, rule.compare)
+    rows = new_rows(batch, history, rule.compare, single_date=lo == hi)
     folder = job_folder(lo)
     rows.write.mode("overwrite").parquet(f"{lake.processed_path(table)}/{folder}")
     written = (
@@ -134,7 +136,7 @@ def replay_batch(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, lo
     rule = INCREMENTAL_RULES[table]
     batch = stored_rows(table, raw.where(F.col("load_date") == F.lit(load_date)))
     stored = lake.stored(table)
-    rows = new_rows(batch, None if stored is None else stored.drop("batch"), rule.compare)
+    rows = new_rows(batch, None if stored is None else stored.drop("batch"), rule.compare, single_date=True)
     obs = Observation(f"replay_{table}_{uuid.uuid4().hex[:8]}")
     rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(
         f"{lake.processed_path(table)}/{job_folder(load_date)}-replay"
