@@ -329,6 +329,40 @@ UNION ALL SELECT 'city_by_delivery_time_stats', (SELECT COUNT(*) FROM ({CITY_DEL
 UNION ALL SELECT 'kpis', 1
 """
 
+ORDERS_PER_DAY_STREAM = f"""
+SELECT CAST(order_purchase_timestamp AS DATE) AS day, COUNT(*)::BIGINT AS orders
+FROM ({INCREMENTAL_ORDERS}) GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+CATEGORY_SALES_STREAM = f"""
+SELECT tp.category, CAST(ROUND(SUM(i.price), 2) AS DECIMAL(38,2)) AS total_sales
+FROM ({INCREMENTAL_ORDER_ITEMS}) i JOIN ({TRANSLATED_PRODUCTS}) tp ON i.product_id = tp.product_id
+GROUP BY tp.category
+"""
+
+
+def _bulk_load_sql() -> str:
+    """A table loads (all its rows) only when no row breaks a declared constraint."""
+    from orderlake.specs import RAW_TABLES
+
+    parts = []
+    for name, spec in RAW_TABLES.items():
+        checks = [f"COUNT(*) FILTER (WHERE {c} IS NULL)" for c in spec.not_null]
+        checks += [f"COUNT(*) FILTER (WHERE length({c}) > {n})" for c, n in spec.max_length.items()]
+        if spec.primary_key:
+            k = spec.primary_key
+            checks.append(f"(SELECT COUNT(*) FROM (SELECT {k} FROM {name} WHERE {k} IS NOT NULL "
+                          f"GROUP BY 1 HAVING COUNT(*) > 1))")
+        bad = " + ".join(checks) or "0"
+        parts.append(f"""SELECT '{name}' AS table_name,
+            CASE WHEN {bad} = 0 THEN 'loaded' ELSE 'rejected' END AS status,
+            (CASE WHEN {bad} = 0 THEN COUNT(*) ELSE 0 END)::BIGINT AS rows_loaded
+        FROM {name}""")
+    return " UNION ALL ".join(parts)
+
+
+BULK_LOAD_DATABASE = _bulk_load_sql()
+
 CONSTRAINT_CHECK = """
 SELECT 'order_headers' AS table_name, 'not_null' AS rule, 'order_id' AS column_name,
        COUNT(*) FILTER (WHERE order_id IS NULL)::BIGINT AS violations FROM order_headers
@@ -396,4 +430,7 @@ BY_QUERY = {
     "incremental_load": INCREMENTAL_LOAD,
     "load_reconciliation": LOAD_RECONCILIATION,
     "publish_reports": PUBLISH_REPORTS,
+    "orders_per_day_stream": ORDERS_PER_DAY_STREAM,
+    "category_sales_stream": CATEGORY_SALES_STREAM,
+    "bulk_load_database": BULK_LOAD_DATABASE,
 }
