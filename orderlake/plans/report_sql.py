@@ -363,6 +363,24 @@ def _bulk_load_sql() -> str:
 
 BULK_LOAD_DATABASE = _bulk_load_sql()
 
+# The same published reports over the incrementally stored tables: each raw table is
+# replaced by its stored rows (first arrivals; delivered orders only).
+PUBLISH_REPORTS_INCREMENTAL = f"""
+WITH customers AS ({_first_arrival("SELECT * FROM customers", ["customer_id"], "*")}),
+order_headers AS ({_first_arrival(
+    "SELECT * FROM order_headers WHERE order_status = 'delivered'",
+    ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+     "order_delivered_customer_date", "order_estimated_delivery_date"], "*")}),
+order_items AS ({_first_arrival(
+    "SELECT * FROM order_items",
+    ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"], "*")}),
+order_reviews AS ({_first_arrival(
+    "SELECT * FROM order_reviews",
+    ["review_id", "order_id", "review_score", "review_comment_title", "review_creation_date",
+     "review_answer_timestamp"], "*")})
+SELECT * FROM ({PUBLISH_REPORTS})
+"""
+
 CONSTRAINT_CHECK = """
 SELECT 'order_headers' AS table_name, 'not_null' AS rule, 'order_id' AS column_name,
        COUNT(*) FILTER (WHERE order_id IS NULL)::BIGINT AS violations FROM order_headers
@@ -433,4 +451,5 @@ BY_QUERY = {
     "orders_per_day_stream": ORDERS_PER_DAY_STREAM,
     "category_sales_stream": CATEGORY_SALES_STREAM,
     "bulk_load_database": BULK_LOAD_DATABASE,
+    "publish_reports_incremental": PUBLISH_REPORTS_INCREMENTAL,
 }
