@@ -186,6 +186,7 @@ def load_audit(lake: Lake, tables: list[str] | None = None) -> DataFrame:
         df.join(latest, ["table_name", "load_date", "applied_at"], "left_semi")
         .dropDuplicates(["table_name", "load_date"])
         .select("load_date", "table_name", "status", "rows_written")
+        .orderBy("load_date", "table_name")
     )
 
 

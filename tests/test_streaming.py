@@ -88,3 +88,25 @@ def test_stream_equals_batch_loader_on_odd_tables(spark, odd):
         stored_stream_table(spark, stored, "order_reviews").collect(),
         stored_table(lake, "order_reviews").collect(),
     )
+
+
+def test_csv_landing_stream_keeps_messages_whole(spark, odd):
+    from orderlake.plans.jobs import RawTables
+    from orderlake.sources.csv import write_csv
+
+    raw = RawTables(spark, odd)["order_reviews"]
+    folder = new_run_folder(spark, "csv-stream")
+    landing, stored, ckpt = f"{folder}/landing", f"{folder}/stored", f"{folder}/ckpt"
+    cut = dt.date(2018, 1, 1)
+    for i, part in enumerate([raw.where(F.col("load_date") < cut), raw.where(F.col("load_date") >= cut)]):
+        # each arrival lands as a new sub-folder of headed CSV files
+        write_csv(part, f"{landing}/part-{i}")
+        q = start_ingest(read_batch_stream(spark, f"{landing}/*", "order_reviews", fmt="csv"), "order_reviews",
+                         stored, ckpt)
+        q.awaitTermination()
+    lake = Lake(spark, new_run_folder(spark, "csv-batch"))
+    apply_pending(spark, raw, "order_reviews", lake, mirror=False)
+    assert_same(
+        stored_stream_table(spark, stored, "order_reviews").collect(),
+        stored_table(lake, "order_reviews").collect(),
+    )
