@@ -25,13 +25,14 @@ from orderlake.plans.incremental import incremental_load as run_incremental_load
 from orderlake.plans.lake import Lake
 from orderlake.plans.publish import publish_reports as publish_to
 from orderlake.plans.reconcile import reconcile
-from orderlake.sources.csv import read_csv_typed, write_csv
+from orderlake.sources.batches import read_load_batch, write_load_batch
+from orderlake.sources.csv import read_csv_inferred, read_csv_strings, read_csv_typed, write_csv
 from orderlake.sources.json import to_json_records
 from orderlake.sources.views import register_views
 from orderlake.specs import INCREMENTAL_RULES, PROCESSED_COLUMNS, PROCESSED_TABLES
 from orderlake.plans import transforms as TF
 from orderlake.session import new_run_folder, path_exists
-from orderlake.sources.parquet import read_raw_table
+from orderlake.sources.parquet import read_raw_table, write_compacted
 from orderlake.specs import RAW_TABLES, TRANSLATION
 
 
@@ -374,3 +375,37 @@ def publish_reports_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = {t: stored_table(lake, t) for t in ("customers", "orders", "order_items", "order_reviews")}
     tables["products"] = TF.clean_products(raw["products"], raw[TRANSLATION])
     return publish_to(spark, tables, lake.presentation_root)
+
+
+# ---- raw-zone readers and writers ----------------------------------------------------
+
+
+def translation_csv_inferred(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The category translation exported as CSV and read back with names and types inferred."""
+    folder = new_run_folder(spark, "inferred-csv")
+    write_csv(RawTables(spark, sf_dir)[TRANSLATION], f"{folder}/{TRANSLATION}.csv")
+    return read_csv_inferred(spark, f"{folder}/{TRANSLATION}.csv")
+
+
+def customers_csv_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Buyer records exported as CSV and read back as text, as a managed ETL job sees them."""
+    folder = new_run_folder(spark, "text-csv")
+    write_csv(RawTables(spark, sf_dir)["customers"], f"{folder}/customers.csv")
+    return read_csv_strings(spark, f"{folder}/customers.csv", multiline=False)
+
+
+def latest_payment_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The payments of the latest full batch, written as a dated batch folder and read back from it."""
+    raw = RawTables(spark, sf_dir)
+    day = latest_full_batch_date(raw).isoformat()
+    folder = new_run_folder(spark, "dated-batch")
+    write_load_batch(raw["order_payments"].where(F.col("load_date") == F.lit(day).cast("date")), folder, day,
+                     "order_payments")
+    return read_load_batch(spark, folder, day, "order_payments")
+
+
+def compacted_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order lines rewritten as four zstd-compressed Parquet files and read back."""
+    folder = new_run_folder(spark, "compacted")
+    write_compacted(RawTables(spark, sf_dir)["order_items"], f"{folder}/order_items", num_files=4, compression="zstd")
+    return spark.read.parquet(f"{folder}/order_items")

@@ -381,6 +381,14 @@ order_reviews AS ({_first_arrival(
 SELECT * FROM ({PUBLISH_REPORTS})
 """
 
+CUSTOMERS_AS_TEXT = """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state,
+       CAST(load_date AS VARCHAR) AS load_date
+FROM customers
+"""
+
+LATEST_PAYMENT_BATCH = f"SELECT * FROM order_payments WHERE load_date = {_LOAD_DAY}"
+
 CONSTRAINT_CHECK = """
 SELECT 'order_headers' AS table_name, 'not_null' AS rule, 'order_id' AS column_name,
        COUNT(*) FILTER (WHERE order_id IS NULL)::BIGINT AS violations FROM order_headers
@@ -452,4 +460,8 @@ BY_QUERY = {
     "category_sales_stream": CATEGORY_SALES_STREAM,
     "bulk_load_database": BULK_LOAD_DATABASE,
     "publish_reports_incremental": PUBLISH_REPORTS_INCREMENTAL,
+    "read_csv_inferred": "SELECT * FROM product_category_name_translation",
+    "read_csv_strings": CUSTOMERS_AS_TEXT,
+    "read_load_batch": LATEST_PAYMENT_BATCH,
+    "write_compacted": "SELECT * FROM order_items",
 }
