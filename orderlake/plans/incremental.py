@@ -52,18 +52,32 @@ def stored_rows(table: str, raw: DataFrame) -> DataFrame:
     return df.select(*PROCESSED_COLUMNS[table], "load_date")
 
 
+def within_range_of(batch: DataFrame, col: str):
+    """Predicate on ``col``: inside the batch's [min, max] of it, or NULL when the batch has NULLs.
+
+    Rows outside it cannot equal a batch row on ``col``; the predicate reaches
+    Parquet row-group statistics, so such history is not even read.
+    """
+    lo, hi, nulls = batch.agg(F.min(col), F.max(col), F.count_if(F.col(col).isNull())).first()
+    cond = F.lit(False) if lo is None else F.col(col).between(F.lit(lo), F.lit(hi))
+    return cond | F.col(col).isNull() if nulls else cond
+
+
 def new_rows(batch: DataFrame, history: DataFrame | None, compare, strictly_earlier: bool = False,
-             single_date: bool = False) -> DataFrame:
+             single_date: bool = False, prune_on: str | None = None) -> DataFrame:
     """Rows of ``batch`` (stored layout, any number of dates) that a date-ordered load appends.
 
     ``history`` holds stored rows that precede the batch. With
     ``strictly_earlier`` only history rows of an earlier ``load_date`` than the
     batch row count, for streams in which one date arrives in several parts.
     A ``single_date`` batch is its own first arrival, which saves two shuffles.
+    ``prune_on`` (a compared column) restricts history to the batch's range of it.
     """
     firsts = batch if single_date else first_arrivals(batch, compare)
     if history is None:
         return firsts
+    if prune_on is not None:
+        history = history.where(within_range_of(batch, prune_on))
     extra = (lambda b, h: h["_x_load_date"] < b["load_date"]) if strictly_earlier else None
     # the raw batch bounds its first arrivals, and counting it stops at the scan
     return anti_join_history(firsts, history, compare, extra=extra, small=is_small(batch, PROBE_MAX_ROWS))
@@ -116,8 +130,11 @@ def apply_range(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, dat
     batch = stored_rows(table, raw.where(in_range))
     stored = lake.stored(table)
     history = None if stored is None else stored.where(F.col("load_date") < F.lit(lo)).drop("batch")
-    rows = new_rows(batch, history, rule.compare, single_date=lo == hi)
+    rows = new_rows(batch, history, rule.compare, single_date=lo == hi, prune_on=rule.prune_on)
     folder = job_folder(lo)
+    if rule.prune_on:
+        # narrow row groups on the pruning column keep later range filters selective
+        rows = rows.sortWithinPartitions(rule.prune_on)
     rows.write.mode("overwrite").parquet(f"{lake.processed_path(table)}/{folder}")
     written = (
         lake.stored(table)
@@ -136,7 +153,8 @@ def replay_batch(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, lo
     rule = INCREMENTAL_RULES[table]
     batch = stored_rows(table, raw.where(F.col("load_date") == F.lit(load_date)))
     stored = lake.stored(table)
-    rows = new_rows(batch, None if stored is None else stored.drop("batch"), rule.compare, single_date=True)
+    rows = new_rows(batch, None if stored is None else stored.drop("batch"), rule.compare, single_date=True,
+                    prune_on=rule.prune_on)
     obs = Observation(f"replay_{table}_{uuid.uuid4().hex[:8]}")
     rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(
         f"{lake.processed_path(table)}/{job_folder(load_date)}-replay"

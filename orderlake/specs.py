@@ -248,11 +248,17 @@ PROCESSED_COLUMNS: dict[str, list[str]] = {
 
 @dataclass(frozen=True)
 class IncrementalRule:
-    """How a batch-fed table is appended: which processed columns identify a stored row."""
+    """How a batch-fed table is appended: which processed columns identify a stored row.
+
+    ``prune_on`` names a compared event-time column: a stored row can equal a
+    batch row only when that column is equal, so history outside the batch's
+    range of it (and not NULL) never needs to be read.
+    """
 
     table: str
     raw: str
     compare: tuple[str, ...]
+    prune_on: str | None = None
 
 
 # A batch row is new when no row of an earlier batch equals it on these columns
@@ -273,6 +279,7 @@ INCREMENTAL_RULES: dict[str, IncrementalRule] = {
                 "price",
                 "freight_value",
             ),
+            prune_on="shipping_limit_date",
         ),
         IncrementalRule(
             "order_payments",
@@ -297,6 +304,7 @@ INCREMENTAL_RULES: dict[str, IncrementalRule] = {
                 "order_delivered_customer_date",
                 "order_estimated_delivery_date",
             ),
+            prune_on="order_purchase_timestamp",
         ),
         IncrementalRule(
             "order_reviews",
@@ -309,6 +317,7 @@ INCREMENTAL_RULES: dict[str, IncrementalRule] = {
                 "review_creation_date",
                 "review_answer_timestamp",
             ),
+            prune_on="review_creation_date",
         ),
     ]
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -233,3 +234,18 @@ def test_failing_table_is_reported_and_keeps_its_rows(spark, sf001):
     assert out["order_payments"] == ("failed", 0)
     assert out["orders"][0] == "appended" and out["products"][0] == "replaced"
     assert stored_table(lake, "order_payments").count() == stored_before
+
+
+def test_time_pruning_keeps_null_and_edge_values(spark):
+    schema = RAW_TABLES["order_items"].schema
+    d1, d2 = dt.date(2018, 7, 1), dt.date(2018, 7, 2)
+    t1, t2 = dt.datetime(2018, 7, 1, 10), dt.datetime(2018, 7, 9, 10)
+    price = Decimal("9.90")
+    # made-up order lines: replays with a NULL shipping time and at both ends of the batch's time range
+    rows = [("o1", 1, "p", "s", None, price, price, d1), ("o2", 1, "p", "s", t1, price, price, d1),
+            ("o3", 1, "p", "s", t2, price, price, d1),
+            ("o1", 1, "p", "s", None, price, price, d2), ("o2", 1, "p", "s", t1, price, price, d2),
+            ("o3", 1, "p", "s", t2, price, price, d2), ("o4", 1, "p", "s", t2, None, price, d2)]
+    lake = Lake(spark, new_run_folder(spark, "prune"))
+    apply_pending(spark, spark.createDataFrame(rows, schema), "order_items", lake, dates_per_job=1, mirror=False)
+    assert sorted(r.order_id for r in stored_table(lake, "order_items").collect()) == ["o1", "o2", "o3", "o4"]
