@@ -179,14 +179,28 @@ def apply_pending(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, t
         return 0
     first = dates[0]
     done = applied_dates(lake, table)
-    pending = [d for d in dates if d not in done and (through is None or d <= through)]
-    step = dates_per_job or max(len(pending), 1)
-    jobs = 0
-    for i in range(0, len(pending), step):
-        if max_jobs is not None and jobs >= max_jobs:
+    # runs of consecutive pending dates: a job never spans a date applied earlier,
+    # so its history (everything before its first date) is complete
+    runs, run = [], []
+    for d in dates:
+        if through is not None and d > through:
             break
-        apply_range(spark, raw, table, lake, pending[i : i + step], first, mirror=mirror)
-        jobs += 1
+        if d in done:
+            if run:
+                runs.append(run)
+            run = []
+        else:
+            run.append(d)
+    if run:
+        runs.append(run)
+    jobs = 0
+    for run in runs:
+        step = dates_per_job or len(run)
+        for i in range(0, len(run), step):
+            if max_jobs is not None and jobs >= max_jobs:
+                return jobs
+            apply_range(spark, raw, table, lake, run[i : i + step], first, mirror=mirror)
+            jobs += 1
     return jobs
 
 

@@ -249,3 +249,20 @@ def test_time_pruning_keeps_null_and_edge_values(spark):
     lake = Lake(spark, new_run_folder(spark, "prune"))
     apply_pending(spark, spark.createDataFrame(rows, schema), "order_items", lake, dates_per_job=1, mirror=False)
     assert sorted(r.order_id for r in stored_table(lake, "order_items").collect()) == ["o1", "o2", "o3", "o4"]
+
+
+def test_pending_dates_around_an_applied_one_are_loaded_in_separate_jobs(spark, odd):
+    from orderlake.plans.incremental import apply_range
+
+    raw = jobs.RawTables(spark, odd)["order_reviews"]
+    lake = Lake(spark, new_run_folder(spark, "gap"))
+    dates = sorted(r[0] for r in raw.select("load_date").distinct().collect())
+    middle = dates[len(dates) // 2]
+    # the middle batch is applied on its own first, out of order
+    apply_range(spark, raw, "order_reviews", lake, [middle], dates[0], mirror=False)
+    assert apply_pending(spark, raw, "order_reviews", lake, mirror=False) == 2
+    stored = lake.stored("order_reviews")
+    keys = list(INCREMENTAL_RULES["order_reviews"].compare)
+    at_middle = stored.where(F.col("load_date") == middle).select(*keys)
+    later = stored.where(F.col("load_date") > middle).select(*keys)
+    assert later.join(at_middle, [later[k].eqNullSafe(at_middle[k]) for k in keys], "left_semi").count() == 0
