@@ -52,15 +52,18 @@ def stored_rows(table: str, raw: DataFrame) -> DataFrame:
     return df.select(*PROCESSED_COLUMNS[table], "load_date")
 
 
-def within_range_of(batch: DataFrame, col: str):
-    """Predicate on ``col``: inside the batch's [min, max] of it, or NULL when the batch has NULLs.
+def range_of(batch: DataFrame, col: str):
+    """(rows, predicate) for a batch: its row count, and ``col`` inside the batch's [min, max] of it
+    or NULL when the batch has NULLs there - one aggregate pass.
 
-    Rows outside it cannot equal a batch row on ``col``; the predicate reaches
+    Rows outside the predicate cannot equal a batch row on ``col``; it reaches
     Parquet row-group statistics, so such history is not even read.
     """
-    lo, hi, nulls = batch.agg(F.min(col), F.max(col), F.count_if(F.col(col).isNull())).first()
+    n, lo, hi, nulls = batch.agg(
+        F.count(F.lit(1)), F.min(col), F.max(col), F.count_if(F.col(col).isNull())
+    ).first()
     cond = F.lit(False) if lo is None else F.col(col).between(F.lit(lo), F.lit(hi))
-    return cond | F.col(col).isNull() if nulls else cond
+    return n, (cond | F.col(col).isNull() if nulls else cond)
 
 
 def new_rows(batch: DataFrame, history: DataFrame | None, compare, strictly_earlier: bool = False,
@@ -77,10 +80,14 @@ def new_rows(batch: DataFrame, history: DataFrame | None, compare, strictly_earl
     if history is None:
         return firsts
     if prune_on is not None:
-        history = history.where(within_range_of(batch, prune_on))
+        n, in_range = range_of(batch, prune_on)
+        history = history.where(in_range)
+        small = n <= PROBE_MAX_ROWS
+    else:
+        # the raw batch bounds its first arrivals, and counting it stops at the scan
+        small = is_small(batch, PROBE_MAX_ROWS)
     extra = (lambda b, h: h["_x_load_date"] < b["load_date"]) if strictly_earlier else None
-    # the raw batch bounds its first arrivals, and counting it stops at the scan
-    return anti_join_history(firsts, history, compare, extra=extra, small=is_small(batch, PROBE_MAX_ROWS))
+    return anti_join_history(firsts, history, compare, extra=extra, small=small)
 
 
 def _batch_dates(raw: DataFrame) -> list[dt.date]:
