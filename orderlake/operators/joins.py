@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it holds at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
+# A lookup (a narrow name table) is broadcast only when it holds at most this many rows.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
