@@ -164,3 +164,25 @@ def test_plans_push_filters_and_hold_no_python(spark, sf001):
                  "incremental_orders"]:
         text = plan(getattr(jobs, name)(spark, sf001))
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_lookup_broadcasts_only_under_its_bound(spark, sf001):
+    import contextlib
+    import io
+
+    from orderlake.operators.joins import broadcast_lookup
+    from orderlake.plans import jobs
+
+    raw = jobs.RawTables(spark, sf001)
+    products, translation = raw["products"], raw["product_category_name_translation"]
+
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    small = broadcast_lookup(products, translation, "product_category", "product_category_name")
+    large = broadcast_lookup(products, translation, "product_category", "product_category_name", max_rows=10)
+    assert "BroadcastHashJoin" in plan(small)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
