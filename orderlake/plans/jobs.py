@@ -26,7 +26,7 @@ from orderlake.plans.lake import Lake
 from orderlake.plans.publish import publish_reports as publish_to
 from orderlake.plans.reconcile import reconcile
 from orderlake.sources.batches import read_load_batch, write_load_batch
-from orderlake.sources.csv import read_csv_inferred, read_csv_strings, read_csv_typed, write_csv
+from orderlake.sources.csv import read_csv_inferred, read_csv_strings, read_csv_typed, read_raw_csv, write_csv
 from orderlake.sources.json import to_json_records
 from orderlake.sources.views import register_views
 from orderlake.specs import INCREMENTAL_RULES, PROCESSED_COLUMNS, PROCESSED_TABLES
@@ -37,21 +37,30 @@ from orderlake.specs import RAW_TABLES, TRANSLATION
 
 
 class RawTables:
-    """Lazy, typed access to the raw tables of one export folder."""
+    """Lazy, typed access to the raw tables of one export folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``fmt="parquet"`` reads ``<root>/<table>.parquet``; ``fmt="csv"`` reads the
+    raw-zone CSV exports ``<root>/<table>.csv`` bound by position to the
+    declared schemas.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_raw_table(self.spark, self.root, name)
+            if self.fmt == "csv":
+                self._cache[name] = read_raw_csv(self.spark, self.root, name)
+            else:
+                self._cache[name] = read_raw_table(self.spark, self.root, name)
         return self._cache[name]
 
     def get(self, name: str) -> DataFrame | None:
         """The table, or None when the export folder lacks it."""
-        if name not in self._cache and not path_exists(self.spark, f"{self.root}/{name}.parquet"):
+        if name not in self._cache and not path_exists(self.spark, f"{self.root}/{name}.{self.fmt}"):
             return None
         return self[name]
 

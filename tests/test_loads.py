@@ -166,3 +166,15 @@ def test_reconciliation_counts_are_consistent(spark, sf001):
         assert r.only_in_incremental == 0
     want = duck(sf001, f"SELECT COUNT(*) FROM ({BY_QUERY['incremental_customers']})")[0][0]
     assert rows["customers"].incremental_rows == want
+
+
+def test_full_load_from_the_csv_raw_zone_equals_the_parquet_one(spark, odd):
+    raw = jobs.RawTables(spark, odd)
+    root = new_run_folder(spark, "csv-zone")
+    export_tables(spark, raw, f"{root}/raw")
+    from_csv = run_full_load(spark, jobs.RawTables(spark, f"{root}/raw", fmt="csv"), f"{root}/from_csv")
+    from_parquet = run_full_load(spark, raw, f"{root}/from_parquet")
+    assert sorted(map(tuple, from_csv.collect())) == sorted(map(tuple, from_parquet.collect()))
+    for table in PROCESSED_TABLES:
+        assert_same(spark.read.parquet(f"{root}/from_csv/{table}").collect(),
+                    spark.read.parquet(f"{root}/from_parquet/{table}").collect())
