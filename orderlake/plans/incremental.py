@@ -103,9 +103,11 @@ def applied_dates(lake: Lake, table: str) -> set[dt.date]:
 
 
 def _mirror(lake: Lake, table: str) -> None:
-    stored = lake.stored(table)
-    if stored is not None:
-        write_csv(stored.select(*PROCESSED_COLUMNS[table]), lake.mirror_path(table))
+    """Rewrites the whole stored table (processed columns) as its CSV mirror."""
+    from orderlake.plans.full_load import mirror_table_csv
+
+    if lake.stored(table) is not None:
+        mirror_table_csv(lake.spark, lake.processed_path(table), lake.mirror_path(table), PROCESSED_COLUMNS[table])
 
 
 def _write_audit(spark: SparkSession, lake: Lake, table: str, dates: list[dt.date], first: dt.date,

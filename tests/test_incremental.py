@@ -266,3 +266,14 @@ def test_pending_dates_around_an_applied_one_are_loaded_in_separate_jobs(spark,
     at_middle = stored.where(F.col("load_date") == middle).select(*keys)
     later = stored.where(F.col("load_date") > middle).select(*keys)
     assert later.join(at_middle, [later[k].eqNullSafe(at_middle[k]) for k in keys], "left_semi").count() == 0
+
+
+def test_stored_table_mirror_reads_back_equal(spark, odd):
+    from orderlake.plans.lake import processed_schema
+    from orderlake.sources.csv import read_csv_typed
+
+    raw = jobs.RawTables(spark, odd)["order_reviews"]
+    lake = Lake(spark, new_run_folder(spark, "mirror"))
+    apply_pending(spark, raw, "order_reviews", lake, mirror=True)
+    back = read_csv_typed(spark, lake.mirror_path("order_reviews"), processed_schema("order_reviews"), mode="FAILFAST")
+    assert_same(back.collect(), stored_table(lake, "order_reviews").collect())
