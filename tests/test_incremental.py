@@ -277,3 +277,17 @@ def test_stored_table_mirror_reads_back_equal(spark, odd):
     apply_pending(spark, raw, "order_reviews", lake, mirror=True)
     back = read_csv_typed(spark, lake.mirror_path("order_reviews"), processed_schema("order_reviews"), mode="FAILFAST")
     assert_same(back.collect(), stored_table(lake, "order_reviews").collect())
+
+
+def test_overlapping_batches_equal_one_full_load(spark, sf001):
+    from orderlake.plans.transforms import clean_order_payments
+
+    source = jobs.RawTables(spark, sf001)["order_payments"].drop("load_date").distinct()
+    bucket = F.abs(F.xxhash64(*source.columns)) % 10
+    first = source.where(bucket < 6).withColumn("load_date", F.lit(dt.date(2019, 1, 1)))
+    second = source.where(bucket >= 4).withColumn("load_date", F.lit(dt.date(2019, 1, 2)))
+    lake = Lake(spark, new_run_folder(spark, "overlap"))
+    apply_pending(spark, first.unionByName(second), "order_payments", lake, dates_per_job=1, mirror=False)
+    audit = {r.load_date: r.rows_written for r in lake.audit("order_payments").collect()}
+    assert audit[dt.date(2019, 1, 2)] == source.where(bucket >= 6).count()
+    assert_same(stored_table(lake, "order_payments").collect(), clean_order_payments(source).collect())
