@@ -61,8 +61,21 @@ def anti_join_columns(batch: DataFrame, existing: DataFrame, cols, null_safe: bo
 
 
 # A batch is probed against history through a broadcast of its keys only when
-# it holds at most this many rows (about 50 MB of compared columns).
-PROBE_MAX_ROWS = 250_000
+# its compared columns fit this budget.
+PROBE_MAX_BYTES = 64 * 1024 * 1024
+
+# Bytes counted per value by type when sizing a broadcast; text is counted
+# generously (ids here are 32 characters), other types at their binary width.
+VALUE_BYTES = {"string": 64, "integer": 4, "long": 8, "date": 4, "timestamp_ntz": 8, "timestamp": 8,
+               "decimal": 16, "double": 8, "boolean": 1}
+
+
+def probe_row_bound(df: DataFrame, cols, max_bytes: int = PROBE_MAX_BYTES) -> int:
+    """Rows of ``cols`` that fit ``max_bytes`` when broadcast, from their types' widths."""
+    types = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    width = sum(VALUE_BYTES.get(types[c], 16) for c in cols)
+    return max(1, max_bytes // max(width, 1))
+
 
 
 def is_small(df: DataFrame, max_rows: int) -> bool:
@@ -71,10 +84,11 @@ def is_small(df: DataFrame, max_rows: int) -> bool:
 
 
 def anti_join_history(batch: DataFrame, history: DataFrame, cols, extra: callable = None,
-                      small: bool | None = None, max_probe_rows: int = PROBE_MAX_ROWS) -> DataFrame:
+                      small: bool | None = None, max_probe_rows: int | None = None) -> DataFrame:
     """Null-safe anti-join of a batch against a (much larger) history.
 
-    When the batch is small (``small``, or a bounded count of ``batch``), its
+    When the batch is small (``small``, or a bounded count of ``batch`` against
+    ``max_probe_rows``, by default what fits the broadcast budget), its
     distinct keys are broadcast and history is reduced to the rows matching
     them by a broadcast semi-join - history is scanned but never shuffled -
     and the batch is anti-joined against that small subset. A larger batch
@@ -82,7 +96,8 @@ def anti_join_history(batch: DataFrame, history: DataFrame, cols, extra: callabl
     """
     cols = list(cols)
     if small is None:
-        small = is_small(batch, max_probe_rows)
+        bound = probe_row_bound(batch, cols) if max_probe_rows is None else max_probe_rows
+        small = is_small(batch, bound)
     if not small:
         return anti_join_columns(batch, history, cols, extra=extra)
     keys, knames = _renamed(batch.select(*cols).distinct(), cols, "_k_")

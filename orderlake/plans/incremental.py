@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import total_price
-from orderlake.operators.joins import PROBE_MAX_ROWS, anti_join_history, first_arrivals, is_small
+from orderlake.operators.joins import anti_join_history, first_arrivals, is_small, probe_row_bound
 from orderlake.plans import transforms as TF
 from orderlake.plans.lake import AUDIT_SCHEMA, Lake
 from orderlake.sources.csv import write_csv
@@ -79,13 +79,14 @@ def new_rows(batch: DataFrame, history: DataFrame | None, compare, strictly_earl
     firsts = batch if single_date else first_arrivals(batch, compare)
     if history is None:
         return firsts
+    bound = probe_row_bound(batch, compare)
     if prune_on is not None:
         n, in_range = range_of(batch, prune_on)
         history = history.where(in_range)
-        small = n <= PROBE_MAX_ROWS
+        small = n <= bound
     else:
         # the raw batch bounds its first arrivals, and counting it stops at the scan
-        small = is_small(batch, PROBE_MAX_ROWS)
+        small = is_small(batch, bound)
     extra = (lambda b, h: h["_x_load_date"] < b["load_date"]) if strictly_earlier else None
     return anti_join_history(firsts, history, compare, extra=extra, small=small)
 
