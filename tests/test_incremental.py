@@ -291,3 +291,40 @@ def test_overlapping_batches_equal_one_full_load(spark, sf001):
     audit = {r.load_date: r.rows_written for r in lake.audit("order_payments").collect()}
     assert audit[dt.date(2019, 1, 2)] == source.where(bucket >= 6).count()
     assert_same(stored_table(lake, "order_payments").collect(), clean_order_payments(source).collect())
+
+
+def test_repeated_new_row_in_one_batch_is_stored_twice_and_replay_adds_none(spark):
+    schema = RAW_TABLES["order_payments"].schema
+    d1 = dt.date(2018, 9, 1)
+    row = ("o1", 1, "voucher", 1, Decimal("15.00"), d1)
+    raw = spark.createDataFrame([row, row], schema)
+    lake = Lake(spark, new_run_folder(spark, "repeat"))
+    apply_pending(spark, raw, "order_payments", lake, mirror=False)
+    from orderlake.plans.incremental import replay_batch
+
+    assert stored_table(lake, "order_payments").count() == 2
+    assert replay_batch(spark, raw, "order_payments", lake, d1, d1) == 0
+    assert stored_table(lake, "order_payments").count() == 2
+
+
+def test_corrupt_stored_file_fails_that_table_and_keeps_its_files(spark, sf001):
+    import glob
+    import os
+
+    raw = jobs.RawTables(spark, sf001)
+    lake = Lake(spark, new_run_folder(spark, "corrupt"))
+    day = jobs.latest_full_batch_date(raw)
+    earlier = {n: (raw[n].where(F.col("load_date") < day) if "load_date" in raw[n].columns else raw[n])
+               for n in RAW_TABLES}
+    prev = max(r[0] for r in earlier["order_items"].select("load_date").distinct().collect())
+    incremental_load(spark, earlier, lake, prev, mirror=False)
+    folder = lake.processed_path("order_items")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    job = sorted(glob.glob(os.path.join(local, "batch=*")))[0]
+    # deliberately corrupted file, made up for the test
+    with open(os.path.join(job, "part-corrupt.parquet"), "wb") as f:
+        f.write(b"not a parquet file")
+    before = sorted(glob.glob(os.path.join(local, "batch=*", "*")))
+    out = {r.table_name: r.status for r in incremental_load(spark, raw, lake, day, mirror=False).collect()}
+    assert out["order_items"] == "failed" and out["orders"] == "appended"
+    assert sorted(glob.glob(os.path.join(local, "batch=*", "*"))) == before
