@@ -85,3 +85,17 @@ def test_others_row_sums_to_ranked_total(spark, sf001):
 def test_orders_per_day_sums_to_delivered_rows(spark, sf001):
     total = sum(r.orders for r in jobs.orders_per_day(spark, sf001).collect())
     assert total == jobs.clean_orders(spark, sf001).count()
+
+
+def test_adhoc_views_expose_every_processed_table(spark, sf001):
+    inventory = {r.view_name: r.row_count for r in jobs.adhoc_sql_views(spark, sf001).collect()}
+    raw = jobs.RawTables(spark, sf001)
+    for table in ["customers", "order_items", "order_payments", "order_reviews", "orders", "products", "sellers"]:
+        assert inventory[table] == raw.processed(table).count()
+        assert spark.sql(f"SELECT COUNT(*) FROM {table}").first()[0] == inventory[table]
+    joined = spark.sql(
+        "SELECT c.customer_city, COUNT(*) AS n FROM orders o JOIN customers c USING (customer_id) "
+        "GROUP BY c.customer_city ORDER BY n DESC, c.customer_city LIMIT 1").first()
+    top = jobs.top_cities_by_orders(spark, sf001).first()
+    assert (joined.customer_city, joined.n) == (top.customer_city, top.order_count)
+    assert inventory["category_totals"] == jobs.category_sales_ranked(spark, sf001).count()
