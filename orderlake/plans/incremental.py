@@ -10,12 +10,14 @@ Spark job with the same result: a row is new when its ``load_date`` is the
 earliest among equal rows of the range (``first_arrivals``) and no stored row
 of an earlier batch equals it (null-safe anti-join).
 
-Each load job writes its rows into its own folder ``batch=<first date>``. An
-audit row per applied batch date marks it done, written after the rows. A
-restarted load resumes at the first date without an audit row; that date
-names the folder a stopped job may have left, which the new job replaces
-whole, so no batch is appended twice. Re-applying a done batch appends
-nothing, because its rows equal stored rows.
+Each load job writes its rows into its own new folder
+``batch=<first date>-<job id>``, then an audit row per applied batch date
+naming that folder. Readers see only folders named by audit rows, so the
+rows of a job become visible at once when its audit rows are written, and
+the folder of a job that stopped earlier is never read. A restarted load
+resumes at the first date without an audit row, so no batch is appended
+twice. Re-applying a done batch appends nothing, because its rows equal
+stored rows.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import total_price
 from orderlake.operators.joins import anti_join_history, first_arrivals, is_small, probe_row_bound
 from orderlake.plans import transforms as TF
-from orderlake.plans.lake import AUDIT_SCHEMA, Lake
+from orderlake.plans.lake import AUDIT_SCHEMA, Lake, processed_schema
 from orderlake.sources.csv import write_csv
 from orderlake.session import run_concurrently
 from orderlake.specs import BATCH_TABLES, DELIVERED, INCREMENTAL_RULES, PROCESSED_COLUMNS
@@ -105,14 +107,13 @@ def applied_dates(lake: Lake, table: str) -> set[dt.date]:
 
 def _mirror(lake: Lake, table: str) -> None:
     """Rewrites the whole stored table (processed columns) as its CSV mirror."""
-    from orderlake.plans.full_load import mirror_table_csv
-
-    if lake.stored(table) is not None:
-        mirror_table_csv(lake.spark, lake.processed_path(table), lake.mirror_path(table), PROCESSED_COLUMNS[table])
+    stored = lake.stored(table)
+    if stored is not None:
+        write_csv(stored.select(*PROCESSED_COLUMNS[table]), lake.mirror_path(table))
 
 
 def _write_audit(spark: SparkSession, lake: Lake, table: str, dates: list[dt.date], first: dt.date,
-                 written: DataFrame) -> DataFrame:
+                 written: DataFrame, job: str) -> DataFrame:
     dates_df = spark.createDataFrame([(d,) for d in dates], "load_date date")
     audit = dates_df.join(written, "load_date", "left").select(
         "load_date",
@@ -121,14 +122,15 @@ def _write_audit(spark: SparkSession, lake: Lake, table: str, dates: list[dt.dat
          F.when(F.col("load_date") == F.lit(first), F.lit("created")).otherwise(F.lit("appended"))).alias("status"),
         F.coalesce(F.col("rows_written"), F.lit(0)).cast("bigint").alias("rows_written"),
         F.current_timestamp().alias("applied_at"),
+        F.lit(job).alias("job"),
     )
     audit.coalesce(1).write.mode("append").parquet(lake.audit_path(table))
     return audit
 
 
-def job_folder(first: dt.date) -> str:
-    """Folder of the load job whose first batch date is ``first``."""
-    return f"batch={first.isoformat()}"
+def job_id(first: dt.date) -> str:
+    """A new, unique name for a load job whose first batch date is ``first``."""
+    return f"{first.isoformat()}-{uuid.uuid4().hex[:8]}"
 
 
 def apply_range(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, dates: list[dt.date],
@@ -141,18 +143,18 @@ def apply_range(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, dat
     stored = lake.stored(table)
     history = None if stored is None else stored.where(F.col("load_date") < F.lit(lo)).drop("batch")
     rows = new_rows(batch, history, rule.compare, single_date=lo == hi, prune_on=rule.prune_on)
-    folder = job_folder(lo)
+    job = job_id(lo)
     if rule.prune_on:
         # narrow row groups on the pruning column keep later range filters selective
         rows = rows.sortWithinPartitions(rule.prune_on)
-    rows.write.mode("overwrite").parquet(f"{lake.processed_path(table)}/{folder}")
+    out = f"{lake.processed_path(table)}/batch={job}"
+    rows.write.mode("errorifexists").parquet(out)
     written = (
-        lake.stored(table)
-        .where(F.col("batch") == F.lit(folder.split("=", 1)[1]))
+        lake.spark.read.schema(processed_schema(table, True)).parquet(out)
         .groupBy("load_date")
         .agg(F.count(F.lit(1)).alias("rows_written"))
     )
-    _write_audit(spark, lake, table, dates, first, written)
+    _write_audit(spark, lake, table, dates, first, written, job)
     if mirror:
         _mirror(lake, table)
 
@@ -166,12 +168,13 @@ def replay_batch(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, lo
     rows = new_rows(batch, None if stored is None else stored.drop("batch"), rule.compare, single_date=True,
                     prune_on=rule.prune_on)
     obs = Observation(f"replay_{table}_{uuid.uuid4().hex[:8]}")
-    rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(
-        f"{lake.processed_path(table)}/{job_folder(load_date)}-replay"
+    job = job_id(load_date)
+    rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
+        f"{lake.processed_path(table)}/batch={job}"
     )
     n = int(obs.get["n"])
     _write_audit(spark, lake, table, [load_date], first,
-                 spark.createDataFrame([(load_date, n)], "load_date date, rows_written long"))
+                 spark.createDataFrame([(load_date, n)], "load_date date, rows_written long"), job)
     return n
 
 
@@ -219,7 +222,7 @@ def load_audit(lake: Lake, tables: list[str] | None = None) -> DataFrame:
     parts = [lake.audit(t) for t in (tables or BATCH_TABLES)]
     parts = [p for p in parts if p is not None]
     if not parts:
-        return lake.spark.createDataFrame([], AUDIT_SCHEMA).drop("applied_at")
+        return lake.spark.createDataFrame([], AUDIT_SCHEMA).drop("applied_at", "job")
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)

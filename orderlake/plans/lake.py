@@ -2,7 +2,7 @@
 
 ::
 
-    <root>/processed/<table>/batch=<d>/          batch-fed tables, one folder per load job
+    <root>/processed/<table>/batch=<d>-<id>/     batch-fed tables, one folder per load job
                                                  (<d> = first batch date the job applied)
     <root>/processed/<table>/version=<n>/        snapshot tables (products, sellers)
     <root>/processed/<table>/                    full-load tables (plain Parquet)
@@ -28,6 +28,7 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("rows_written", T.LongType()),
         T.StructField("applied_at", T.TimestampType()),
+        T.StructField("job", T.StringType()),
     ]
 )
 
@@ -68,11 +69,21 @@ class Lake:
     # ---- batch-fed stored tables ------------------------------------------------
 
     def stored(self, table: str) -> DataFrame | None:
-        """Stored rows of a batch-fed table with ``load_date`` and the ``batch`` folder, or None before the first load."""
+        """Stored rows of a batch-fed table with ``load_date`` and the ``batch`` folder, or None before the first load.
+
+        Only job folders named by an audit row are read: a job's rows become
+        visible once its audit rows are written, so the folder of a job that
+        stopped before that point is never read (and never deleted).
+        """
         path = self.processed_path(table)
-        if not path_exists(self.spark, path):
+        audit = self.audit(table)
+        if audit is None or not path_exists(self.spark, path):
+            return None
+        jobs = [r[0] for r in audit.select("job").distinct().collect() if r[0] is not None]
+        if not jobs:
             return None
-        return self.spark.read.schema(processed_schema(table, True, True)).parquet(path)
+        df = self.spark.read.schema(processed_schema(table, True, True)).parquet(path)
+        return df.where(df["batch"].isin(jobs))
 
     def stored_or_empty(self, table: str) -> DataFrame:
         df = self.stored(table)

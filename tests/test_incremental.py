@@ -45,7 +45,7 @@ def test_stopped_load_resumes_to_same_result(spark, odd, table):
     assert stored_table(stepped, table).count() == stored_table(one_shot, table).count()
 
 
-def test_crashed_job_folder_is_replaced_on_restart(spark, odd):
+def test_stopped_job_folder_is_never_read(spark, odd):
     table = "order_payments"
     raw = jobs.RawTables(spark, odd)["order_payments"]
     lake = Lake(spark, new_run_folder(spark, "crash"))
@@ -53,14 +53,14 @@ def test_crashed_job_folder_is_replaced_on_restart(spark, odd):
     before = stored_table(lake, table).count()
     # a job that wrote its rows but stopped before its audit rows: simulate by
     # writing the next job's folder by hand, then restarting
-    from orderlake.plans.incremental import _batch_dates, applied_dates, job_folder, new_rows, stored_rows
+    from orderlake.plans.incremental import _batch_dates, applied_dates, job_id, new_rows, stored_rows
 
     pending = [d for d in _batch_dates(raw) if d not in applied_dates(lake, table)]
     part = stored_rows(table, raw.where(F.col("load_date").between(pending[0], pending[9])))
     new_rows(part, lake.stored(table).drop("batch"), INCREMENTAL_RULES[table].compare).write.parquet(
-        f"{lake.processed_path(table)}/{job_folder(pending[0])}"
+        f"{lake.processed_path(table)}/batch={job_id(pending[0])}"
     )
-    assert stored_table(lake, table).count() > before
+    assert stored_table(lake, table).count() == before
     apply_pending(spark, raw, table, lake, mirror=False)
     want = duck(odd, BY_QUERY["incremental_order_payments"])
     assert_same(stored_table(lake, table).collect(), want)
