@@ -271,7 +271,8 @@ def refresh_dimension(spark: SparkSession, lake: Lake, table: str, snapshot: Dat
         new = TF.clean_products(snapshot, translation)
     else:
         new = TF.clean_sellers(snapshot)
-    versions = lake.versions(table)
+    # past every existing folder, so a stopped attempt's folder is neither reused nor removed
+    versions = lake.versions(table, committed=False)
     target = f"{lake.processed_path(table)}/version={(versions[-1] + 1) if versions else 1}"
     obs = Observation(f"refresh_{table}_{uuid.uuid4().hex[:8]}")
     new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(target)

@@ -99,12 +99,12 @@ class Lake:
 
     # ---- snapshot tables -----------------------------------------------------------
 
-    def versions(self, table: str) -> list[int]:
-        """Committed snapshot versions of a table, ascending."""
+    def versions(self, table: str, committed: bool = True) -> list[int]:
+        """Snapshot versions of a table, ascending; by default only those whose write committed."""
         path = self.processed_path(table)
         out = []
         for name in list_dirs(self.spark, path):
-            if name.startswith("version=") and is_committed(self.spark, f"{path}/{name}"):
+            if name.startswith("version=") and (not committed or is_committed(self.spark, f"{path}/{name}")):
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 

@@ -328,3 +328,19 @@ def test_corrupt_stored_file_fails_that_table_and_keeps_its_files(spark, sf001):
     out = {r.table_name: r.status for r in incremental_load(spark, raw, lake, day, mirror=False).collect()}
     assert out["order_items"] == "failed" and out["orders"] == "appended"
     assert sorted(glob.glob(os.path.join(local, "batch=*", "*"))) == before
+
+
+def test_snapshot_refresh_skips_a_stopped_attempts_folder(spark, sf001):
+    import os
+
+    from orderlake.plans.incremental import refresh_dimension
+
+    raw = jobs.RawTables(spark, sf001)
+    lake = Lake(spark, new_run_folder(spark, "stopped-refresh"))
+    refresh_dimension(spark, lake, "sellers", raw["sellers"], mirror=False)
+    path = lake.processed_path("sellers")
+    local = path[len("file:"):] if path.startswith("file:") else path
+    os.makedirs(os.path.join(local, "version=2"))  # a stopped write: folder without a commit marker
+    assert refresh_dimension(spark, lake, "sellers", raw["sellers"], mirror=False)[0] == "replaced"
+    assert lake.versions("sellers") == [1, 3]
+    assert lake.current_snapshot("sellers").count() == raw["sellers"].count()
