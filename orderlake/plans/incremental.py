@@ -98,16 +98,22 @@ def _batch_dates(raw: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in raw.select("load_date").distinct().collect() if r[0] is not None)
 
 
-def applied_dates(lake: Lake, table: str) -> set[dt.date]:
+def applied(lake: Lake, table: str) -> tuple[set[dt.date], list[str]]:
+    """Applied batch dates and audited job folders of a table, from one read of its audit."""
     audit = lake.audit(table)
     if audit is None:
-        return set()
-    return {r[0] for r in audit.select("load_date").distinct().collect()}
+        return set(), []
+    rows = audit.select("load_date", "job").distinct().collect()
+    return {r[0] for r in rows}, sorted({r[1] for r in rows if r[1] is not None})
+
+
+def applied_dates(lake: Lake, table: str) -> set[dt.date]:
+    return applied(lake, table)[0]
 
 
-def _mirror(lake: Lake, table: str) -> None:
+def _mirror(lake: Lake, table: str, jobs: list[str] | None = None) -> None:
     """Rewrites the whole stored table (processed columns) as its CSV mirror."""
-    stored = lake.stored(table)
+    stored = lake.stored(table, jobs)
     if stored is not None:
         write_csv(stored.select(*PROCESSED_COLUMNS[table]), lake.mirror_path(table))
 
@@ -134,13 +140,18 @@ def job_id(first: dt.date) -> str:
 
 
 def apply_range(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, dates: list[dt.date],
-                first: dt.date, mirror: bool = True) -> None:
-    """Applies the consecutive pending batches ``dates`` of one table in one job."""
+                first: dt.date, mirror: bool = True, jobs: list[str] | None = None) -> str:
+    """Applies the consecutive pending batches ``dates`` of one table in one job; returns its job id.
+
+    ``jobs`` lists the audited job folders when the caller already read them.
+    """
     rule = INCREMENTAL_RULES[table]
     lo, hi = dates[0], dates[-1]
     in_range = (F.col("load_date") >= F.lit(lo)) & (F.col("load_date") <= F.lit(hi))
     batch = stored_rows(table, raw.where(in_range))
-    stored = lake.stored(table)
+    if jobs is None:
+        jobs = applied(lake, table)[1]
+    stored = lake.stored(table, jobs)
     history = None if stored is None else stored.where(F.col("load_date") < F.lit(lo)).drop("batch")
     rows = new_rows(batch, history, rule.compare, single_date=lo == hi, prune_on=rule.prune_on)
     job = job_id(lo)
@@ -156,7 +167,8 @@ def apply_range(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, dat
     )
     _write_audit(spark, lake, table, dates, first, written, job)
     if mirror:
-        _mirror(lake, table)
+        _mirror(lake, table, jobs + [job])
+    return job
 
 
 def replay_batch(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, load_date: dt.date,
@@ -191,7 +203,7 @@ def apply_pending(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, t
     if not dates:
         return 0
     first = dates[0]
-    done = applied_dates(lake, table)
+    done, jobs_done = applied(lake, table)
     # runs of consecutive pending dates: a job never spans a date applied earlier,
     # so its history (everything before its first date) is complete
     runs, run = [], []
@@ -212,7 +224,8 @@ def apply_pending(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, t
         for i in range(0, len(run), step):
             if max_jobs is not None and jobs >= max_jobs:
                 return jobs
-            apply_range(spark, raw, table, lake, run[i : i + step], first, mirror=mirror)
+            jobs_done = jobs_done + [apply_range(spark, raw, table, lake, run[i : i + step], first, mirror=mirror,
+                                                 jobs=jobs_done)]
             jobs += 1
     return jobs
 

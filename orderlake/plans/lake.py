@@ -68,19 +68,21 @@ class Lake:
 
     # ---- batch-fed stored tables ------------------------------------------------
 
-    def stored(self, table: str) -> DataFrame | None:
+    def stored(self, table: str, jobs: list[str] | None = None) -> DataFrame | None:
         """Stored rows of a batch-fed table with ``load_date`` and the ``batch`` folder, or None before the first load.
 
         Only job folders named by an audit row are read: a job's rows become
         visible once its audit rows are written, so the folder of a job that
-        stopped before that point is never read (and never deleted).
+        stopped before that point is never read (and never deleted). ``jobs``
+        passes the audited job folders when the caller already knows them.
         """
         path = self.processed_path(table)
-        audit = self.audit(table)
-        if audit is None or not path_exists(self.spark, path):
-            return None
-        jobs = [r[0] for r in audit.select("job").distinct().collect() if r[0] is not None]
-        if not jobs:
+        if jobs is None:
+            audit = self.audit(table)
+            if audit is None:
+                return None
+            jobs = [r[0] for r in audit.select("job").distinct().collect() if r[0] is not None]
+        if not jobs or not path_exists(self.spark, path):
             return None
         df = self.spark.read.schema(processed_schema(table, True, True)).parquet(path)
         return df.where(df["batch"].isin(jobs))
