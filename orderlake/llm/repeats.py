@@ -51,7 +51,8 @@ def anchors(data: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarra
         start, place = start[whole], place[whole]
         new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (np.diff(start) > 1)]) if len(start) else np.zeros(0, np.int64)
         last = np.r_[new[1:], len(start)] - 1 if len(new) else new
-        parts.append((place[new] + at, value[place[new]], start[new], start[last]))
+        # mixed once more, as the smallest hashes all begin alike
+        parts.append((place[new] + at, tokens.mix(value[place[new]]), start[new], start[last]))
     return tuple(np.concatenate(p) for p in zip(*parts)) if parts else (np.zeros(0, np.int64), np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)
 
 
