@@ -136,9 +136,10 @@ def _is_set(table: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def occurrences(docs: DataFrame, text: str, least: int) -> DataFrame:
-    """``id, place, anchor, before, after`` of anchors that occur more than once.
+    """``id, places, anchor, before, after`` of anchors that occur more than once.
 
-    ``before`` (reversed) and ``after`` hold what the anchor's stretches reach.
+    ``before`` (reversed) and ``after`` hold what the anchor's stretches reach. Places of a document
+    at which all of this is equal, as in a line repeated many times, are in one row.
     """
     repeated = kept(_anchored(docs, text, least).groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     table = docs.sparkSession.sparkContext.broadcast(_table(repeated))
@@ -152,13 +153,18 @@ def occurrences(docs: DataFrame, text: str, least: int) -> DataFrame:
             raw = data.tobytes()
             before = [raw[a:b][::-1] for a, b in zip(first[use].tolist(), place[use].tolist())]
             after = [raw[a : b + least] for a, b in zip(place[use].tolist(), last[use].tolist())]
+            own: dict[tuple, list[int]] = {}
+            at = (place[use] - bounds[of[use]]).tolist()
+            for where, *variant in zip(at, of[use].tolist(), value[use].view(np.int64).tolist(), before, after):
+                own.setdefault(tuple(variant), []).append(where)
+            rows, anchor, before, after = zip(*own) if own else [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(of[use])), pa.array(place[use] - bounds[of[use]]), pa.array(value[use].view(np.int64)),
+                [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(own.values(), pa.list_(pa.int64())), pa.array(anchor, pa.int64()),
                  pa.array(before, pa.binary()), pa.array(after, pa.binary())],
-                ["id", "place", "anchor", "before", "after"],
+                ["id", "places", "anchor", "before", "after"],
             )
 
-    return docs.select("id", text).mapInArrow(cut, "id string, place long, anchor long, before binary, after binary")
+    return docs.select("id", text).mapInArrow(cut, "id string, places array<long>, anchor long, before binary, after binary")
 
 
 def _reach(found: DataFrame, least: int) -> DataFrame:
@@ -180,8 +186,8 @@ def _reach(found: DataFrame, least: int) -> DataFrame:
     sets = found.groupBy("anchor").agg(F.collect_set(F.struct("variant", "before", "after")).alias("variants"))
     several = sets.where(F.size("variants") > 1).mapInArrow(scan, "anchor long, variant long, left long, right long")
     equal = (
-        found.select("anchor", "variant", F.length("before").cast("long").alias("left"), F.length("after").cast("long").alias("right"))
-        .groupBy("anchor", "variant", "left", "right").count().where("count > 1").drop("count")
+        found.select("anchor", "variant", F.length("before").cast("long").alias("left"), F.length("after").cast("long").alias("right"), F.size("places").alias("n"))
+        .groupBy("anchor", "variant", "left", "right").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
     )
     return several.union(equal).groupBy("anchor", "variant").agg(F.max("left").alias("left"), F.max("right").alias("right"))
 
@@ -211,10 +217,10 @@ def repeat_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
     sets = found.groupBy("anchor").agg(F.collect_set(F.struct("variant", "before", "after")).alias("variants"))
     groups = sets.mapInArrow(scan, "anchor long, variant long, number long, left long, right long")
     equal = (
-        found.groupBy("anchor", "variant").agg(F.count(F.lit(1)).alias("n"), F.max(F.length("before")).alias("left"), F.max(F.length("after")).alias("right"))
+        found.groupBy("anchor", "variant").agg(F.sum(F.size("places")).alias("n"), F.max(F.length("before")).alias("left"), F.max(F.length("after")).alias("right"))
         .where("n > 1").select("anchor", "variant", (-F.col("variant") - 1).alias("number"), "left", "right")
     )
-    return found.select("id", "place", "anchor", "variant").join(groups.union(equal), ["anchor", "variant"]).select(
+    return found.select("id", F.explode("places").alias("place"), "anchor", "variant").join(groups.union(equal), ["anchor", "variant"]).select(
         F.struct("anchor", "number").alias("repeat"), (F.col("left") + F.col("right")).alias("length"),
         F.nullif(F.regexp_extract("id", "^(?:(.*):)?", 1), F.lit("")).alias(key), (F.col("place") - F.col("left")).alias("start"),
     )
@@ -232,8 +238,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     """
     docs = _with_id(docs, key, text)
     found = kept(_variants(occurrences(docs, text, least)), "occurrences")
-    places = found.select("id", "place", "anchor", "variant").join(_reach(found, least), ["anchor", "variant"])
-    spans = places.groupBy("id").agg(
+    places = found.select("id", "places", "anchor", "variant").join(_reach(found, least), ["anchor", "variant"])
+    spans = places.withColumn("place", F.explode("places")).groupBy("id").agg(
         F.sort_array(F.collect_set(F.array(F.col("place") - F.col("left"), F.col("place") + F.col("right")))).alias("spans")
     )
     names = [c for c in docs.columns if c not in ("id", text)]
