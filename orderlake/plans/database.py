@@ -54,6 +54,15 @@ def _violations(df: DataFrame, spec: RawTable) -> int:
     return int(v)
 
 
+#: Conditions of errors that the data causes, not the cluster.
+_DATA_ERRORS = ("MALFORMED_RECORD", "EXCEED_LIMIT_LENGTH", "NOT_NULL_ASSERT_VIOLATION", "CAST_INVALID_INPUT", "NUMERIC_VALUE_OUT_OF_RANGE")
+
+
+def _raise_unless_data(exc: Exception) -> None:
+    if not any(name in str(exc) for name in _DATA_ERRORS):
+        raise exc
+
+
 def bulk_load(spark: SparkSession, csv_root: str, database: str | None = None, location: str | None = None,
               jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """Loads ``<csv_root>/<table>.csv`` for every source table; returns ``(table_name, status, rows_loaded)``."""
@@ -66,7 +75,8 @@ def bulk_load(spark: SparkSession, csv_root: str, database: str | None = None, l
         df = read_csv_typed(spark, f"{csv_root}/{name}.csv", source_schema(spec), mode="FAILFAST")
         try:
             bad = _violations(df, spec)
-        except Exception:  # an unparsable value rejects the table
+        except Exception as exc:  # an unparsable value rejects the table
+            _raise_unless_data(exc)
             bad = -1
         if bad != 0:
             out.append((name, "rejected", 0))
@@ -79,7 +89,9 @@ def bulk_load(spark: SparkSession, csv_root: str, database: str | None = None, l
                 spark.sql(f"CREATE TABLE `{database}`.`{name}` ({column_ddl(spec)}) USING parquet")
                 df.write.insertInto(f"`{database}`.`{name}`")
                 n = spark.table(f"`{database}`.`{name}`").count()
-        except Exception:  # a value the database type rejects fails the whole table
+        except Exception as exc:  # a value the database type rejects fails the whole table
+            if jdbc_url is None:
+                _raise_unless_data(exc)
             out.append((name, "rejected", 0))
             continue
         out.append((name, "loaded", n))

@@ -114,8 +114,13 @@ def applied_dates(lake: Lake, table: str) -> set[dt.date]:
 def _mirror(lake: Lake, table: str, jobs: list[str] | None = None) -> None:
     """Rewrites the whole stored table (processed columns) as its CSV mirror."""
     stored = lake.stored(table, jobs)
-    if stored is not None:
+    if stored is None:
+        return
+    try:
         write_csv(stored.select(*PROCESSED_COLUMNS[table]), lake.mirror_path(table))
+    except Exception as exc:
+        # the rows are stored and audited by now; the table's next load writes the mirror anew
+        _log_failure(f"the CSV mirror of {table}", exc)
 
 
 def _write_audit(spark: SparkSession, lake: Lake, table: str, dates: list[dt.date], first: dt.date,
@@ -231,7 +236,10 @@ def apply_pending(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, t
 
 
 def load_audit(lake: Lake, tables: list[str] | None = None) -> DataFrame:
-    """Latest audit row per (table, batch date): ``load_date, table_name, status, rows_written``."""
+    """One row per (table, batch date): ``load_date, table_name, status, rows_written``.
+
+    A batch applied again keeps its first status and adds the rows that this appended, normally none.
+    """
     parts = [lake.audit(t) for t in (tables or BATCH_TABLES)]
     parts = [p for p in parts if p is not None]
     if not parts:
@@ -239,10 +247,9 @@ def load_audit(lake: Lake, tables: list[str] | None = None) -> DataFrame:
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
-    latest = df.groupBy("table_name", "load_date").agg(F.max("applied_at").alias("applied_at"))
     return (
-        df.join(latest, ["table_name", "load_date", "applied_at"], "left_semi")
-        .dropDuplicates(["table_name", "load_date"])
+        df.groupBy("table_name", "load_date")
+        .agg(F.min_by("status", "applied_at").alias("status"), F.sum("rows_written").alias("rows_written"))
         .select("load_date", "table_name", "status", "rows_written")
         .orderBy("load_date", "table_name")
     )
@@ -313,6 +320,9 @@ def incremental_load(spark: SparkSession, raw_tables, lake: Lake, load_date: dt.
                 apply_pending(spark, raw, table, lake, through=load_date, mirror=False, dates=dates)
                 n = replay_batch(spark, raw, table, lake, load_date, first)
             else:
+                earlier = [d for d in dates if d < load_date]
+                if earlier:  # the batch itself is then appended to what these have stored
+                    apply_pending(spark, raw, table, lake, through=earlier[-1], mirror=False, dates=dates)
                 apply_pending(spark, raw, table, lake, through=load_date, mirror=mirror, dates=dates)
                 if load_date not in dates:
                     return table, "skipped", 0

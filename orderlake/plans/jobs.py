@@ -400,7 +400,7 @@ def customers_csv_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Buyer records exported as CSV and read back as text, as a managed ETL job sees them."""
     folder = new_run_folder(spark, "text-csv")
     write_csv(RawTables(spark, sf_dir)["customers"], f"{folder}/customers.csv")
-    return read_csv_strings(spark, f"{folder}/customers.csv", multiline=False)
+    return read_csv_strings(spark, f"{folder}/customers.csv")
 
 
 def latest_payment_batch(spark: SparkSession, sf_dir: str) -> DataFrame:

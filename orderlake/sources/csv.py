@@ -28,6 +28,9 @@ CSV_TEXT_OPTIONS = {
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 DATE_FORMAT = "yyyy-MM-dd"
 
+# A file with quoted line breaks is read by one task, so tables are written in files of at most this many rows.
+ROWS_PER_FILE = 500_000
+
 # On read an unquoted empty field is NULL, a quoted empty field stays "".
 _NULL_ON_READ = "\u0000"
 
@@ -43,25 +46,19 @@ def _read_options(multiline: bool) -> dict[str, str]:
     }
 
 
-def _has_free_text(schema: T.StructType) -> bool:
-    return any(f.name.endswith("_message") or f.name.endswith("_title") for f in schema.fields)
-
-
 def read_csv_typed(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     mode: str = "PERMISSIVE",
-    multiline: bool | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Headed CSV bound by position to ``schema``.
 
     In PERMISSIVE mode a bad cell becomes NULL; FAILFAST raises on the first one.
-    ``multiline`` defaults to on only for tables with free text, because a
-    multi-line CSV file cannot be split between tasks.
+    Any text may hold a quoted line break. Turn ``multiline`` off only for files
+    known to have none: tasks can then share a large file.
     """
-    if multiline is None:
-        multiline = _has_free_text(schema)
     opts = _read_options(multiline)
     opts["mode"] = mode
     opts["enforceSchema"] = "true"
@@ -75,7 +72,7 @@ def read_raw_csv(spark: SparkSession, root: str, table: str, mode: str = "PERMIS
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Names from the header, types inferred from the data (small lookup files only)."""
-    opts = _read_options(False)
+    opts = _read_options(True)
     opts["inferSchema"] = "true"
     return spark.read.options(**opts).csv(path)
 
@@ -113,4 +110,6 @@ def write_csv(
         "dateFormat": DATE_FORMAT,
         "quoteAll": "true" if quote_all else "false",
     }
+    if not single_file:
+        opts["maxRecordsPerFile"] = str(ROWS_PER_FILE)
     out.write.mode(mode).options(**opts).csv(path)

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir(scale: str) -> str:
-    """Folder of one scale's raw tables under ``TEST_DATA_DIR``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from oracle import data_dir
 
 
 @pytest.fixture(scope="session")

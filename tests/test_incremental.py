@@ -23,7 +23,7 @@ TABLES = ["customers", "order_items", "order_payments", "orders", "order_reviews
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("table", TABLES)
 def test_incremental_matches_first_arrival_sql(spark, table, scale):
-    from conftest import data_dir
+    from oracle import data_dir
 
     folder = data_dir(scale)
     got = getattr(jobs, f"incremental_{table}")(spark, folder).collect()
@@ -344,3 +344,35 @@ def test_snapshot_refresh_skips_a_stopped_attempts_folder(spark, sf001):
     assert refresh_dimension(spark, lake, "sellers", raw["sellers"], mirror=False)[0] == "replaced"
     assert lake.versions("sellers") == [1, 3]
     assert lake.current_snapshot("sellers").count() == raw["sellers"].count()
+
+
+def test_daily_load_appends_a_job_of_its_own(spark, sf001):
+    raw = jobs.RawTables(spark, sf001)
+    day = jobs.latest_full_batch_date(raw)
+    lake = Lake(spark, new_run_folder(spark, "daily"))
+    before = day - dt.timedelta(days=1)
+    apply_pending(spark, raw["order_payments"], "order_payments", lake, through=before, mirror=False)
+    earlier = set(lake.stored("order_payments").inputFiles())
+    audit = incremental_load(spark, raw, lake, day, mirror=False).collect()
+    assert {r.status for r in audit} <= {"appended", "replaced"}
+    after = set(lake.stored("order_payments").inputFiles())
+    assert earlier < after
+    assert all(f"batch={day.isoformat()}-" in f for f in after - earlier)
+
+
+def test_replay_keeps_the_audited_count_and_a_failed_mirror_the_status(spark, sf001, monkeypatch):
+    from orderlake.plans import incremental
+
+    def fail(*args, **kwargs):
+        raise OSError("no space")
+
+    monkeypatch.setattr(incremental, "write_csv", fail)
+    raw = jobs.RawTables(spark, sf001)
+    day = jobs.latest_full_batch_date(raw)
+    lake = Lake(spark, new_run_folder(spark, "replay"))
+    first = {r.table_name: r for r in incremental_load(spark, raw, lake, day).collect()}
+    assert first["orders"].status == "appended"
+    counted = {r.table_name: r.rows_written for r in incremental.load_audit(lake).where(F.col("load_date") == day).collect()}
+    incremental_load(spark, raw, lake, day, mirror=False)
+    again = {r.table_name: r.rows_written for r in incremental.load_audit(lake).where(F.col("load_date") == day).collect()}
+    assert counted == again and counted["orders"] == first["orders"].rows_written

@@ -28,7 +28,7 @@ def _local(path: str) -> str:
 
 @pytest.mark.parametrize("scale", ["odd"])
 def test_inspection_queries_match_sql(spark, scale):
-    from conftest import data_dir
+    from oracle import data_dir
 
     folder = data_dir(scale)
     for name, ordered in [("constraint_check", False), ("batch_row_counts", False), ("table_preview", True)]:
@@ -178,3 +178,15 @@ def test_full_load_from_the_csv_raw_zone_equals_the_parquet_one(spark, odd):
     for table in PROCESSED_TABLES:
         assert_same(spark.read.parquet(f"{root}/from_csv/{table}").collect(),
                     spark.read.parquet(f"{root}/from_parquet/{table}").collect())
+
+
+def test_line_breaks_in_any_text_column_survive_csv(spark):
+    from orderlake.session import new_run_folder
+    from orderlake.sources.csv import read_csv_strings, read_csv_typed, write_csv
+
+    rows = [("s1", "01310", "sao\npaulo", "SP"), ("s2", "20040", "rio\r\nde janeiro", "RJ")]
+    sellers = spark.createDataFrame(rows, "seller_id string, seller_zip_code_prefix string, seller_city string, seller_state string")
+    path = new_run_folder(spark, "breaks")
+    write_csv(sellers, path)
+    assert {tuple(r) for r in read_csv_typed(spark, path, sellers.schema).collect()} == set(rows)
+    assert {tuple(r) for r in read_csv_strings(spark, path).collect()} == set(rows)

@@ -49,7 +49,7 @@ REPORTS = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql(spark, name, scale):
-    from conftest import data_dir
+    from oracle import data_dir
 
     folder = data_dir(scale)
     got = getattr(jobs, name)(spark, folder).collect()
