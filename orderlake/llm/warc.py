@@ -144,7 +144,9 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True, gap: int
             yield file, start, end, records
 
     part = F.floor(F.col("offset") / (64 << 20))  # tasks may share a large file
-    chosen = index.select("file", "offset", "length").repartition("file", part).sortWithinPartitions("file", "offset")
+    # index rows are tiny beside what they name, so their own size must not decide on the number of tasks
+    tasks = max(1, index.select("file", part).distinct().count())
+    chosen = index.select("file", "offset", "length").repartition(tasks, "file", part).sortWithinPartitions("file", "offset")
     return chosen.mapInArrow(read, RECORDS)
 
 
