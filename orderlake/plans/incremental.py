@@ -256,8 +256,11 @@ def load_audit(lake: Lake, tables: list[str] | None = None) -> DataFrame:
 
 
 def backfill(spark: SparkSession, raw_tables, lake: Lake, tables: list[str] | None = None,
-             dates_per_job: int | None = None, max_jobs: int | None = None, mirror: bool = True) -> DataFrame:
-    """Applies every dated batch of each batch-fed table in date order; returns the audit rows."""
+             dates_per_job: int | None = 200, max_jobs: int | None = None, mirror: bool = True) -> DataFrame:
+    """Applies every dated batch of each batch-fed table in date order; returns the audit rows.
+
+    A stop loses at most the job at hand, of ``dates_per_job`` batches.
+    """
     run_concurrently(
         lambda table: apply_pending(spark, raw_tables[INCREMENTAL_RULES[table].raw], table, lake,
                                     dates_per_job=dates_per_job, max_jobs=max_jobs, mirror=mirror),
@@ -291,9 +294,7 @@ def refresh_dimension(spark: SparkSession, lake: Lake, table: str, snapshot: Dat
         new = TF.clean_products(snapshot, translation)
     else:
         new = TF.clean_sellers(snapshot)
-    # past every existing folder, so a stopped attempt's folder is neither reused nor removed
-    versions = lake.versions(table, committed=False)
-    target = f"{lake.processed_path(table)}/version={(versions[-1] + 1) if versions else 1}"
+    target = lake.new_version_path(table)
     obs = Observation(f"refresh_{table}_{uuid.uuid4().hex[:8]}")
     new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(target)
     rows = int(obs.get["n"])
@@ -318,7 +319,7 @@ def incremental_load(spark: SparkSession, raw_tables, lake: Lake, load_date: dt.
             first = dates[0] if dates else None
             if load_date in applied_dates(lake, table):
                 apply_pending(spark, raw, table, lake, through=load_date, mirror=False, dates=dates)
-                n = replay_batch(spark, raw, table, lake, load_date, first)
+                return table, "appended", replay_batch(spark, raw, table, lake, load_date, first)
             else:
                 earlier = [d for d in dates if d < load_date]
                 if earlier:  # the batch itself is then appended to what these have stored

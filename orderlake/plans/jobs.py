@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from orderlake.operators.aggregates import row_counts
 from orderlake.operators.quality import check_constraints
 from orderlake.operators.ranking import preview
+from orderlake.plans import quarantine, warehouse
 from orderlake.plans import reports as R
 from orderlake.plans.database import bulk_load, write_source_csv
 from orderlake.plans.full_load import export_tables as export_tables_to
 from orderlake.plans.full_load import mirror_tables, run_full_load, run_mapped_load
-from orderlake.plans.incremental import apply_pending, backfill, refresh_dimension, stored_table
+from orderlake.plans.incremental import apply_batch_folder, apply_pending, backfill, refresh_dimension, stored_table
 from orderlake.plans.incremental import incremental_load as run_incremental_load
 from orderlake.plans.lake import Lake
+from orderlake.plans.publish import REPORT_NAMES, api_records, published_cells
 from orderlake.plans.publish import publish_reports as publish_to
 from orderlake.plans.reconcile import reconcile
 from orderlake.sources.batches import read_load_batch, write_load_batch
@@ -31,7 +33,7 @@ from orderlake.sources.json import to_json_records
 from orderlake.sources.views import register_views
 from orderlake.specs import INCREMENTAL_RULES, PROCESSED_COLUMNS, PROCESSED_TABLES
 from orderlake.plans import transforms as TF
-from orderlake.session import new_run_folder, path_exists
+from orderlake.session import new_run_folder, path_exists, run_concurrently
 from orderlake.sources.parquet import read_raw_table, write_compacted
 from orderlake.specs import RAW_TABLES, TRANSLATION
 
@@ -320,9 +322,10 @@ def latest_batch_date(raw: RawTables, table: str = "order_headers"):
 
 
 def latest_full_batch_date(raw: RawTables):
-    """The most recent batch date on which every batch-fed raw table received rows."""
+    """The most recent batch date on which every batch-fed raw table received rows, or any did if none has all."""
     dates = [raw[r.raw].select("load_date").distinct() for r in INCREMENTAL_RULES.values()]
-    return reduce(DataFrame.intersect, dates).agg(F.max("load_date")).first()[0]
+    common = reduce(DataFrame.intersect, dates).agg(F.max("load_date")).first()[0]
+    return common or reduce(DataFrame.union, dates).agg(F.max("load_date")).first()[0]
 
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -334,6 +337,76 @@ def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_incremental_load(spark, raw, _lake(spark, "incremental-load"), latest_full_batch_date(raw))
 
 
+def _with_stored_rows(lake: Lake, outcomes: DataFrame) -> list[tuple]:
+    """Outcome rows (one per processed table) with the number of rows that each table now holds."""
+    return [(*row, lake.stored_count(row.table_name)) for row in outcomes.collect()]
+
+
+def incremental_load_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lays the latest batch down as a dated folder of CSV files and applies that to the tables stored so far.
+
+    One row per processed table, with its outcome and the rows that it then holds.
+    """
+    raw, lake = RawTables(spark, sf_dir), _lake(spark, "load-folder")
+    day = latest_full_batch_date(raw)
+    landing = f"{lake.root}/landing"
+
+    def prepare(name: str) -> None:
+        rule = next((t for t, r in INCREMENTAL_RULES.items() if r.raw == name), None)
+        rows = raw[name]
+        if rule:
+            apply_pending(spark, rows.where(F.col("load_date") < F.lit(day)), rule, lake, mirror=False)
+            rows = rows.where(F.col("load_date") == F.lit(day))
+            if rows.isEmpty():
+                return
+        write_load_batch(rows, landing, day.isoformat(), name)
+
+    run_concurrently(prepare, RAW_TABLES)
+    found = _with_stored_rows(lake, apply_batch_folder(spark, landing, lake, day))
+    return spark.createDataFrame(found, "table_name string, status string, rows_written bigint, stored_rows bigint")
+
+
+def incremental_load_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Applies the latest batch twice; the second run stores nothing again. One row per run and processed table."""
+    raw, lake = RawTables(spark, sf_dir), _lake(spark, "load-replay")
+    day = latest_full_batch_date(raw)
+    found = [
+        (run, *row) for run in (1, 2) for row in _with_stored_rows(lake, run_incremental_load(spark, raw, lake, day))
+    ]
+    return spark.createDataFrame(
+        found, "run int, table_name string, status string, rows_written bigint, stored_rows bigint"
+    )
+
+
+def load_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loads all rows that keep the source's constraints and sets the others aside; rows per table and outcome."""
+    return quarantine.load_with_quarantine(spark, RawTables(spark, sf_dir), new_run_folder(spark, "quarantine"))
+
+
+# ---- tables for analysts ----------------------------------------------------------------
+
+
+def order_fact_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per order with its current state and totals, stored as the table's next version."""
+    raw = RawTables(spark, sf_dir)
+    facts = warehouse.order_facts(raw["order_headers"], raw["order_items"], raw["order_payments"], raw["order_reviews"])
+    path = _lake(spark, "order-facts").new_version_path("order_facts")
+    facts.write.parquet(path)
+    return spark.read.schema(facts.schema).parquet(path)
+
+
+def seller_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders, sales, late deliveries and review scores of every seller."""
+    raw = RawTables(spark, sf_dir)
+    return warehouse.seller_scorecard(raw["sellers"], raw["order_items"], order_fact_table(spark, sf_dir))
+
+
+def customer_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """People of each first-purchase month who ordered again, by months since then."""
+    raw = RawTables(spark, sf_dir)
+    return warehouse.customer_retention(raw["customers"], raw["order_headers"])
+
+
 def refresh_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replaces the stored products with the translated snapshot; returns the stored table."""
     raw = RawTables(spark, sf_dir)
@@ -369,8 +442,18 @@ def load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publishes the dashboard reports over the full load as CSV files and JSON records."""
+    return _publish_full(spark, sf_dir, _lake(spark, "publish"))
+
+
+def publish_reports_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publishes the dashboard reports and reads every number in both copies of each back."""
+    lake = _lake(spark, "publish-files")
+    _publish_full(spark, sf_dir, lake)
+    return published_cells(spark, lake.presentation_root)
+
+
+def _publish_full(spark: SparkSession, sf_dir: str, lake: Lake) -> DataFrame:
     raw = RawTables(spark, sf_dir)
-    lake = _lake(spark, "publish")
     run_full_load(spark, raw, f"{lake.root}/processed")
     tables = {t: spark.read.parquet(f"{lake.root}/processed/{t}") for t in PROCESSED_TABLES}
     return publish_to(spark, tables, lake.presentation_root)
@@ -378,8 +461,18 @@ def publish_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_reports_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publishes the dashboard reports over the incrementally loaded stored tables."""
+    return _publish_incremental(spark, sf_dir, _lake(spark, "publish-incremental"))
+
+
+def dashboard_api_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records that the dashboard's API answers for each published report but the KPIs, all values as text."""
+    lake = _lake(spark, "api-records")
+    _publish_incremental(spark, sf_dir, lake)
+    return api_records(spark, lake.presentation_root, [name for name in REPORT_NAMES if name != "kpis"])
+
+
+def _publish_incremental(spark: SparkSession, sf_dir: str, lake: Lake) -> DataFrame:
     raw = RawTables(spark, sf_dir)
-    lake = _lake(spark, "publish-incremental")
     backfill(spark, raw, lake, tables=["customers", "orders", "order_items", "order_reviews"], mirror=False)
     tables = {t: stored_table(lake, t) for t in ("customers", "orders", "order_items", "order_reviews")}
     tables["products"] = TF.clean_products(raw["products"], raw[TRANSLATION])

@@ -110,6 +110,16 @@ class Lake:
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def new_version_path(self, table: str) -> str:
+        """Folder of a table's next version, past every existing one: a stopped attempt's is neither reused nor removed."""
+        versions = self.versions(table, committed=False)
+        return f"{self.processed_path(table)}/version={versions[-1] + 1 if versions else 1}"
+
+    def stored_count(self, table: str) -> int:
+        """Rows now stored of a processed table of either kind; 0 before its first load."""
+        df = self.current_snapshot(table) if table in ("products", "sellers") else self.stored(table)
+        return 0 if df is None else df.count()
+
     def current_snapshot(self, table: str) -> DataFrame | None:
         v = self.versions(table)
         if not v:

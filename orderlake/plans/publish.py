@@ -3,18 +3,21 @@
 Each report is computed once and cut from its lineage with a reliable
 checkpoint (in the session's checkpoint folder); the CSV file, the JSON records
 and the row count then read that copy. Reports are bounded aggregates (days,
-cities, categories, months), so each is written as a single headed CSV part
-and a single JSON Lines part.
+cities, categories, months), so each is written as one headed CSV file and one
+JSON Lines file, which dashboards open by name.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.plans import reports as R
-from orderlake.session import checkpoint_root, run_concurrently
-from orderlake.sources.csv import write_csv
-from orderlake.sources.json import write_json_records
+from orderlake.session import checkpoint_root, run_concurrently, write_as_file
+from orderlake.sources.csv import read_csv_strings, write_csv
+from orderlake.sources.json import to_json_records, write_json_records
 
 # Published report names, in publishing order.
 REPORT_NAMES = [
@@ -26,6 +29,9 @@ REPORT_NAMES = [
     "kpis",
 ]
 
+# The column that names a report's rows; all others are numbers.
+LABELS = {"day", "customer_city", "category", "year_month"}
+
 
 def dashboard_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The dashboard reports over processed tables (``customers``, ``orders``, ``order_items``,
@@ -51,9 +57,37 @@ def publish_reports(spark: SparkSession, tables: dict[str, DataFrame], presentat
 
     def publish(name: str) -> tuple[str, int]:
         fixed = reports[name].checkpoint(eager=True)
-        write_csv(fixed, f"{presentation_root}/{name}.csv", single_file=True)
-        write_json_records(fixed, f"{presentation_root}/{name}.json")
+        write_as_file(spark, lambda folder: write_csv(fixed, folder, single_file=True), f"{presentation_root}/{name}.csv")
+        write_as_file(spark, lambda folder: write_json_records(fixed, folder), f"{presentation_root}/{name}.json")
         return name, fixed.count()
 
     out = run_concurrently(publish, REPORT_NAMES)
     return spark.createDataFrame(out, "report_name string, rows_written bigint")
+
+
+def published_cells(spark: SparkSession, presentation_root: str) -> DataFrame:
+    """Every number in the published files: ``report_name, file_format, label, measure, value``."""
+    parts = []
+    for name in REPORT_NAMES:
+        table = read_csv_strings(spark, f"{presentation_root}/{name}.csv")
+        records = spark.read.schema(table.schema).json(f"{presentation_root}/{name}.json")
+        label = next((F.col(c) for c in table.columns if c in LABELS), F.lit(None).cast("string"))
+        measures = [c for c in table.columns if c not in LABELS]
+        for file_format, rows in (("csv", table), ("json", records)):
+            parts.append(
+                rows.select(
+                    F.lit(name).alias("report_name"), F.lit(file_format).alias("file_format"), label.alias("label"),
+                    *[F.col(c).cast("double").alias(c) for c in measures],
+                ).unpivot(["report_name", "file_format", "label"], measures, "measure", "value")
+            )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def api_records(spark: SparkSession, presentation_root: str, names: list[str]) -> DataFrame:
+    """What a web API answers for the published CSV files: a JSON record per row, every value as text."""
+    parts = [
+        to_json_records(read_csv_strings(spark, f"{presentation_root}/{name}.csv"), as_strings=True)
+        .select(F.lit(f"{name}.csv").alias("file_name"), "record")
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -38,23 +38,16 @@ def orders_per_day(orders: DataFrame) -> DataFrame:
     )
 
 
-def _orders_per_buyer(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count("order_id").alias("_with_id")
-    )
-
-
 def top_cities_by_orders(customers: DataFrame, orders: DataFrame, k: int = 10) -> DataFrame:
     """Cities with the most (buyer, delivered order) pairs on ``customer_id``.
 
-    Both sides are pre-counted per ``customer_id``; a pair count is the product
-    of the two counts, so repeated rows on either side count repeatedly.
+    Repeated rows on either side count repeatedly.
     """
-    buyers = customers.groupBy("customer_id", "customer_city").agg(F.count(F.lit(1)).alias("_n"))
+    per_buyer = orders.groupBy("customer_id").agg(F.count("order_id").alias("_orders"))
     per_city = (
-        buyers.join(_orders_per_buyer(orders), "customer_id")
+        customers.select("customer_id", "customer_city").join(per_buyer, "customer_id")
         .groupBy("customer_city")
-        .agg(F.sum(F.col("_n") * F.col("_with_id")).cast("bigint").alias("order_count"))
+        .agg(F.sum("_orders").cast("bigint").alias("order_count"))
     )
     return top_k(per_city, "order_count", k, [F.col("customer_city").asc_nulls_first()])
 
@@ -126,29 +119,20 @@ def category_sales_by_month(
 
     Pairs are (delivered order, line, translated product) on ``order_id`` and
     ``product_id``, restricted to ``leaders`` (a bounded list, broadcast) and to
-    purchases from the first day of ``since`` (pushed to the scan). Orders are
-    counted per (order, month) and lines summed per (order, product) before the
-    joins. A bucket with no pair in a month is NULL.
+    purchases from the first day of ``since`` (pushed to the scan). Lines of other
+    products drop out before the join with the orders, and sums are taken once,
+    by month. A bucket with no pair in a month is NULL.
     """
     buckets = DEFAULT_BUCKETS if buckets is None else buckets
     start = F.lit(f"{since}-01 00:00:00").cast("timestamp_ntz")
-    per_order = (
-        orders.where(F.col("order_purchase_timestamp") >= start)
-        .groupBy("order_id", month_start("order_purchase_timestamp").alias("year_month"))
-        .agg(F.count(F.lit(1)).alias("_orders"))
+    months = orders.where(F.col("order_purchase_timestamp") >= start).select(
+        "order_id", month_start("order_purchase_timestamp").alias("year_month")
     )
     lead_products = products.join(F.broadcast(leaders.select("category")), "category").select(
         "product_id", "category"
     )
-    per_line = (
-        items.select("order_id", "product_id", total_price().alias("total_price"))
-        .groupBy("order_id", "product_id")
-        .agg(F.sum("total_price").alias("_s"))
-        .join(lead_products, "product_id")
-    )
-    pairs = per_line.join(per_order, "order_id").select(
-        "year_month", "category", (F.col("_s") * F.col("_orders")).alias("_v")
-    )
+    lines = items.select("order_id", "product_id", total_price().alias("_v")).join(lead_products, "product_id")
+    pairs = lines.join(months, "order_id").select("year_month", "category", "_v")
     sums = conditional_sums(pairs, ["year_month"], F.col("_v"), {n: F.col("category").like(p) for n, p in buckets.items()})
     per_month = sums.select("year_month", *[round_money(F.col(n)).alias(n) for n in buckets])
     return per_month.orderBy(F.col("year_month").asc_nulls_first())
@@ -171,8 +155,7 @@ def city_milestone_stats(orders: DataFrame, customers: DataFrame, steps, min_ord
     """Mean calendar-day gaps per buyer city over (delivered order, buyer) pairs.
 
     Cities need at least ``min_orders`` pairs. Each mean skips pairs whose gap
-    is NULL. Orders are summed per ``customer_id`` and buyers counted per
-    (``customer_id``, city) before the join; pair sums are products of the two.
+    is NULL. Orders are summed per ``customer_id`` before the join.
     Sorted by the sum of the means ascending, NULL first, then by city.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -180,14 +163,10 @@ def city_milestone_stats(orders: DataFrame, customers: DataFrame, steps, min_ord
         d = day_diff(end, start)
         aggs += [F.sum(d).alias(f"_s_{name}"), F.count(d).alias(f"_c_{name}")]
     per_buyer = orders.groupBy("customer_id").agg(*aggs)
-    buyers = customers.groupBy("customer_id", "customer_city").agg(F.count(F.lit(1)).alias("_n"))
-    joined = buyers.join(per_buyer, "customer_id")
-    city_aggs = [F.sum(F.col("_n") * F.col("_rows")).alias("_pairs")]
+    joined = customers.select("customer_id", "customer_city").join(per_buyer, "customer_id")
+    city_aggs = [F.sum("_rows").alias("_pairs")]
     for name, _, _ in steps:
-        city_aggs += [
-            F.sum(F.col("_n") * F.col(f"_s_{name}")).alias(f"_s_{name}"),
-            F.sum(F.col("_n") * F.col(f"_c_{name}")).alias(f"_c_{name}"),
-        ]
+        city_aggs += [F.sum(f"_s_{name}").alias(f"_s_{name}"), F.sum(f"_c_{name}").alias(f"_c_{name}")]
     per_city = joined.groupBy("customer_city").agg(*city_aggs).where(F.col("_pairs") >= min_orders)
     means = [
         F.when(F.col(f"_c_{n}") > 0, F.col(f"_s_{n}").cast("double") / F.col(f"_c_{n}")).alias(n)
@@ -237,15 +216,13 @@ def top_categories_by_reviews(
 ) -> DataFrame:
     """English categories with the most scored reviews, a review counting once per matching line.
 
-    Reviews are counted per order and lines per (order, product) before the
-    joins; a combination count is the product of the counts.
+    Reviews are counted per order before they are joined to the lines.
     """
     per_order = raw_reviews.groupBy("order_id").agg(F.count("review_score").alias("_scored"))
-    per_line = raw_items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("_lines"))
     per_product = (
-        per_line.join(per_order, "order_id")
+        raw_items.select("order_id", "product_id").join(per_order, "order_id")
         .groupBy("product_id")
-        .agg(F.sum(F.col("_lines") * F.col("_scored")).alias("_n"))
+        .agg(F.sum("_scored").alias("_n"))
     )
     named = translate_products(raw_products, translation).where(
         F.col("product_category_name_english").isNotNull()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions import total_price
+from orderlake.operators.joins import broadcast_lookup
 from orderlake.specs import DELIVERED, PROCESSED_COLUMNS
 
 PROFILES = ("standard", "dates", "mapped")
@@ -90,11 +91,9 @@ def clean_orders(df: DataFrame, profile: str = "standard") -> DataFrame:
 def translate_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products paired with each translation row of exactly equal category text.
 
-    NULL and untranslated categories drop out. The translation is a lookup of
-    category names; the planner broadcasts it when its size statistics are
-    under the broadcast threshold and shuffles it otherwise.
+    NULL and untranslated categories drop out. The translation is broadcast once its size is checked.
     """
-    return products.join(translation, products["product_category"] == translation["product_category_name"], "inner")
+    return broadcast_lookup(products, translation, "product_category", "product_category_name")
 
 
 def clean_products(products: DataFrame, translation: DataFrame, profile: str = "standard") -> DataFrame:

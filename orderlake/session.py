@@ -60,6 +60,25 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def write_as_file(spark: SparkSession, write, path: str) -> None:
+    """Turns what ``write(folder)`` writes as a single part into the one file ``path``.
+
+    An older file of that name is replaced only when the new one is complete.
+    """
+    parent, name = path.rsplit("/", 1)
+    folder = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
+    write(folder)
+    p, fs = _fs(spark, folder)
+    (part,) = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path))
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), fs.getConf()).rename(fs.makeQualified(part), target, options)
+    fs.delete(p, True)
+
+
 def run_concurrently(fn, items, max_workers: int | None = None) -> list:
     """Runs ``fn(item)`` for every item from a thread pool and returns the results in order.
 

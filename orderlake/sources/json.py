@@ -11,9 +11,9 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
 def to_json_records(df: DataFrame, as_strings: bool = False, column: str = "record") -> DataFrame:
     """One JSON object text per row, with every key present even when NULL.
 
-    ``as_strings`` renders every value as a JSON string, as a string-typed API does.
+    ``as_strings`` renders every value as a JSON string and NULL as an empty one, as a string-typed API does.
     """
-    cols = [F.col(c).cast("string").alias(c) for c in df.columns] if as_strings else [F.col(c) for c in df.columns]
+    cols = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns] if as_strings else [F.col(c) for c in df.columns]
     return df.select(F.to_json(F.struct(*cols), _JSON_OPTIONS).alias(column))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import json
 import os
 
@@ -143,17 +142,14 @@ def test_publish_writes_csv_and_json_with_nulls(spark, sf001):
     out = {r.report_name: r.rows_written for r in publish_reports(spark, tables, root).collect()}
     assert list(out) == REPORT_NAMES
     for name in REPORT_NAMES:
-        csv_parts = glob.glob(os.path.join(_local(root), f"{name}.csv", "part-*.csv"))
-        json_parts = glob.glob(os.path.join(_local(root), f"{name}.json", "part-*.json"))
-        assert len(csv_parts) == 1 and len(json_parts) == 1
-        with open(json_parts[0]) as f:
+        with open(os.path.join(_local(root), f"{name}.json")) as f:
             records = [json.loads(line) for line in f if line.strip()]
         assert len(records) == out[name]
-        with open(csv_parts[0]) as f:
+        with open(os.path.join(_local(root), f"{name}.csv")) as f:
             header = f.readline().strip().split(",")
         assert all(set(r) == set(header) for r in records)
     # the monthly report has months where a bucket is empty: its key is present with null
-    with open(glob.glob(os.path.join(_local(root), "product_category_sales_by_month.json", "part-*"))[0]) as f:
+    with open(os.path.join(_local(root), "product_category_sales_by_month.json")) as f:
         month_rows = [json.loads(line) for line in f]
     assert any(v is None for r in month_rows for v in r.values())
 
