@@ -84,7 +84,7 @@ def is_small(df: DataFrame, max_rows: int) -> bool:
 
 
 def anti_join_history(batch: DataFrame, history: DataFrame, cols, extra: callable = None,
-                      small: bool | None = None, max_probe_rows: int | None = None) -> DataFrame:
+                      small: bool | None = None, max_probe_rows: int | None = None, probe_on=None) -> DataFrame:
     """Null-safe anti-join of a batch against a (much larger) history.
 
     When the batch is small (``small``, or a bounded count of ``batch`` against
@@ -92,16 +92,18 @@ def anti_join_history(batch: DataFrame, history: DataFrame, cols, extra: callabl
     distinct keys are broadcast and history is reduced to the rows matching
     them by a broadcast semi-join - history is scanned but never shuffled -
     and the batch is anti-joined against that small subset. A larger batch
-    takes the shuffle anti-join.
+    takes the shuffle anti-join. ``probe_on`` restricts the broadcast keys to some of
+    ``cols``, so that free text stays out of them; the anti-join compares all.
     """
     cols = list(cols)
+    probe_on = list(probe_on or cols)
     if small is None:
-        bound = probe_row_bound(batch, cols) if max_probe_rows is None else max_probe_rows
+        bound = probe_row_bound(batch, probe_on) if max_probe_rows is None else max_probe_rows
         small = is_small(batch, bound)
     if not small:
         return anti_join_columns(batch, history, cols, extra=extra)
-    keys, knames = _renamed(batch.select(*cols).distinct(), cols, "_k_")
-    relevant = history.join(F.broadcast(keys), null_safe_condition(history, keys, cols, knames), "left_semi")
+    keys, knames = _renamed(batch.select(*probe_on).distinct(), probe_on, "_k_")
+    relevant = history.join(F.broadcast(keys), null_safe_condition(history, keys, probe_on, knames), "left_semi")
     return anti_join_columns(batch, relevant, cols, extra=extra)
 
 

@@ -34,7 +34,7 @@ from orderlake.operators.joins import anti_join_history, first_arrivals, is_smal
 from orderlake.plans import transforms as TF
 from orderlake.plans.lake import AUDIT_SCHEMA, Lake, processed_schema
 from orderlake.sources.csv import write_csv
-from orderlake.session import run_concurrently
+from orderlake.session import list_dirs, run_concurrently
 from orderlake.specs import BATCH_TABLES, DELIVERED, INCREMENTAL_RULES, PROCESSED_COLUMNS
 
 
@@ -69,19 +69,20 @@ def range_of(batch: DataFrame, col: str):
 
 
 def new_rows(batch: DataFrame, history: DataFrame | None, compare, strictly_earlier: bool = False,
-             single_date: bool = False, prune_on: str | None = None) -> DataFrame:
+             single_date: bool = False, prune_on: str | None = None, probe_on=None) -> DataFrame:
     """Rows of ``batch`` (stored layout, any number of dates) that a date-ordered load appends.
 
     ``history`` holds stored rows that precede the batch. With
     ``strictly_earlier`` only history rows of an earlier ``load_date`` than the
     batch row count, for streams in which one date arrives in several parts.
     A ``single_date`` batch is its own first arrival, which saves two shuffles.
-    ``prune_on`` (a compared column) restricts history to the batch's range of it.
+    ``prune_on`` (a compared column) restricts history to the batch's range of it, and
+    ``probe_on`` names the compared columns that may be broadcast (default: all).
     """
     firsts = batch if single_date else first_arrivals(batch, compare)
     if history is None:
         return firsts
-    bound = probe_row_bound(batch, compare)
+    bound = probe_row_bound(batch, probe_on or compare)
     if prune_on is not None:
         n, in_range = range_of(batch, prune_on)
         history = history.where(in_range)
@@ -90,7 +91,7 @@ def new_rows(batch: DataFrame, history: DataFrame | None, compare, strictly_earl
         # the raw batch bounds its first arrivals, and counting it stops at the scan
         small = is_small(batch, bound)
     extra = (lambda b, h: h["_x_load_date"] < b["load_date"]) if strictly_earlier else None
-    return anti_join_history(firsts, history, compare, extra=extra, small=small)
+    return anti_join_history(firsts, history, compare, extra=extra, small=small, probe_on=probe_on)
 
 
 def _batch_dates(raw: DataFrame) -> list[dt.date]:
@@ -111,15 +112,15 @@ def applied_dates(lake: Lake, table: str) -> set[dt.date]:
     return applied(lake, table)[0]
 
 
-def _mirror(lake: Lake, table: str, jobs: list[str] | None = None) -> None:
-    """Rewrites the whole stored table (processed columns) as its CSV mirror."""
-    stored = lake.stored(table, jobs)
-    if stored is None:
-        return
+def _mirror(lake: Lake, table: str, jobs: list[str]) -> None:
+    """Adds the rows (processed columns) of every job that the table's CSV mirror lacks, in a folder for each."""
     try:
-        write_csv(stored.select(*PROCESSED_COLUMNS[table]), lake.mirror_path(table))
+        there = set(list_dirs(lake.spark, lake.mirror_path(table)))
+        stored = lake.stored(table, [job for job in jobs if f"batch={job}" not in there])
+        if stored is not None:
+            write_csv(stored.select(*PROCESSED_COLUMNS[table], "batch"), lake.mirror_path(table), parts_by="batch")
     except Exception as exc:
-        # the rows are stored and audited by now; the table's next load writes the mirror anew
+        # the rows are stored and audited by now; the table's next load adds them to the mirror
         _log_failure(f"the CSV mirror of {table}", exc)
 
 
@@ -158,7 +159,8 @@ def apply_range(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, dat
         jobs = applied(lake, table)[1]
     stored = lake.stored(table, jobs)
     history = None if stored is None else stored.where(F.col("load_date") < F.lit(lo)).drop("batch")
-    rows = new_rows(batch, history, rule.compare, single_date=lo == hi, prune_on=rule.prune_on)
+    rows = new_rows(batch, history, rule.compare, single_date=lo == hi, prune_on=rule.prune_on,
+                    probe_on=rule.probe_on)
     job = job_id(lo)
     if rule.prune_on:
         # narrow row groups on the pruning column keep later range filters selective
@@ -183,7 +185,7 @@ def replay_batch(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, lo
     batch = stored_rows(table, raw.where(F.col("load_date") == F.lit(load_date)))
     stored = lake.stored(table)
     rows = new_rows(batch, None if stored is None else stored.drop("batch"), rule.compare, single_date=True,
-                    prune_on=rule.prune_on)
+                    prune_on=rule.prune_on, probe_on=rule.probe_on)
     obs = Observation(f"replay_{table}_{uuid.uuid4().hex[:8]}")
     job = job_id(load_date)
     rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
@@ -319,7 +321,10 @@ def incremental_load(spark: SparkSession, raw_tables, lake: Lake, load_date: dt.
             first = dates[0] if dates else None
             if load_date in applied_dates(lake, table):
                 apply_pending(spark, raw, table, lake, through=load_date, mirror=False, dates=dates)
-                return table, "appended", replay_batch(spark, raw, table, lake, load_date, first)
+                n = replay_batch(spark, raw, table, lake, load_date, first)
+                if mirror:
+                    _mirror(lake, table, applied(lake, table)[1])
+                return table, "appended", n
             else:
                 earlier = [d for d in dates if d < load_date]
                 if earlier:  # the batch itself is then appended to what these have stored
@@ -380,7 +385,10 @@ def apply_batch_folder(spark: SparkSession, batch_root: str, lake: Lake, load_da
             created = lake.stored(table) is None
             first = load_date if created else None
             if load_date in applied_dates(lake, table):
-                return table, "appended", replay_batch(spark, raw, table, lake, load_date, first)
+                n = replay_batch(spark, raw, table, lake, load_date, first)
+                if mirror:
+                    _mirror(lake, table, applied(lake, table)[1])
+                return table, "appended", n
             apply_range(spark, raw, table, lake, [load_date], first, mirror=mirror)
             n = lake.audit(table).where(F.col("load_date") == F.lit(load_date)).agg(F.max("rows_written")).first()[0]
             return table, "created" if created else "appended", int(n)

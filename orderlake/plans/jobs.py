@@ -507,7 +507,7 @@ def latest_payment_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def compacted_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Order lines rewritten as four zstd-compressed Parquet files and read back."""
+    """Order lines rewritten as few zstd-compressed Parquet files of even size and read back."""
     folder = new_run_folder(spark, "compacted")
-    write_compacted(RawTables(spark, sf_dir)["order_items"], f"{folder}/order_items", num_files=4, compression="zstd")
+    write_compacted(RawTables(spark, sf_dir)["order_items"], f"{folder}/order_items", compression="zstd")
     return spark.read.parquet(f"{folder}/order_items")

@@ -6,7 +6,8 @@
                                                  (<d> = first batch date the job applied)
     <root>/processed/<table>/version=<n>/        snapshot tables (products, sellers)
     <root>/processed/<table>/                    full-load tables (plain Parquet)
-    <root>/processed_csv/<table>/                whole-table CSV mirrors
+    <root>/processed_csv/<table>/batch=<d>-<id>/ CSV mirrors of batch-fed tables, a folder for each load job
+    <root>/processed_csv/<table>/                CSV mirrors of the other tables
     <root>/audit/loads/<table>/                  one audit row per applied batch
     <root>/presentation/<report>.csv|.json       published reports
 """

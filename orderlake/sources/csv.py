@@ -88,11 +88,14 @@ def write_csv(
     single_file: bool = False,
     mode: str = "overwrite",
     quote_all: bool = False,
+    parts_by: str | None = None,
 ) -> None:
     """Headed CSV with RFC 4180 quoting, replacing what ``path`` held.
 
     ``single_file`` funnels the rows through one task and is meant for small,
     bounded report outputs only; tables are written by all tasks in parallel.
+    ``parts_by`` names a column whose values each get a folder ``<column>=<value>``;
+    only the folders of values in ``df`` are replaced then.
     """
     # Times as "yyyy-MM-dd HH:mm:ss" with a fraction only when there is one.
     out = df.select(
@@ -112,4 +115,7 @@ def write_csv(
     }
     if not single_file:
         opts["maxRecordsPerFile"] = str(ROWS_PER_FILE)
-    out.write.mode(mode).options(**opts).csv(path)
+    writer = out.write.mode(mode).options(**opts)
+    if parts_by:
+        writer = writer.partitionBy(parts_by).option("partitionOverwriteMode", "dynamic")
+    writer.csv(path)

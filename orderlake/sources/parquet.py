@@ -28,7 +28,12 @@ def write_parquet_append(df: DataFrame, path: str, compression: str = "snappy")
 
 
 def write_compacted(
-    df: DataFrame, path: str, num_files: int, compression: str = "snappy", mode: str = "overwrite"
+    df: DataFrame, path: str, num_files: int | None = None, compression: str = "snappy", mode: str = "overwrite"
 ) -> None:
-    """Writes exactly ``num_files`` files with the given codec (a full shuffle)."""
-    df.repartition(num_files).write.mode(mode).option("compression", compression).parquet(path)
+    """Writes ``df`` anew in files of even size with the given codec (a full shuffle).
+
+    Without ``num_files`` their number follows from the data: Spark makes each about
+    as large as ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    """
+    even = df.repartition(num_files) if num_files else df.hint("rebalance")
+    even.write.mode(mode).option("compression", compression).parquet(path)

@@ -252,13 +252,20 @@ class IncrementalRule:
 
     ``prune_on`` names a compared event-time column: a stored row can equal a
     batch row only when that column is equal, so history outside the batch's
-    range of it (and not NULL) never needs to be read.
+    range of it (and not NULL) never needs to be read. ``free_text`` names compared
+    columns without a length limit, which are never broadcast.
     """
 
     table: str
     raw: str
     compare: tuple[str, ...]
     prune_on: str | None = None
+    free_text: tuple[str, ...] = ()
+
+    @property
+    def probe_on(self) -> list[str]:
+        """The compared columns whose size is bounded."""
+        return [c for c in self.compare if c not in self.free_text]
 
 
 # A batch row is new when no row of an earlier batch equals it on these columns
@@ -318,6 +325,7 @@ INCREMENTAL_RULES: dict[str, IncrementalRule] = {
                 "review_answer_timestamp",
             ),
             prune_on="review_creation_date",
+            free_text=("review_comment_title",),
         ),
     ]
 }

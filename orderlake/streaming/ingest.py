@@ -151,7 +151,8 @@ class StreamIngest:
                 .where(F.col("batch_id") < F.lit(batch_id))
                 .drop("batch_id")
             )
-        fresh = new_rows(rows, history, self.rule.compare, strictly_earlier=True, prune_on=self.rule.prune_on)
+        fresh = new_rows(rows, history, self.rule.compare, strictly_earlier=True, prune_on=self.rule.prune_on,
+                         probe_on=self.rule.probe_on)
         out = f"{self.stored}/batch_id={batch_id}"
         fresh.write.mode("overwrite").parquet(out)
         if self.totals:

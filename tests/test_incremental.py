@@ -268,15 +268,28 @@ def test_pending_dates_around_an_applied_one_are_loaded_in_separate_jobs(spark,
     assert later.join(at_middle, [later[k].eqNullSafe(at_middle[k]) for k in keys], "left_semi").count() == 0
 
 
-def test_stored_table_mirror_reads_back_equal(spark, odd):
+def test_mirror_grows_with_each_job_and_catches_up_after_a_failure(spark, odd, monkeypatch):
+    from orderlake.plans import incremental
     from orderlake.plans.lake import processed_schema
     from orderlake.sources.csv import read_csv_typed
 
     raw = jobs.RawTables(spark, odd)["order_reviews"]
     lake = Lake(spark, new_run_folder(spark, "mirror"))
-    apply_pending(spark, raw, "order_reviews", lake, mirror=True)
-    back = read_csv_typed(spark, lake.mirror_path("order_reviews"), processed_schema("order_reviews"), mode="FAILFAST")
-    assert_same(back.collect(), stored_table(lake, "order_reviews").collect())
+
+    def mirrored():
+        back = read_csv_typed(spark, lake.mirror_path("order_reviews"), processed_schema("order_reviews"), mode="FAILFAST")
+        return back.drop("batch")
+
+    apply_pending(spark, raw, "order_reviews", lake, dates_per_job=150, max_jobs=1)
+    earlier = set(mirrored().inputFiles())
+    assert_same(mirrored().collect(), stored_table(lake, "order_reviews").collect())
+    with monkeypatch.context() as broken:  # the next job's rows are stored, but not mirrored
+        broken.setattr(incremental, "write_csv", lambda *args, **kwargs: 1 / 0)
+        apply_pending(spark, raw, "order_reviews", lake, dates_per_job=150, max_jobs=1)
+    assert mirrored().count() < stored_table(lake, "order_reviews").count()
+    apply_pending(spark, raw, "order_reviews", lake)
+    assert_same(mirrored().collect(), stored_table(lake, "order_reviews").collect())
+    assert earlier < set(mirrored().inputFiles())
 
 
 def test_overlapping_batches_equal_one_full_load(spark, sf001):

@@ -9,12 +9,15 @@ from decimal import Decimal
 
 import pytest
 
+from orderlake.operators.aggregates import row_counts
 from orderlake.plans import jobs, quarantine, warehouse, warehouse_sql
 from orderlake.plans import reports as R
 from orderlake.plans.incremental import apply_pending, backfill, load_audit, stored_table
 from orderlake.plans.lake import Lake
+from orderlake.plans.reconcile import reconcile
 from orderlake.session import new_run_folder, write_as_file
 from orderlake.sources.csv import write_csv
+from orderlake.sources.parquet import write_compacted
 from orderlake.specs import RAW_TABLES
 
 from oracle import assert_same, data_dir, duck
@@ -156,3 +159,29 @@ def test_reports_shuffle_no_more_than_their_joins_need(spark, sf001, name, excha
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning") <= exchanges
+
+
+def test_kpis_count_distinct_ids_and_no_nulls(spark):
+    products = spark.createDataFrame([("p1",), ("p2",), ("p2",)], "product_id string")
+    buyers = spark.createDataFrame([("c1", "u1"), ("c1", "u1"), ("c2", "u1"), ("c3", None)], "customer_id string, customer_unique_id string")
+    reviews = spark.createDataFrame([("r1",), ("r1",), (None,)], "review_id string")
+    assert R.kpis(products, buyers, reviews).first().asDict() == {
+        "number_of_products": 2, "number_of_customers": 1, "number_of_reviews": 1, "number_of_orders": 3}
+
+
+def test_row_counts_and_reconciliation_by_hand(spark):
+    first = spark.createDataFrame([("a", D1), ("a", D1), (None, D2)], "x string, load_date date")
+    assert {tuple(r) for r in row_counts({"t": first}, by="load_date").collect()} == {("t", D1, 2), ("t", D2, 1)}
+    second = spark.createDataFrame([("a", D1), (None, D2), ("b", None)], "x string, load_date date")
+    found = reconcile(spark, {"t": (first, second, ["x", "load_date"]), "none": (first.limit(0), second.limit(0), ["x"])}).collect()
+    assert {tuple(r) for r in found} == {("t", 3, 3, 1, 1), ("none", 0, 0, 0, 0)}
+
+
+def test_compacted_files_follow_the_size_of_the_data(spark):
+    folder = new_run_folder(spark, "compacted")
+    rows = spark.range(0, 1000, 1, 8)
+    write_compacted(rows, f"{folder}/few")
+    write_compacted(rows, f"{folder}/three", num_files=3)
+    few, three = (spark.read.parquet(f"{folder}/{name}") for name in ("few", "three"))
+    assert len(few.inputFiles()) == 1 and len(three.inputFiles()) == 3
+    assert few.count() == three.count() == few.distinct().count() == 1000
