@@ -36,7 +36,8 @@ _TRAILER = "<BQQQQ8s"  # bytes of an id, ids, documents without a key, begin and
 _REMEMBERED = 1_000_000
 #: How a tokenizer must split texts so that it can be asked word by word: no token then crosses white space.
 _WORDWISE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: The same for lower-case words of printable ASCII and Latin letters, which need no other preparation.
+#: The same for lower-case words of printable ASCII and Latin letters, which need no other preparation. Some capitals
+#: of this range have their lower-case letter outside it; words with these are left to the tokenizer.
 _LATIN = re.compile(r"[!-~\u00c0-\u024f]+")
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u024f]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u024f]+")
 
@@ -72,8 +73,8 @@ class Encoder:
         for word in set().union(*split) - self.known.keys():
             if not word:
                 self.known[word] = b""
-            elif _LATIN.fullmatch(word) and not any(s in word for s in self.special):
-                self.known[word] = b"".join(map(self.piece, _PIECES.findall(word.lower())))
+            elif _LATIN.fullmatch(word) and _LATIN.fullmatch(lower := word.lower()) and not any(s in word for s in self.special):
+                self.known[word] = b"".join(map(self.piece, _PIECES.findall(lower)))
             else:
                 other.append(word)
         for word, found in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)):

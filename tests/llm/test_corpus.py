@@ -138,6 +138,14 @@ def test_token_files_give_back_the_tokenizers_ids(spark, texts):
             start += len(ids)
 
 
+def test_words_with_any_latin_letter_get_the_tokenizers_ids():
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    assert encoder.wordwise
+    made_up = [w for c in map(chr, range(0x21, 0x250)) for w in (f"{c}liyev", f"al{c}yev", f"ALI{c}", c)]
+    expected = [encoder.packed([*e.ids, 2]) for e in encoder.tokenizer.encode_batch(made_up, add_special_tokens=False)]
+    assert [w for w, got, ids in zip(made_up, encoder(made_up), expected, strict=True) if got != ids] == []
+
+
 def test_archives_read_back_through_the_index(spark):
     page = "<p>" + "é" * 600
     rows = [(1, "http://a/ b", page), (2, None, page), (3, "http://c", "small"), (4, "http://d", "small"), (5, "http://e", None), (6, "x\r\ny", page)]
