@@ -13,11 +13,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlake.llm import (
     corpus_queries, decontamination, language, licenses, mixing, quality, repeats, similarity_join, token_files, tokens, url_filter, warc,
 )
 from orderlake.llm.elias_fano import EliasFano, encode
-from orderlake.llm.storage import new_folder
+from orderlake.llm.storage import kept, new_folder
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -224,3 +225,21 @@ def test_windows_of_words_stay_in_their_text():
     assert words.first.tolist() == [0, 2, 2, 3, 3, 5]
     assert words.complete(2).tolist() == [True, False, False, True, False]
     assert words.windows(2)[0] == words.windows(2)[3]
+
+
+def test_every_stage_takes_missing_and_repeated_ids(spark, tmp_path):
+    one, two, three, four = (prose(seed, 60) for seed in (21, 22, 23, 24))
+    rows = [(None, one), (None, two), (7, three), (7, three), (8, four), (3, four), (None, four), (5, "12 !"), (None, None)]
+    schema = f"{DOCS}, n_chars long"
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t or "")) for i, t in rows], schema)
+    spark.createDataFrame([("b", prose(22, 60))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    whole = [(None, one), (None, two), (3, four), (7, three)]
+    expected = {
+        "language": [r for r in rows if r[1] and r[1] != "12 !"], "near copies": whole,
+        "benchmark": (clean := [r for r in whole if r[1] != two]), "mix": clean,
+    }
+    for name, stage in corpus_pipeline.STAGES:
+        docs = kept(stage(spark, docs, str(tmp_path)), "stage")
+        if name in expected:
+            assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(expected[name]), name
+    assert Counter(r.doc_id for r in docs.collect()) == Counter([None, 3, 7])
