@@ -243,3 +243,20 @@ def test_every_stage_takes_missing_and_repeated_ids(spark, tmp_path):
         if name in expected:
             assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(expected[name]), name
     assert Counter(r.doc_id for r in docs.collect()) == Counter([None, 3, 7])
+
+
+def test_standard_headers_and_full_texts_name_their_license(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; "
+    gnu += "either version {} of the License, or (at your option) any later version."
+    headers = {
+        "GPL-2.0": gnu.format("General", "2"), "GPL-3.0": gnu.format("General", "3"), "AGPL-3.0": gnu.format("Affero General", "3"),
+        "LGPL-2.0": gnu.format("Library General", "2"), "LGPL-2.1": gnu.format("Lesser General", "2.1"), "LGPL-3.0": gnu.format("Lesser General", "3"),
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    }
+    known = licenses.templates(spark)
+    texts = [*headers.items(), *((r.license, r.text) for r in known.collect() if len(r.text) > 600)]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "ISC", "GPL-2.0", "Apache-2.0"} <= {name for name, _ in texts[len(headers):]}
+    docs = spark.createDataFrame([(i, f"{prose(i, 40)} {text} {prose(-i + 99, 40)}") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in licenses.scan(docs, known).collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(texts)}
