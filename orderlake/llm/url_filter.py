@@ -86,6 +86,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], listed: DataFrame, url:
 
     ``rules`` maps a host and path prefix, like ``example.com/en/``, to ``allow`` or ``block``. A rule also fits subdomains;
     the longest fitting one wins. Without one, a page is blocked if its host is in ``listed`` (column ``key``).
+    Filters answer that for up to ``MOST_LISTED`` hosts, and a join for more.
     """
     host, path = host_and_path(url)
     pages = pages.withColumns({"host": host, "path": path})
