@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import decontamination, language, licenses, mixing, quality, repeats, similarity_join, token_files, url_filter, warc
+from orderlake.llm import (
+    byte_pairs, decontamination, filter_audit, language, licenses, mixing, quality, repeats, similarity_join, token_files,
+    url_filter, warc,
+)
 from orderlake.llm.storage import new_folder
 
 #: What a URL's host and path decide before the blocklist is asked.
@@ -95,3 +98,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 200 bytes or more that occur more than once."""
     left = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def byte_pair_ids(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Every document's token ids, as their number and digest, and the digest of what they decode to.
+
+    ``ranks`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    tokens = byte_pairs.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_pairs.encode(table(spark, folder, "documents"), tokens)
+    return byte_pairs.decode(encoded, tokens).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """What five text filters remove in every order, per language; the files of documents pass in ``batches`` parts."""
+    stored = table(spark, folder, "documents")
+    stream = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", -(-len(stored.inputFiles()) // batches))
+    # a pattern, as streams take no plain path of a single file
+    docs, labels = stream.parquet(f"{folder}/[d]ocuments.parquet"), table(spark, folder, "labels")
+    counts = filter_audit.count_failures(docs, labels, states=200 + stored.count() // 500)
+    return filter_audit.audit(counts)
