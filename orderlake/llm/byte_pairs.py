@@ -41,7 +41,7 @@ _WORDS = regex.compile(PATTERN)
 #: A word always begins at a space before something else, so the parts between such places can be split one by one.
 _BORDERS, _SPACES = re.compile(r"(?= \S)"), re.compile(r" (?!\S)")
 #: Distinct words or parts that a task remembers, and the bytes of text that it splits at a time.
-_REMEMBERED, _SLICE = 1_000_000, 16 << 20
+_REMEMBERED, _SLICE = 250_000, 4 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
