@@ -48,7 +48,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's class of documents that share 85 percent of their four-word shingles."""
+    """Every document's links to documents that share 85 percent of their four-word shingles, and the class that these form."""
     return similarity_join.similar_documents(table(spark, folder, "documents"), size=4, percent=85)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.llm import tokens
-from orderlake.llm.storage import kept, without
+from orderlake.llm.storage import kept, renamed_back, without
 
 FOUND = ("n_words", "hit_runs", "hit_items")
 _RUNS = pa.list_(pa.list_(pa.int64()))
@@ -145,9 +145,10 @@ def is_contaminated(min_percent: int = 5) -> F.Column:
 
 
 def remove_documents(docs: DataFrame, benchmark: DataFrame, min_percent: int = 5, **options) -> DataFrame:
-    """``docs`` without the contaminated documents."""
-    found = find_passages(docs, benchmark, **options)
-    return found.where(~is_contaminated(min_percent)).drop(*FOUND)
+    """``docs`` without the contaminated documents; all columns are kept, whatever their names."""
+    return renamed_back(
+        docs, FOUND, lambda rows: find_passages(rows, benchmark, **options).where(~is_contaminated(min_percent))
+    )
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:

@@ -128,8 +128,8 @@ def train(docs: DataFrame, use: Column | None = None, key: str = "doc_id", text:
           per_language: int = 1500) -> Network | None:
     """A network trained on about ``per_language`` labelled documents of each language, two passages of each.
 
-    ``use`` restricts which documents may be learned from. The sample depends on the
-    keys' hashes only. Returns None if there is no labelled text.
+    ``use`` restricts which documents may be learned from. The sample depends on hashes of
+    keys and texts only, and takes equal passages once, so missing keys and copies don't make it larger. Returns None if there is no labelled text.
     """
     rows = docs.where(F.col(language).isNotNull() & (F.length(text) > 0))
     rows = rows if use is None else rows.where(use)
@@ -139,12 +139,12 @@ def train(docs: DataFrame, use: Column | None = None, key: str = "doc_id", text:
     share = F.lit(0)
     for name, n in counts.items():
         share = F.when(F.col(language) == name, min(1_000_000, per_language * 1_000_000 // n + 1)).otherwise(share)
-    rows = rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share)
+    rows = rows.where(F.pmod(F.xxhash64(key, text), F.lit(1_000_000)) < share)
     passages = F.array(*[
         F.col(text).substr((F.pmod(F.xxhash64(key, F.lit(k)), F.greatest(F.length(text) - 300, F.lit(1))) + 1).cast("int"), F.lit(300))
         for k in range(2)
     ])
-    sample = rows.select(F.explode(passages).alias("passage"), language).orderBy("passage", language).collect()
+    sample = rows.select(F.explode(passages).alias("passage"), language).distinct().orderBy("passage", language).collect()
     return Network.fit([r[0] for r in sample], [r[1] for r in sample])
 
 

@@ -1,23 +1,22 @@
 """Exact Jaccard self-join of documents on their word shingles.
 
-Candidates come from partition-and-enumerate signatures. Sets are dealt into
-bands of similar size; two sets of a band that are similar enough differ in at
-most ``k`` shingles. The shingles' domain is cut into ``k + m`` partitions, so at
-least ``m`` partitions hold the same shingles in both sets, and each set signs
-all its partitions but the ``m - 1`` smallest. The largest partition on which two
-similar sets agree is then signed by both, so no similar pair is missed, while
-tiny partitions, which unrelated texts may share, are left out.
-
-Equal sets count as one. Inside a group with the same signature, sets are first
-compared with the group's most connected one only. Groups that this leaves in
-several components go on with pairs across these components, as far as the sets'
-own shingles allow a link.
+Candidates come from partition-and-enumerate signatures. Sets are dealt into bands of similar size; two sets
+of a band that are similar enough differ in at most ``k`` shingles. The shingles' domain is cut into so many partitions that two such
+sets differ in at most one shingle in one of them. Each partition is cut into three parts, and each choice of two of them is signed: a single
+different shingle leaves one choice equal. Small sets have one partition and more parts. No similar pair is missed, and a signature holds so many shingles
+that unrelated texts rarely share one.
+
+Sets that signatures connect form a family. Every pair of a family is then compared, once and by whole sets, with
+products of their incidence matrices. A large family is cut into tiles, and each pair of tiles is a task's work of bounded size, which
+returns the number of each set's links and a tree of those that hang together, never the pairs. Equal sets count as one throughout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,9 @@ from orderlake.llm.components import components
 from orderlake.llm.storage import kept
 from orderlake.operators.joins import broadcast_if_small
 
+#: Most sets and shingles in a tile, columns of a matrix, and sets from which on a shingle is worth a column.
+_TILE_SETS, _TILE_SHINGLES, _COLUMNS, _DENSE = 2048, 4_000_000, 4096, 16
+
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -58,165 +60,237 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(windows[at : max(at, end - size + 1)])
 
 
+@lru_cache(maxsize=None)
+def _scheme(k: int) -> tuple[int, int, np.ndarray]:
+    """For sets that differ in at most ``k`` shingles: the partitions, how many of them may be ignored, and the choices of parts."""
+    if k <= 5:  # a single partition, in which up to k parts differ
+        partitions, ignored, parts, chosen = 1, 0, k + 3, 3
+    else:
+        ignored, parts, chosen = 1 + k // 24, 3, 2
+        partitions = k // 2 + 1 + ignored
+    choices = np.zeros((parts, comb(parts, chosen)), np.uint64)
+    for i, some in enumerate(combinations(range(parts), chosen)):
+        choices[list(some), i] = 1
+    return partitions, ignored, choices
+
+
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures that a set shares with every set at least ``percent`` percent similar to it."""
+    """Signatures of which a set shares one at least with every set at least ``percent`` percent similar to it.
+
+    A choice of parts without a shingle says nothing and isn't signed. Similar sets agree on more partitions than may be ignored; a set
+    that has empty choices in more than these also signs smaller partitions whole, all but the emptiest.
+    """
     low, differ = bands(percent)
     n = len(shingles)
     band = int(np.searchsorted(low, n, "right")) - 1
     smaller = -(-n * percent // 100)  # size of the smallest similar set
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(tokens.mix(shingles ^ _SALT), out=total[1:])
+
+    def cut(cells: int) -> tuple[np.ndarray, np.ndarray]:
+        """The content and size of equal cells of the domain."""
+        cell = ((shingles >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)
+        edge = np.searchsorted(cell, np.arange(cells + 1, dtype=np.uint64))
+        return total[edge[1:]] - total[edge[:-1]], np.diff(edge)
+
+    def named(content: np.ndarray, kind: int) -> np.ndarray:
+        return tokens.mix(content + tokens.mix(np.arange(len(content), dtype=np.uint64) + np.uint64(kind << 40)))
+
     out = []
     for b in range(int(np.searchsorted(low, smaller, "right")) - 1, band + 1):
         k = int(differ[b])
-        spare = (k + 3) // 4
-        parts = k + 1 + spare
-        part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        edge = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-        signed = np.argsort(np.diff(edge), kind="stable")[spare:]
-        content = total[edge[signed + 1]] - total[edge[signed]]
-        out.append(tokens.mix(content + tokens.mix(signed.astype(np.uint64) + np.uint64(b << 40))))
+        partitions, ignored, choices = _scheme(k)
+        content, size = cut(partitions * len(choices))
+        filled = size.reshape(partitions, -1) @ choices.astype(np.int64) > 0
+        out.append(named((content.reshape(partitions, -1) @ choices).ravel(), 2 * b)[filled.ravel()])
+        if (~filled.all(1)).sum() > ignored:
+            spare = (k + 3) // 4
+            content, size = cut(k + 1 + spare)
+            out.append(named(content, 2 * b + 1)[np.argsort(size, kind="stable")[spare:]])
     return np.concatenate(out)
 
 
-def _signed(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Per document its number of shingles and its set's own hash; the signatures are with one document per set and task."""
+def _measured(docs: DataFrame, size: int) -> DataFrame:
+    """``row, key, n_shingles`` of each document and the hash of its whole set, NULL if that is empty."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in tokens.slices(batches, text):
-            sizes, sets, signs = [], [], []
-            for shingles in shingle_sets(batch.column(text), size):
-                n = len(shingles)
-                own = int(tokens.mix(np.add.reduce(tokens.mix(shingles), keepdims=True) + np.uint64(n)).view(np.int64)[0])
-                sizes.append(n)
-                sets.append(own if n else None)
-                signs.append(signatures(shingles, percent).view(np.int64) if n and own not in seen else None)
-                seen.add(own)
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tokens.slices(batches, "text"):
+            sizes, sets = [], []
+            for shingles in shingle_sets(batch.column("text"), size):
+                sizes.append(len(shingles))
+                sets.append(_name(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(signs, pa.list_(pa.int64()))],
-                [key, "n_shingles", "set", "signatures"],
+                [batch.column("row"), batch.column("key"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64())],
+                ["row", "key", "n_shingles", "set"],
             )
 
-    schema = docs.select(key).schema.add("n_shingles", "long").add("set", "long").add("signatures", T.ArrayType(T.LongType()))
-    return docs.select(key, text).mapInArrow(sign, schema)
+    return docs.mapInArrow(measure, docs.select("row", "key").schema.add("n_shingles", "long").add("set", "long"))
 
 
-def _groups(signed: DataFrame) -> DataFrame:
-    """``signature, set, others`` of every set that shares a signature with ``others`` more sets."""
+def _name(shingles: np.ndarray) -> int:
+    """A hash that names a whole set."""
+    whole = np.add.reduce(tokens.mix(shingles), keepdims=True) + np.uint64(len(shingles))
+    return int(tokens.mix(whole).view(np.int64)[0])
 
-    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sign, own = np.zeros(0, np.int64), np.zeros(0, np.int64)  # the last group so far, which may go on
-        for batch in batches:
-            sign, own = (np.r_[old, batch.column(k).to_numpy()] for k, old in enumerate((sign, own)))
-            done = int(np.searchsorted(sign, sign[-1])) if len(sign) else 0
-            yield shared(sign[:done], own[:done])
-            sign, own = sign[done:], own[done:]
-        yield shared(sign, own)
-
-    def shared(sign: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
-        new = np.ones(len(sign), bool)
-        new[1:] = (sign[1:] != sign[:-1]) | (own[1:] != own[:-1])  # tasks may repeat a set
-        sign, own = sign[new], own[new]
-        _, at, n = np.unique(sign, return_inverse=True, return_counts=True)
-        keep = n[at] > 1
-        return pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (sign, own, n[at] - 1)], ["signature", "set", "others"])
-
-    rows = signed.where("signatures is not null").select(F.explode("signatures").alias("signature"), "set")
-    return (
-        rows.repartition("signature").sortWithinPartitions("signature", "set")
-        .mapInArrow(group, "signature long, set long, others long")
-    )
 
+def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``signature, set`` of every set; a task signs equal sets once."""
 
-def _star(groups: DataFrame) -> DataFrame:
-    """Pairs of each group's most connected set with those of the others that are in other components.
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in tokens.slices(batches, "text"):
+            names, signs = [], []
+            for shingles in shingle_sets(batch.column("text"), size):
+                if len(shingles) and (name := _name(shingles)) not in seen:
+                    seen.add(name)
+                    names.append(name)
+                    signs.append(signatures(shingles, percent))
+            if names:
+                repeated = np.repeat(np.array(names), [len(s) for s in signs])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(signs).view(np.int64)), pa.array(repeated)], ["signature", "set"]
+                )
 
-    An original has more in common with its edited copies than these have with each other.
-    """
-    hubs = groups.groupBy("signature").agg(F.max(F.struct("score", "set", "component")).alias("hub"))
-    return (
-        groups.join(hubs, "signature").where("component <> hub.component")
-        .select(F.least("set", "hub.set").alias("a"), F.greatest("set", "hub.set").alias("b")).distinct()
+    return docs.select("text").mapInArrow(sign, "signature long, set long")
+
+
+def _candidates(signed: DataFrame) -> DataFrame:
+    """``a, b``: each set with the smallest one that shares a signature with it."""
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = hub = None  # the group at hand, which may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sign, own = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            first = np.flatnonzero(np.r_[True, sign[1:] != sign[:-1]])
+            hubs = own[first]  # rows are sorted
+            if sign[0] == last:
+                hubs[0] = hub
+            of = np.repeat(hubs, np.diff(np.r_[first, len(sign)]))
+            last, hub = sign[-1], of[-1]
+            pairs = pa.table({"a": own[own != of], "b": of[own != of]}).group_by(["a", "b"]).aggregate([])
+            yield from pairs.combine_chunks().to_batches()
+
+    return signed.repartition("signature").sortWithinPartitions("signature", "set").mapInArrow(group, "a long, b long").distinct()
+
+
+def _tiles(families: DataFrame, members: DataFrame) -> DataFrame:
+    """The work on each family: ``row, set, copies, family, x, y, tile``, a row for each pair of tiles that a set is in."""
+    sets = families.join(members, "set")
+    sizes = sets.groupBy("family").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
+    tiles = F.greatest(F.ceil(F.col("n") / _TILE_SETS), F.ceil(F.col("shingles") / _TILE_SHINGLES))
+    cut = sets.join(sizes.where("n > 1").select("family", tiles.cast("int").alias("tiles")), "family")
+    tile = F.pmod(F.xxhash64("set"), F.col("tiles")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    return cut.select("row", "set", "copies", "family", tile.alias("tile"), other.alias("other")).select(
+        "row", "set", "copies", "family", "tile", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y")
     )
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of sets that are similar enough."""
-    one = sets.select(F.col("set").alias("a"), F.col("shingles").alias("of_a"))
-    two = sets.select(F.col("set").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    both = F.size("of_a") + F.size("of_b") - common
-    return pairs.join(one, "a").join(two, "b").where(100 * common >= percent * both).select("a", "b")
+def common(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``one`` has in common with each of ``two``."""
+    data = np.concatenate([*one, *two])
+    row = np.repeat(np.arange(len(one) + len(two)), [len(s) for s in (*one, *two)])
+    order = np.argsort(data, kind="stable")
+    row, data = row[order], data[order]
+    first = np.flatnonzero(np.r_[True, data[1:] != data[:-1]])
+    times = np.diff(np.r_[first, len(data)])
+    out = np.zeros((len(one), len(two)), np.float32)
+    # shingles of few sets: neighbours in the sorted list, at each distance
+    rare = np.repeat((times > 1) & (times < _DENSE), times)
+    r, d = row[rare], data[rare]
+    cells = [np.zeros(0, np.int64)]
+    for k in range(1, _DENSE - 1):
+        same = (d[k:] == d[:-k]) & (r[:-k] < len(one)) & (r[k:] >= len(one))
+        cells.append(r[:-k][same] * len(two) + r[k:][same] - len(one))
+    which, n = np.unique(np.concatenate(cells), return_counts=True)
+    out.ravel()[which] = n
+    # shingles of many sets: a column each
+    often = np.flatnonzero(times >= _DENSE)
+    for at in range(0, len(often), _COLUMNS):
+        some = often[at : at + _COLUMNS]
+        matrix = np.zeros((len(one) + len(two), len(some)), np.float32)
+        entry = np.repeat(first[some] - np.cumsum(times[some]) + times[some], times[some]) + np.arange(times[some].sum())
+        matrix[row[entry], np.repeat(np.arange(len(some)), times[some])] = 1
+        out += matrix[: len(one)] @ matrix[len(one) :].T
+    return out
+
+
+def links(one: list[np.ndarray], two: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each set of ``one`` is at least ``percent`` percent similar to each of ``two``."""
+    both = common(one, two).astype(np.int64)
+    sizes = [np.array([len(s) for s in side]) for side in (one, two)]
+    return (100 + percent) * both >= percent * (sizes[0][:, None] + sizes[1])
+
+
+def _linked(work: DataFrame, percent: int) -> DataFrame:
+    """Per set and pair of tiles: ``n_links`` to documents of other sets, and ``low``, the smallest set that it hangs together with there."""
+
+    def compare(key: tuple, group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        own, copies = group["set"].to_numpy(), group["copies"].to_numpy()
+        shingles = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
+        x, y = key[1].as_py(), key[2].as_py()
+        one = np.flatnonzero(group["tile"].to_numpy() == x)
+        two = np.flatnonzero(group["tile"].to_numpy() == y)
+        linked = links([shingles[i] for i in one], [shingles[i] for i in two], percent)
+        if x == y:
+            np.fill_diagonal(linked, False)
+        n = np.zeros(len(own), np.int64)
+        n[one] = linked @ copies[two]
+        if x != y:
+            n[two] = copies[one] @ linked
+        a, b = np.nonzero(linked)
+        a, b, low = one[a], two[b], own.copy()
+        while True:  # until linked sets agree
+            before = low.copy()
+            least = np.minimum(low[a], low[b])
+            np.minimum.at(low, a, least)
+            np.minimum.at(low, b, least)
+            if (low == before).all():
+                break
+        return pa.table({"set": own, "low": low, "n_links": n})
+
+    return work.groupBy("family", "x", "y").applyInArrow(compare, "set long, low long, n_links long")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
                       percent: int = 80) -> DataFrame:
-    """Per document: ``key``, ``n_shingles`` and ``component_id``, the smallest key it reaches over similar documents.
+    """Per document: ``key``, ``n_shingles``, ``component_id`` (the smallest key it reaches over similar documents) and ``n_links``.
 
     Two documents are linked if their sets of ``size``-word shingles have at
-    least ``percent`` percent of their union in common. Words end at ASCII
+    least ``percent`` percent of their union in common. ``n_links`` counts the documents linked with this one. Words end at ASCII
     white space, and A-Z count as a-z. A text of fewer words is one shingle; a NULL or
-    wordless text has none and is linked with nothing.
+    wordless text has none and is linked with nothing. Every row is a document, whether its key is NULL or repeated; NULL is larger than any key.
+    ``docs`` is read several times and must give the same rows in the same order each time, as a stored table does.
     """
-    signed = kept(_signed(docs, key, text, size, percent), "signed")
-    groups = kept(_groups(signed), "groups")
-    members = signed.groupBy("set").agg(F.min(key).alias(key))
-    scores = groups.groupBy("set").agg(F.sum("others").alias("score"))
-    wanted = kept(members.join(scores, "set"), "candidates")
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tokens.slices(batches, text):
-            found = [s.view(np.int64) for s in shingle_sets(batch.column(text), size)]
-            yield pa.RecordBatch.from_arrays([batch.column("set"), pa.array(found, pa.list_(pa.int64()))], ["set", "shingles"])
-
-    texts = docs.select(key, text).join(broadcast_if_small(wanted, 2_000_000), key).select("set", text)
-    sets = kept(texts.mapInArrow(collect, "set long, shingles array<long>"), "shingles")
-
-    groups = kept(groups.join(scores, "set").select("signature", "set", "score", F.col("set").alias("component")), "scored")
-    links = kept(_linked(_star(groups), sets, percent), "links")
-    classes = kept(components(links), "classes")
-    groups = kept(_open(groups, classes), "open")
-    if not groups.isEmpty():
-        links = links.union(kept(_linked(_across(groups, sets, percent), sets, percent), "links"))
-        classes = kept(components(links), "classes")
-    # from sets to documents: a component is named by its smallest document
-    named = members.join(classes.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "component", F.coalesce("component", "set")
-    )
-    names = named.groupBy("component").agg(F.min(key).alias("component_id"))
-    named = named.join(names, "component").select("set", "component_id")
-    return signed.select(key, "n_shingles", "set").join(named, "set", "left").select(
-        key, "n_shingles", F.coalesce("component_id", key).alias("component_id")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    measured = kept(_measured(texts, size), "measured")
+    members = measured.where("set is not null").groupBy("set").agg(
+        F.min("row").alias("row"), F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles")
     )
+    families = components(_candidates(_signed(texts, size, percent))).select(F.col("node").alias("set"), F.col("component").alias("family"))
+    work = kept(_tiles(families, members.drop("key")), "work")
 
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tokens.slices(batches, "text"):
+            found = [s.tobytes() for s in shingle_sets(batch.column("text"), size)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.binary())], ["row", "shingles"])
 
-def _open(groups: DataFrame, classes: DataFrame) -> DataFrame:
-    """The groups that still lie in several components, with these."""
-    of = classes.withColumnRenamed("node", "set")
-    rows = groups.drop("component").join(of, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    several = rows.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    return rows.join(several, "signature", "left_semi")
-
-
-def _across(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets with a common signature that lie in different components and may be similar enough.
+    wanted = broadcast_if_small(work.select("row").distinct(), 2_000_000)
+    shingles = texts.select("row", "text").join(wanted, "row", "left_semi").mapInArrow(collect, "row long, shingles binary")
+    found = kept(_linked(work.join(shingles, "row"), percent), "links")
+    classes = kept(components(found.select(F.col("set").alias("a"), F.col("low").alias("b"))), "classes")
 
-    Shingles that only one of these sets has lie in its difference from every other. Two sets
-    that together have more of them than similar sets may differ in cannot be similar.
-    Every pair therefore has a set whose own share is small, and only such sets look for partners.
-    """
-    own = (
-        sets.join(groups.select("set").distinct(), "set").select("set", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("set").alias("set")).where("n = 1")
-        .groupBy("set").agg(F.count(F.lit(1)).alias("own"))
+    # from sets to documents: a component is named by its smallest document
+    counts = found.groupBy("set").agg(F.sum("n_links").alias("others"))
+    named = members.join(classes.withColumnRenamed("node", "set"), "set", "left").join(counts, "set", "left").select(
+        "set", "key", F.coalesce("component", "set").alias("component"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    excess = F.coalesce("own", F.lit(0)) * (100 + percent) - F.size("shingles") * (100 - percent)
-    scale = sets.join(own, "set", "left").select("set", excess.alias("excess"))
-    rows = kept(groups.join(scale, "set").select("signature", "set", "component", "excess"), "across")
-    one, other = rows.where("excess <= 0").alias("one"), rows.alias("other")
-    return (
-        one.join(other, "signature")
-        .where("one.component <> other.component and one.excess + other.excess <= 0")
-        .select(F.least("one.set", "other.set").alias("a"), F.greatest("one.set", "other.set").alias("b")).distinct()
+    names = named.groupBy("component").agg(F.min("key").alias("component_id"))
+    named = named.join(names, "component").select("set", "component_id", "n_links")
+    return measured.join(named, "set", "left").select(
+        F.col("key").alias(key), "n_shingles", F.when(F.isnull("set"), F.col("key")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +31,23 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder (a URI or an absolute local path) and the path in it."""
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(arrow_name(path))
+
+
+def arrow_name(path: str) -> str:
+    """Arrow's name of a folder that Spark names ``path``: Hadoop has own names for S3 and leaves out empty hosts."""
+    scheme, colon, rest = path.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    if scheme == "file" and not rest.startswith("//"):
+        return f"file://{rest}"
+    return path
+
+
+def renamed_back(df: DataFrame, names: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(df)``, which may add and drop columns called ``names``, with the columns of these names that ``df`` has itself."""
+    own = {c: f"_own_{c}" for c in df.columns if c.lower() in names}
+    return step(df.withColumnsRenamed(own)).drop(*names).withColumnsRenamed({hidden: c for c, hidden in own.items()}).select(*df.columns)
 
 
 def without(df: DataFrame, *names: str) -> DataFrame:

@@ -18,7 +18,7 @@ from orderlake.llm import (
     corpus_queries, decontamination, language, licenses, mixing, quality, repeats, similarity_join, token_files, tokens, url_filter, warc,
 )
 from orderlake.llm.elias_fano import EliasFano, encode
-from orderlake.llm.storage import kept, new_folder
+from orderlake.llm.storage import arrow_name, kept, new_folder
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -43,31 +43,71 @@ def word_list(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_similar_documents_match_all_pairs(spark, texts):
-    docs = spark.createDataFrame(texts, DOCS)
-    got = {r[0]: (r[1], r[2]) for r in similarity_join.similar_documents(docs, size=4, percent=85).collect()}
+def all_pairs(texts: list[tuple], size: int, percent: int) -> dict[int, tuple]:
+    """Brute force: per document its number of shingles, its class and its links."""
     sets = {}
     for i, text, *_ in texts:
         w = word_list(re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
-        sets[i] = {tuple(w[k : k + 4]) for k in range(max(1, len(w) - 3))} if w else set()
+        sets[i] = {tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
+    links = {a: [b for b in sets if a != b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])] for a in sets}
     label = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if a != b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    label[a] = min(label[a], label[b])
-    assert got == {i: (len(sets[i]), label[i]) for i in sets}
+    while (new := {a: min([label[a], *(label[b] for b in links[a])]) for a in sets}) != label:
+        label = new
+    return {i: (len(sets[i]), label[i], len(links[i])) for i in sets}
+
+
+def edited(text: str, rng: np.random.Generator, n: int) -> str:
+    """``text`` with ``n`` words changed."""
+    words = text.split(" ")
+    for i in rng.choice(len(words), n, replace=False):
+        words[i] = f"new{rng.integers(1 << 30)}"
+    return " ".join(words)
+
+
+def test_similar_documents_match_all_pairs(spark, texts):
+    docs = spark.createDataFrame(texts, DOCS)
+    got = {r[0]: tuple(r)[1:] for r in similarity_join.similar_documents(docs, size=4, percent=85).collect()}
+    assert got == all_pairs(texts, 4, 85)
     assert similarity_join.similar_documents(docs.where("false")).count() == 0
 
 
+def test_large_families_are_compared_in_tiles(spark, monkeypatch):
+    """Invented copies with 1 to 10 changed words of 120: some pairs are similar enough, most are just below, many are equal."""
+    monkeypatch.setattr(similarity_join, "_TILE_SETS", 30)
+    rng = np.random.default_rng(8)
+    base, short = prose(31, 120), prose(32, 12)
+    rows = [(i, edited(base, rng, 1 + i % 10)) for i in range(150)] + [(200 + i, edited(short, rng, i % 2)) for i in range(40)]
+    got = {r[0]: tuple(r)[1:] for r in similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    expected = all_pairs(rows, 5, 80)
+    assert got == expected
+    assert 1 < len({c for _, c, _ in expected.values()}) and max(n for *_, n in expected.values()) > 30
+
+
+def test_similar_documents_without_ids_or_with_repeated_ones(spark):
+    one, two = prose(41, 50), prose(42, 50)
+    rows = [(None, one), (None, one + " end"), (5, one), (5, two), (None, two + " end"), (None, prose(43, 50))]
+    found = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id, r.n_links) for r in found) == Counter(
+        [(None, 5, 2), (None, 5, 2), (5, 5, 2), (5, 5, 1), (None, 5, 1), (None, None, 0)]
+    )
+
+
 def test_similar_sets_always_share_a_signature():
     rng = np.random.default_rng(5)
-    for n in [*range(1, 40), 200, 1500]:
-        whole = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
-        for cut in range(n * 15 // 100 + 1):
-            part = np.sort(rng.permutation(whole)[cut:])
-            if 100 * len(part) >= 85 * len(whole):
-                assert set(similarity_join.signatures(whole, 85).tolist()) & set(similarity_join.signatures(part, 85).tolist())
+    for percent in (80, 85):
+        for n in [*range(1, 70), 200, 1500]:
+            whole = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
+            signed = set(similarity_join.signatures(whole, percent).tolist())
+            for cut in range(n * (100 - percent) // 100 + 1):
+                for added in {0, cut // 2, cut}:
+                    part = np.unique(np.r_[rng.permutation(whole)[cut:], rng.integers(0, 1 << 63, added, dtype=np.uint64)])
+                    if 100 * (n - cut) >= percent * (n + added):
+                        assert signed & set(similarity_join.signatures(part, percent).tolist())
+
+
+def test_work_folders_of_any_storage_resolve():
+    names = {"s3a://b/x/y": "s3://b/x/y", "s3n://b/x": "s3://b/x", "hdfs://n:8020/x": "hdfs://n:8020/x", "/tmp/x": "/tmp/x", "file:/tmp/x": "file:///tmp/x"}
+    assert {name: arrow_name(name) for name in names} == names
 
 
 def test_repeats_match_all_windows(spark, texts):
@@ -230,8 +270,8 @@ def test_windows_of_words_stay_in_their_text():
 def test_every_stage_takes_missing_and_repeated_ids(spark, tmp_path):
     one, two, three, four = (prose(seed, 60) for seed in (21, 22, 23, 24))
     rows = [(None, one), (None, two), (7, three), (7, three), (8, four), (3, four), (None, four), (5, "12 !"), (None, None)]
-    schema = f"{DOCS}, n_chars long"
-    docs = spark.createDataFrame([(i, t, "aa", "s", len(t or "")) for i, t in rows], schema)
+    schema = f"{DOCS}, n_chars long, score string, n_words string"  # two columns that stages use themselves
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t or ""), "own", "own") for i, t in rows], schema)
     spark.createDataFrame([("b", prose(22, 60))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     whole = [(None, one), (None, two), (3, four), (7, three)]
     expected = {
@@ -242,7 +282,12 @@ def test_every_stage_takes_missing_and_repeated_ids(spark, tmp_path):
         docs = kept(stage(spark, docs, str(tmp_path)), "stage")
         if name in expected:
             assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(expected[name]), name
+            assert docs.where("score = 'own' and n_words = 'own'").count() == docs.count(), name
     assert Counter(r.doc_id for r in docs.collect()) == Counter([None, 3, 7])
+    docs = spark.createDataFrame([], schema)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = kept(stage(spark, docs, str(tmp_path)), "stage")
+        assert docs.count() == 0, name
 
 
 def test_standard_headers_and_full_texts_name_their_license(spark):
