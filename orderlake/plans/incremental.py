@@ -11,20 +11,25 @@ earliest among equal rows of the range (``first_arrivals``) and no stored row
 of an earlier batch equals it (null-safe anti-join).
 
 Each load job writes its rows into its own new folder
-``batch=<first date>-<job id>``, then an audit row per applied batch date
-naming that folder. Readers see only folders named by audit rows, so the
-rows of a job become visible at once when its audit rows are written, and
+``batch=<first date>-<job id>``, then publishes the next version of the table's log,
+which names the live folders and every applied batch. Readers see only live
+folders, so the rows of a job become visible at once, and
 the folder of a job that stopped earlier is never read. A restarted load
-resumes at the first date without an audit row, so no batch is appended
+resumes at the first date that the log lacks, so no batch is appended
 twice. Re-applying a done batch appends nothing, because its rows equal
 stored rows.
+
+Several loads may run on the same tables. A version can be published once only: a
+load that finds its version taken drops its folder and goes on from the new state. So
+that this rarely costs work, a load claims its version first, and others wait for it
+as long as the claim is fresh. ``compact`` merges folders by the same log.
 """
 
 from __future__ import annotations
 
-import uuid
-
 import datetime as dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +37,9 @@ from pyspark.sql import functions as F
 from orderlake.functions import total_price
 from orderlake.operators.joins import anti_join_history, first_arrivals, is_small, probe_row_bound
 from orderlake.plans import transforms as TF
-from orderlake.plans.lake import AUDIT_SCHEMA, Lake, processed_schema
+from orderlake.plans.lake import AUDIT_SCHEMA, Lake, TableLog
 from orderlake.sources.csv import write_csv
-from orderlake.session import list_dirs, run_concurrently
+from orderlake.session import create_once, file_age, list_dirs, list_files, move_once, remove_own, run_concurrently
 from orderlake.specs import BATCH_TABLES, DELIVERED, INCREMENTAL_RULES, PROCESSED_COLUMNS
 
 
@@ -94,50 +99,43 @@ def new_rows(batch: DataFrame, history: DataFrame | None, compare, strictly_earl
     return anti_join_history(firsts, history, compare, extra=extra, small=small, probe_on=probe_on)
 
 
-def _batch_dates(raw: DataFrame) -> list[dt.date]:
-    """Distinct batch dates of a raw table, ascending (bounded by the calendar, not the data)."""
-    return sorted(r[0] for r in raw.select("load_date").distinct().collect() if r[0] is not None)
-
-
-def applied(lake: Lake, table: str) -> tuple[set[dt.date], list[str]]:
-    """Applied batch dates and audited job folders of a table, from one read of its audit."""
-    audit = lake.audit(table)
-    if audit is None:
-        return set(), []
-    rows = audit.select("load_date", "job").distinct().collect()
-    return {r[0] for r in rows}, sorted({r[1] for r in rows if r[1] is not None})
+def batch_sizes(raw: DataFrame) -> dict[dt.date, int]:
+    """Rows of each batch date of a raw table, in ascending order (bounded by the calendar, not the data)."""
+    counts = raw.where("load_date is not null").groupBy("load_date").count()
+    return dict(sorted(tuple(r) for r in counts.collect()))
 
 
 def applied_dates(lake: Lake, table: str) -> set[dt.date]:
-    return applied(lake, table)[0]
+    return lake.log(table).dates
 
 
-def _mirror(lake: Lake, table: str, jobs: list[str]) -> None:
+def _mirror(lake: Lake, table: str) -> None:
     """Adds the rows (processed columns) of every job that the table's CSV mirror lacks, in a folder for each."""
+    spark, path = lake.spark, lake.mirror_path(table)
     try:
-        there = set(list_dirs(lake.spark, lake.mirror_path(table)))
-        stored = lake.stored(table, [job for job in jobs if f"batch={job}" not in there])
-        if stored is not None:
-            write_csv(stored.select(*PROCESSED_COLUMNS[table], "batch"), lake.mirror_path(table), parts_by="batch")
+        there = set(list_dirs(spark, path))
+        missing = sorted({job for *_, n, _, job in lake.log(table).batches if n} - {name.removeprefix("batch=") for name in there})
+        if missing:
+            new = f"{path}/_new-{uuid.uuid4().hex[:12]}"
+            rows = lake.stored(table, missing).select(*PROCESSED_COLUMNS[table], "batch")
+            write_csv(rows, new, parts_by="batch")
+            for name in list_dirs(spark, new):
+                move_once(spark, f"{new}/{name}", f"{path}/{name}")  # another load may have added it meanwhile
+            remove_own(spark, new)
     except Exception as exc:
         # the rows are stored and audited by now; the table's next load adds them to the mirror
         _log_failure(f"the CSV mirror of {table}", exc)
 
 
-def _write_audit(spark: SparkSession, lake: Lake, table: str, dates: list[dt.date], first: dt.date,
-                 written: DataFrame, job: str) -> DataFrame:
-    dates_df = spark.createDataFrame([(d,) for d in dates], "load_date date")
-    audit = dates_df.join(written, "load_date", "left").select(
-        "load_date",
-        F.lit(table).alias("table_name"),
-        (F.lit("appended") if first is None else
-         F.when(F.col("load_date") == F.lit(first), F.lit("created")).otherwise(F.lit("appended"))).alias("status"),
-        F.coalesce(F.col("rows_written"), F.lit(0)).cast("bigint").alias("rows_written"),
-        F.current_timestamp().alias("applied_at"),
-        F.lit(job).alias("job"),
-    )
-    audit.coalesce(1).write.mode("append").parquet(lake.audit_path(table))
-    return audit
+def _publish(lake: Lake, table: str, log: TableLog, job: str, written: dict[dt.date, int], first: dt.date | None) -> bool:
+    """Publishes a job's folder and a row for each of its batches; removes the folder if another load was faster."""
+    now = dt.datetime.now().isoformat()
+    batches = [(d.isoformat(), "created" if d == first else "appended", n, now, job) for d, n in written.items()]
+    live = [*log.live, job] if sum(written.values()) else log.live
+    if lake.publish(table, log, live, batches):
+        return True
+    remove_own(lake.spark, f"{lake.processed_path(table)}/batch={job}")
+    return False
 
 
 def job_id(first: dt.date) -> str:
@@ -146,18 +144,17 @@ def job_id(first: dt.date) -> str:
 
 
 def apply_range(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, dates: list[dt.date],
-                first: dt.date, mirror: bool = True, jobs: list[str] | None = None) -> str:
-    """Applies the consecutive pending batches ``dates`` of one table in one job; returns its job id.
+                first: dt.date | None, log: TableLog | None = None) -> bool:
+    """Applies the consecutive pending batches ``dates`` of one table in one job, to the state that ``log`` describes.
 
-    ``jobs`` lists the audited job folders when the caller already read them.
+    False if another load has changed the table meanwhile; nothing is stored then.
     """
     rule = INCREMENTAL_RULES[table]
     lo, hi = dates[0], dates[-1]
     in_range = (F.col("load_date") >= F.lit(lo)) & (F.col("load_date") <= F.lit(hi))
     batch = stored_rows(table, raw.where(in_range))
-    if jobs is None:
-        jobs = applied(lake, table)[1]
-    stored = lake.stored(table, jobs)
+    log = log or lake.log(table)
+    stored = lake.stored(table, log.live)
     history = None if stored is None else stored.where(F.col("load_date") < F.lit(lo)).drop("batch")
     rows = new_rows(batch, history, rule.compare, single_date=lo == hi, prune_on=rule.prune_on,
                     probe_on=rule.probe_on)
@@ -165,17 +162,10 @@ def apply_range(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, dat
     if rule.prune_on:
         # narrow row groups on the pruning column keep later range filters selective
         rows = rows.sortWithinPartitions(rule.prune_on)
-    out = f"{lake.processed_path(table)}/batch={job}"
-    rows.write.mode("errorifexists").parquet(out)
-    written = (
-        lake.spark.read.schema(processed_schema(table, True)).parquet(out)
-        .groupBy("load_date")
-        .agg(F.count(F.lit(1)).alias("rows_written"))
-    )
-    _write_audit(spark, lake, table, dates, first, written, job)
-    if mirror:
-        _mirror(lake, table, jobs + [job])
-    return job
+    rows.write.mode("errorifexists").parquet(f"{lake.processed_path(table)}/batch={job}")
+    counts = lake.stored(table, [job]).groupBy("load_date").count()
+    written = dict.fromkeys(dates, 0) | dict(tuple(r) for r in counts.collect())
+    return _publish(lake, table, log, job, written, first)
 
 
 def replay_batch(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, load_date: dt.date,
@@ -183,60 +173,108 @@ def replay_batch(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, lo
     """Re-applies an already applied batch: only rows equal to no stored row are added (normally none)."""
     rule = INCREMENTAL_RULES[table]
     batch = stored_rows(table, raw.where(F.col("load_date") == F.lit(load_date)))
-    stored = lake.stored(table)
-    rows = new_rows(batch, None if stored is None else stored.drop("batch"), rule.compare, single_date=True,
-                    prune_on=rule.prune_on, probe_on=rule.probe_on)
-    obs = Observation(f"replay_{table}_{uuid.uuid4().hex[:8]}")
-    job = job_id(load_date)
-    rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
-        f"{lake.processed_path(table)}/batch={job}"
-    )
-    n = int(obs.get["n"])
-    _write_audit(spark, lake, table, [load_date], first,
-                 spark.createDataFrame([(load_date, n)], "load_date date, rows_written long"), job)
-    return n
+    while True:
+        log = lake.log(table)
+        stored = lake.stored(table, log.live)
+        rows = new_rows(batch, None if stored is None else stored.drop("batch"), rule.compare, single_date=True,
+                        prune_on=rule.prune_on, probe_on=rule.probe_on)
+        obs = Observation(f"replay_{table}_{uuid.uuid4().hex[:8]}")
+        job = job_id(load_date)
+        rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
+            f"{lake.processed_path(table)}/batch={job}"
+        )
+        n = int(obs.get["n"])
+        if _publish(lake, table, log, job, {load_date: n}, first):
+            return n
+
+
+def _next_range(sizes: dict[dt.date, int], done: set[dt.date], through: dt.date | None, most_dates: int | None,
+                most_rows: int | None) -> list[dt.date]:
+    """The first pending dates that one job may take.
+
+    A job never spans a date applied earlier, so its history (everything before its first date) is complete.
+    """
+    out, rows = [], 0
+    for day, n in sizes.items():
+        if through is not None and day > through:
+            break
+        if day in done:
+            if out:
+                break
+            continue
+        rows += n
+        if out and ((most_dates and len(out) == most_dates) or (most_rows and rows > most_rows)):
+            break
+        out.append(day)
+    return out
 
 
 def apply_pending(spark: SparkSession, raw: DataFrame, table: str, lake: Lake, through: dt.date | None = None,
                   dates_per_job: int | None = None, max_jobs: int | None = None, mirror: bool = True,
-                  dates: list[dt.date] | None = None) -> int:
-    """Applies every batch not applied yet (up to ``through``) in date order; returns the jobs run.
+                  sizes: dict[dt.date, int] | None = None, rows_per_job: int | None = None, patience: float = 300) -> int:
+    """Applies every batch not applied yet (up to ``through``) in date order; returns the jobs that stored them.
 
-    ``dates_per_job`` bounds how many batches one job takes (None: all pending);
-    a stop between jobs loses no work, because each finished job leaves its
-    audit rows. ``max_jobs`` stops early, as an interrupted run would.
+    ``dates_per_job`` and ``rows_per_job`` bound what one job takes (None: all pending);
+    a stop between jobs loses no work, because each finished job is in the table's
+    log. ``max_jobs`` stops early, as an interrupted run would. While another load's claim on the
+    table is younger than ``patience`` seconds, this one waits for its result.
     """
-    dates = _batch_dates(raw) if dates is None else dates
-    if not dates:
-        return 0
-    first = dates[0]
-    done, jobs_done = applied(lake, table)
-    # runs of consecutive pending dates: a job never spans a date applied earlier,
-    # so its history (everything before its first date) is complete
-    runs, run = [], []
-    for d in dates:
-        if through is not None and d > through:
-            break
-        if d in done:
-            if run:
-                runs.append(run)
-            run = []
-        else:
-            run.append(d)
-    if run:
-        runs.append(run)
+    sizes = batch_sizes(raw) if sizes is None else sizes
+    first = next(iter(sizes), None)
     jobs = 0
-    for run in runs:
-        step = dates_per_job or len(run)
-        for i in range(0, len(run), step):
-            if max_jobs is not None and jobs >= max_jobs:
-                return jobs
-            jobs_done = jobs_done + [apply_range(spark, raw, table, lake, run[i : i + step], first, mirror=mirror,
-                                                 jobs=jobs_done)]
-            jobs += 1
+    while max_jobs is None or jobs < max_jobs:
+        log = lake.log(table)
+        dates = _next_range(sizes, log.dates, through, dates_per_job, rows_per_job)
+        if not dates:
+            break
+        claim = f"{lake.audit_path(table)}/claims/{log.version + 1}"
+        own = create_once(spark, claim, "")
+        if not own and _is_younger(spark, claim, patience):
+            time.sleep(0.2)
+            continue
+        try:
+            jobs += apply_range(spark, raw, table, lake, dates, first, log)
+        finally:
+            if own:
+                remove_own(spark, claim)
+    if mirror:
+        _mirror(lake, table)
     return jobs
 
 
+def _is_younger(spark: SparkSession, path: str, seconds: float) -> bool:
+    try:
+        return file_age(spark, path) < seconds
+    except Exception:  # its owner has just removed it
+        return True
+
+
+def compact(lake: Lake, table: str, file_bytes: int = 128 << 20) -> None:
+    """Rewrites a batch-fed table as few files of about ``file_bytes``, with the same rows.
+
+    The new folder takes the place of the old ones in the table's log at once. These stay
+    on storage, so readers that began earlier still end with the same rows. Batches that
+    are applied meanwhile stay live beside the new folder.
+    """
+    log = lake.log(table)
+    old = log.live
+    if not old:
+        return
+    path = lake.processed_path(table)
+    size = sum(n for job in old for name, n in list_files(lake.spark, f"{path}/batch={job}").items() if name.endswith(".parquet"))
+    job = f"compacted-{uuid.uuid4().hex[:8]}"
+    rows = lake.stored(table, old).drop("batch")
+    order = INCREMENTAL_RULES[table].prune_on or "load_date"
+    # the hash spreads rows that share one value; narrow files keep later range filters selective
+    spread = rows.repartitionByRange(-(-size // file_bytes), order, F.xxhash64(*rows.columns)).sortWithinPartitions(order)
+    spread.write.mode("errorifexists").parquet(f"{path}/batch={job}")
+    while not lake.publish(table, log, [job, *(j for j in log.live if j not in old)]):
+        log = lake.log(table)
+        if not set(old) <= set(log.live):  # another compaction was faster
+            remove_own(lake.spark, f"{path}/batch={job}")
+            return
+
+
 def load_audit(lake: Lake, tables: list[str] | None = None) -> DataFrame:
     """One row per (table, batch date): ``load_date, table_name, status, rows_written``.
 
@@ -258,14 +296,14 @@ def load_audit(lake: Lake, tables: list[str] | None = None) -> DataFrame:
 
 
 def backfill(spark: SparkSession, raw_tables, lake: Lake, tables: list[str] | None = None,
-             dates_per_job: int | None = 200, max_jobs: int | None = None, mirror: bool = True) -> DataFrame:
+             rows_per_job: int | None = 100_000_000, max_jobs: int | None = None, mirror: bool = True) -> DataFrame:
     """Applies every dated batch of each batch-fed table in date order; returns the audit rows.
 
-    A stop loses at most the job at hand, of ``dates_per_job`` batches.
+    A stop loses at most the job at hand, of about ``rows_per_job`` rows.
     """
     run_concurrently(
         lambda table: apply_pending(spark, raw_tables[INCREMENTAL_RULES[table].raw], table, lake,
-                                    dates_per_job=dates_per_job, max_jobs=max_jobs, mirror=mirror),
+                                    rows_per_job=rows_per_job, max_jobs=max_jobs, mirror=mirror),
         tables or BATCH_TABLES,
     )
     return load_audit(lake, tables)
@@ -305,46 +343,46 @@ def refresh_dimension(spark: SparkSession, lake: Lake, table: str, snapshot: Dat
     return "replaced", rows
 
 
+def _rows_written(lake: Lake, table: str, load_date: dt.date) -> int:
+    return max(n for day, _, n, *_ in lake.log(table).batches if day == load_date.isoformat())
+
+
 def incremental_load(spark: SparkSession, raw_tables, lake: Lake, load_date: dt.date,
                      mirror: bool = True) -> DataFrame:
     """Applies the batch of ``load_date`` to every processed table; one outcome row per table.
 
     Batches before ``load_date`` that are not applied yet are applied first.
-    Status is ``skipped`` (the batch lacks the table), ``created`` (no earlier
+    Status is ``skipped`` (the batch or the whole export lacks the table), ``created`` (no earlier
     batch had it), ``appended``, ``replaced`` (snapshot tables) or ``failed``
     (the table keeps its stored rows and the others go on).
     """
     def batch_table(table: str) -> tuple[str, str, int]:
-        raw = raw_tables[INCREMENTAL_RULES[table].raw]
         try:
-            dates = _batch_dates(raw)
-            first = dates[0] if dates else None
+            raw = raw_tables.get(INCREMENTAL_RULES[table].raw)
+            if raw is None:
+                return table, "skipped", 0
+            sizes = batch_sizes(raw)
+            first = next(iter(sizes), None)
             if load_date in applied_dates(lake, table):
-                apply_pending(spark, raw, table, lake, through=load_date, mirror=False, dates=dates)
+                apply_pending(spark, raw, table, lake, through=load_date, mirror=False, sizes=sizes)
                 n = replay_batch(spark, raw, table, lake, load_date, first)
                 if mirror:
-                    _mirror(lake, table, applied(lake, table)[1])
+                    _mirror(lake, table)
                 return table, "appended", n
-            else:
-                earlier = [d for d in dates if d < load_date]
-                if earlier:  # the batch itself is then appended to what these have stored
-                    apply_pending(spark, raw, table, lake, through=earlier[-1], mirror=False, dates=dates)
-                apply_pending(spark, raw, table, lake, through=load_date, mirror=mirror, dates=dates)
-                if load_date not in dates:
-                    return table, "skipped", 0
-                n = int(
-                    lake.audit(table).where(F.col("load_date") == F.lit(load_date))
-                    .agg(F.max("rows_written")).first()[0]
-                )
-            return table, ("created" if load_date == first else "appended"), n
+            earlier = [d for d in sizes if d < load_date]
+            if earlier:  # the batch itself is then appended to what these have stored
+                apply_pending(spark, raw, table, lake, through=earlier[-1], mirror=False, sizes=sizes)
+            apply_pending(spark, raw, table, lake, through=load_date, mirror=mirror, sizes=sizes)
+            if load_date not in sizes:
+                return table, "skipped", 0
+            return table, ("created" if load_date == first else "appended"), _rows_written(lake, table, load_date)
         except Exception as exc:  # a failing table is reported and the others go on
             _log_failure(table, exc)
             return table, "failed", 0
 
-    translation = raw_tables.get("product_category_name_translation")
-
     def snapshot_table(table: str) -> tuple[str, str, int]:
         try:
+            translation = raw_tables.get("product_category_name_translation")
             status, n = refresh_dimension(spark, lake, table, raw_tables.get(table), translation, mirror=mirror)
         except Exception as exc:
             _log_failure(table, exc)
@@ -378,29 +416,28 @@ def apply_batch_folder(spark: SparkSession, batch_root: str, lake: Lake, load_da
     day = load_date.isoformat()
 
     def batch_table(table: str) -> tuple[str, str, int]:
-        raw = read_load_batch(spark, batch_root, day, INCREMENTAL_RULES[table].raw)
-        if raw is None:
-            return table, "skipped", 0
         try:
-            created = lake.stored(table) is None
-            first = load_date if created else None
-            if load_date in applied_dates(lake, table):
+            raw = read_load_batch(spark, batch_root, day, INCREMENTAL_RULES[table].raw)
+            if raw is None:
+                return table, "skipped", 0
+            dates = applied_dates(lake, table)
+            first = None if dates else load_date
+            if load_date in dates:
                 n = replay_batch(spark, raw, table, lake, load_date, first)
-                if mirror:
-                    _mirror(lake, table, applied(lake, table)[1])
-                return table, "appended", n
-            apply_range(spark, raw, table, lake, [load_date], first, mirror=mirror)
-            n = lake.audit(table).where(F.col("load_date") == F.lit(load_date)).agg(F.max("rows_written")).first()[0]
-            return table, "created" if created else "appended", int(n)
+            else:
+                apply_pending(spark, raw, table, lake, mirror=False, sizes=dict.fromkeys(sorted({*dates, load_date}), 0))
+                n = _rows_written(lake, table, load_date)
+            if mirror:
+                _mirror(lake, table)
+            return table, "appended" if dates else "created", n
         except Exception as exc:  # a failing table is reported and the others go on
             _log_failure(table, exc)
             return table, "failed", 0
 
-    translation = read_load_batch(spark, batch_root, day, "product_category_name_translation")
-
     def snapshot_table(table: str) -> tuple[str, str, int]:
-        snapshot = read_load_batch(spark, batch_root, day, table)
         try:
+            snapshot = read_load_batch(spark, batch_root, day, table)
+            translation = read_load_batch(spark, batch_root, day, "product_category_name_translation")
             status, n = refresh_dimension(spark, lake, table, snapshot, translation, mirror=mirror)
         except Exception as exc:
             _log_failure(table, exc)

@@ -21,7 +21,9 @@ from orderlake.plans import reports as R
 from orderlake.plans.database import bulk_load, write_source_csv
 from orderlake.plans.full_load import export_tables as export_tables_to
 from orderlake.plans.full_load import mirror_tables, run_full_load, run_mapped_load
-from orderlake.plans.incremental import apply_batch_folder, apply_pending, backfill, refresh_dimension, stored_table
+from orderlake.plans.incremental import (
+    apply_batch_folder, apply_pending, backfill, batch_sizes, compact, refresh_dimension, stored_table,
+)
 from orderlake.plans.incremental import incremental_load as run_incremental_load
 from orderlake.plans.lake import Lake
 from orderlake.plans.publish import REPORT_NAMES, api_records, published_cells
@@ -31,7 +33,7 @@ from orderlake.sources.batches import read_load_batch, write_load_batch
 from orderlake.sources.csv import read_csv_inferred, read_csv_strings, read_csv_typed, read_raw_csv, write_csv
 from orderlake.sources.json import to_json_records
 from orderlake.sources.views import register_views
-from orderlake.specs import INCREMENTAL_RULES, PROCESSED_COLUMNS, PROCESSED_TABLES
+from orderlake.specs import BATCH_TABLES, INCREMENTAL_RULES, PROCESSED_COLUMNS, PROCESSED_TABLES
 from orderlake.plans import transforms as TF
 from orderlake.session import new_run_folder, path_exists, run_concurrently
 from orderlake.sources.parquet import read_raw_table, write_compacted
@@ -316,14 +318,46 @@ def incremental_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backfill(spark, RawTables(spark, sf_dir), _lake(spark, "backfill"))
 
 
+def concurrent_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two loaders apply all batches to the same stored tables at once; the batches and rows that their logs hold, and the rows stored."""
+    lake = _lake(spark, "concurrent-loads")
+    run_concurrently(lambda _: backfill(spark, RawTables(spark, sf_dir), lake, mirror=False), range(2))
+    found = []
+    for table in BATCH_TABLES:
+        batches = lake.log(table).batches
+        found.append((table, len(batches), sum(n for _, _, n, *_ in batches), lake.stored_count(table)))
+    return spark.createDataFrame(found, "table_name string, batches_applied bigint, rows_written bigint, stored_rows bigint")
+
+
+def compact_stored_tables(spark: SparkSession, sf_dir: str, loads: int = 4) -> DataFrame:
+    """Merges the files that ``loads`` loads have left in each stored table, while a reader that began before goes on."""
+    raw, lake = RawTables(spark, sf_dir), _lake(spark, "compact")
+
+    def load_and_compact(table: str) -> tuple:
+        rows = raw[INCREMENTAL_RULES[table].raw]
+        sizes = batch_sizes(rows)
+        apply_pending(spark, rows, table, lake, dates_per_job=max(1, -(-len(sizes) // loads)), mirror=False, sizes=sizes)
+        before, reader = len(lake.stored_or_empty(table).inputFiles()), lake.stored_or_empty(table)
+        compact(lake, table)
+        return table, lake.stored_count(table), reader.count(), before, len(lake.stored_or_empty(table).inputFiles())
+
+    found = run_concurrently(load_and_compact, BATCH_TABLES)
+    schema = "table_name string, stored_rows bigint, reader_rows bigint, files_before bigint, files_after bigint"
+    return spark.createDataFrame(found, schema)
+
+
 def latest_batch_date(raw: RawTables, table: str = "order_headers"):
     """The most recent batch date of a batch-fed raw table (order headers by default)."""
     return raw[table].agg(F.max("load_date")).first()[0]
 
 
 def latest_full_batch_date(raw: RawTables):
-    """The most recent batch date on which every batch-fed raw table received rows, or any did if none has all."""
-    dates = [raw[r.raw].select("load_date").distinct() for r in INCREMENTAL_RULES.values()]
+    """The most recent batch date on which every batch-fed raw table received rows, or any did if none has all.
+
+    Tables that the export lacks are left out.
+    """
+    tables = [t for t in (raw.get(r.raw) for r in INCREMENTAL_RULES.values()) if t is not None]
+    dates = [t.select("load_date").distinct() for t in tables]
     common = reduce(DataFrame.intersect, dates).agg(F.max("load_date")).first()[0]
     return common or reduce(DataFrame.union, dates).agg(F.max("load_date")).first()[0]
 

@@ -8,18 +8,20 @@
     <root>/processed/<table>/                    full-load tables (plain Parquet)
     <root>/processed_csv/<table>/batch=<d>-<id>/ CSV mirrors of batch-fed tables, a folder for each load job
     <root>/processed_csv/<table>/                CSV mirrors of the other tables
-    <root>/audit/loads/<table>/                  one audit row per applied batch
+    <root>/audit/loads/<table>/<n>.json          the table's log: its live folders and one row per applied batch
     <root>/presentation/<report>.csv|.json       published reports
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from orderlake.session import is_committed, list_dirs, path_exists
+from orderlake.session import create_once, is_committed, list_dirs, list_files, path_exists, read_text
 from orderlake.specs import PROCESSED_COLUMNS, RAW_TABLES, PROCESSED_FROM_RAW
 
 AUDIT_SCHEMA = T.StructType(
@@ -49,6 +51,24 @@ def processed_schema(table: str, with_load_date: bool = False, with_job: bool =
     return T.StructType(fields)
 
 
+@dataclass(frozen=True)
+class TableLog:
+    """What a batch-fed table consists of, and every batch applied to it, as of one version.
+
+    Its size is bounded by the number of batch dates, so each version is stored whole in one small file.
+    """
+
+    version: int = 0
+    #: Job folders that make up the table.
+    live: tuple[str, ...] = ()
+    #: ``load_date, status, rows_written, applied_at, job`` of each applied batch, dates and times as ISO text.
+    batches: tuple[tuple, ...] = ()
+
+    @property
+    def dates(self) -> set[dt.date]:
+        return {dt.date.fromisoformat(b[0]) for b in self.batches}
+
+
 @dataclass(frozen=True)
 class Lake:
     spark: SparkSession
@@ -69,24 +89,39 @@ class Lake:
 
     # ---- batch-fed stored tables ------------------------------------------------
 
-    def stored(self, table: str, jobs: list[str] | None = None) -> DataFrame | None:
+    def log(self, table: str) -> TableLog:
+        """The latest version of a table's log; version 0 before the first load."""
+        versions = [int(name[:-5]) for name in list_files(self.spark, self.audit_path(table)) if name[:-5].isdigit()]
+        if not versions:
+            return TableLog()
+        found = json.loads(read_text(self.spark, self._version(table, max(versions))))
+        return TableLog(max(versions), tuple(found["live"]), tuple(map(tuple, found["batches"])))
+
+    def publish(self, table: str, log: TableLog, live, batches=()) -> bool:
+        """Makes ``live`` the table's folders and records ``batches`` besides those of ``log``, both at once.
+
+        False, without any change, if another load or compaction has published a version after ``log``.
+        """
+        text = json.dumps({"live": list(live), "batches": [*log.batches, *batches]})
+        return create_once(self.spark, self._version(table, log.version + 1), text)
+
+    def _version(self, table: str, number: int) -> str:
+        return f"{self.audit_path(table)}/{number:010}.json"
+
+    def stored(self, table: str, jobs=None) -> DataFrame | None:
         """Stored rows of a batch-fed table with ``load_date`` and the ``batch`` folder, or None before the first load.
 
-        Only job folders named by an audit row are read: a job's rows become
-        visible once its audit rows are written, so the folder of a job that
+        Only the live folders of the table's log are read: a job's rows become
+        visible once its log version is published, so the folder of a job that
         stopped before that point is never read (and never deleted). ``jobs``
-        passes the audited job folders when the caller already knows them.
+        names other folders to read.
         """
-        path = self.processed_path(table)
-        if jobs is None:
-            audit = self.audit(table)
-            if audit is None:
-                return None
-            jobs = [r[0] for r in audit.select("job").distinct().collect() if r[0] is not None]
-        if not jobs or not path_exists(self.spark, path):
+        jobs = self.log(table).live if jobs is None else jobs
+        if not jobs:
             return None
-        df = self.spark.read.schema(processed_schema(table, True, True)).parquet(path)
-        return df.where(df["batch"].isin(jobs))
+        path = self.processed_path(table)
+        reader = self.spark.read.schema(processed_schema(table, True, True)).option("basePath", path)
+        return reader.parquet(*[f"{path}/batch={job}" for job in jobs])
 
     def stored_or_empty(self, table: str) -> DataFrame:
         df = self.stored(table)
@@ -95,10 +130,12 @@ class Lake:
         return df
 
     def audit(self, table: str) -> DataFrame | None:
-        path = self.audit_path(table)
-        if not path_exists(self.spark, path):
+        """One row per applied batch, or None before the first load."""
+        batches = self.log(table).batches
+        if not batches:
             return None
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(path)
+        rows = [(dt.date.fromisoformat(day), table, status, n, dt.datetime.fromisoformat(at), job) for day, status, n, at, job in batches]
+        return self.spark.createDataFrame(rows, AUDIT_SCHEMA)
 
     # ---- snapshot tables -----------------------------------------------------------
 

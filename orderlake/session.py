@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,6 +62,82 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file."""
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Creates the file ``path`` with ``text``, whole and at once; False if it exists, also if another writer was faster.
+
+    The storage must refuse to rename a file to an existing one, as HDFS and cloud storage with atomic renames do.
+    """
+    parent, name = path.rsplit("/", 1)
+    p, fs = _fs(spark, f"{parent}/_{name}-{uuid.uuid4().hex[:12]}")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if fs.exists(target):
+        return False
+    stream = fs.create(p)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    try:
+        if fs.getScheme() == "file":  # where a rename would replace the other file
+            try:
+                os.link(p.toUri().getPath(), target.toUri().getPath())
+            except FileExistsError:
+                return False
+            return True
+        return bool(fs.rename(p, target))
+    finally:
+        fs.delete(p, False)
+
+
+def file_age(spark: SparkSession, path: str) -> float:
+    """Seconds since a file was last changed."""
+    p, fs = _fs(spark, path)
+    return time.time() - fs.getFileStatus(p).getModificationTime() / 1000
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Removes a file or folder that the caller made itself in this run."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def list_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Names and sizes of the files in the folder ``path`` (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return {}
+    return {s.getPath().getName(): s.getLen() for s in fs.listStatus(p) if s.isFile()}
+
+
+def _rename(spark: SparkSession, source: str, target: str, if_exists: str) -> None:
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    p, fs = _fs(spark, source)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(rename, 1)
+    options[0] = getattr(rename, if_exists)
+    to = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(target))
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(to.toUri(), fs.getConf()).rename(fs.makeQualified(p), to, options)
+
+
+def move_once(spark: SparkSession, source: str, target: str) -> bool:
+    """Moves a file or folder, unless ``target`` exists."""
+    try:
+        _rename(spark, source, target, "NONE")
+        return True
+    except Exception:
+        if path_exists(spark, target):
+            return False
+        raise
+
+
 def write_as_file(spark: SparkSession, write, path: str) -> None:
     """Turns what ``write(folder)`` writes as a single part into the one file ``path``.
 
@@ -70,12 +148,7 @@ def write_as_file(spark: SparkSession, write, path: str) -> None:
     write(folder)
     p, fs = _fs(spark, folder)
     (part,) = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
-    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
-    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
-    options = gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path))
-    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), fs.getConf()).rename(fs.makeQualified(part), target, options)
+    _rename(spark, part.toString(), path, "OVERWRITE")
     fs.delete(p, True)
 
 

@@ -53,9 +53,9 @@ def test_stopped_job_folder_is_never_read(spark, odd):
     before = stored_table(lake, table).count()
     # a job that wrote its rows but stopped before its audit rows: simulate by
     # writing the next job's folder by hand, then restarting
-    from orderlake.plans.incremental import _batch_dates, applied_dates, job_id, new_rows, stored_rows
+    from orderlake.plans.incremental import applied_dates, batch_sizes, job_id, new_rows, stored_rows
 
-    pending = [d for d in _batch_dates(raw) if d not in applied_dates(lake, table)]
+    pending = [d for d in batch_sizes(raw) if d not in applied_dates(lake, table)]
     part = stored_rows(table, raw.where(F.col("load_date").between(pending[0], pending[9])))
     new_rows(part, lake.stored(table).drop("batch"), INCREMENTAL_RULES[table].compare).write.parquet(
         f"{lake.processed_path(table)}/batch={job_id(pending[0])}"
@@ -259,7 +259,7 @@ def test_pending_dates_around_an_applied_one_are_loaded_in_separate_jobs(spark,
     dates = sorted(r[0] for r in raw.select("load_date").distinct().collect())
     middle = dates[len(dates) // 2]
     # the middle batch is applied on its own first, out of order
-    apply_range(spark, raw, "order_reviews", lake, [middle], dates[0], mirror=False)
+    apply_range(spark, raw, "order_reviews", lake, [middle], dates[0])
     assert apply_pending(spark, raw, "order_reviews", lake, mirror=False) == 2
     stored = lake.stored("order_reviews")
     keys = list(INCREMENTAL_RULES["order_reviews"].compare)
@@ -389,3 +389,65 @@ def test_replay_keeps_the_audited_count_and_a_failed_mirror_the_status(spark, sf
     incremental_load(spark, raw, lake, day, mirror=False)
     again = {r.table_name: r.rows_written for r in incremental.load_audit(lake).where(F.col("load_date") == day).collect()}
     assert counted == again and counted["orders"] == first["orders"].rows_written
+
+
+def test_two_loaders_store_every_batch_once(spark, odd):
+    got = {r.table_name: tuple(r)[1:] for r in jobs.concurrent_loads(spark, odd).collect()}
+    for table in TABLES:
+        dates = duck(odd, f"SELECT count(DISTINCT load_date) FROM {INCREMENTAL_RULES[table].raw}")[0][0]
+        rows = duck(odd, f"SELECT count(*) FROM ({BY_QUERY[f'incremental_{table}']})")[0][0]
+        assert got[table] == (dates, rows, rows)
+
+
+def test_a_load_that_another_one_overtook_stores_nothing(spark, odd):
+    from orderlake.plans.incremental import apply_range
+
+    raw = jobs.RawTables(spark, odd)["order_payments"]
+    lake = Lake(spark, new_run_folder(spark, "overtaken"))
+    before = lake.log("order_payments")
+    apply_pending(spark, raw, "order_payments", lake, mirror=False)
+    after = lake.log("order_payments")
+    dates = sorted(after.dates)
+    assert not apply_range(spark, raw, "order_payments", lake, dates, dates[0], before)
+    assert lake.log("order_payments") == after
+
+
+def test_an_old_claim_of_a_stopped_load_does_not_block(spark, odd):
+    from orderlake.session import create_once
+
+    raw = jobs.RawTables(spark, odd)["order_payments"]
+    lake = Lake(spark, new_run_folder(spark, "claim"))
+    assert create_once(spark, f"{lake.audit_path('order_payments')}/claims/1", "")
+    assert not create_once(spark, f"{lake.audit_path('order_payments')}/claims/1", "")
+    assert apply_pending(spark, raw, "order_payments", lake, mirror=False, patience=0) == 1
+
+
+def test_compaction_keeps_rows_readers_and_later_loads(spark, odd):
+    from orderlake.plans.incremental import compact, replay_batch
+
+    table = "order_items"
+    raw = jobs.RawTables(spark, odd)[table]
+    lake = Lake(spark, new_run_folder(spark, "compact"))
+    compact(lake, table)  # nothing stored yet
+    apply_pending(spark, raw, table, lake, dates_per_job=150, max_jobs=3, mirror=False)
+    rows, reader, before = stored_table(lake, table).collect(), stored_table(lake, table), lake.log(table)
+    compact(lake, table)
+    assert_same(stored_table(lake, table).collect(), rows)
+    assert_same(reader.collect(), rows)
+    assert len(lake.stored(table).inputFiles()) == 1 < len(before.live)
+    assert lake.log(table).batches == before.batches
+    day = max(before.dates)
+    assert replay_batch(spark, raw, table, lake, day, day) == 0
+    apply_pending(spark, raw, table, lake)
+    want = duck(odd, BY_QUERY["incremental_order_items"])
+    assert_same(stored_table(lake, table).collect(), want)
+
+
+def test_a_missing_raw_table_is_skipped_and_the_others_load(spark, sf001, tmp_path):
+    import os
+
+    for name in RAW_TABLES:
+        if name not in ("order_reviews", "sellers"):
+            os.symlink(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    out = {r.table_name: r.status for r in jobs.incremental_load(spark, str(tmp_path)).collect()}
+    assert (out["order_reviews"], out["sellers"], out["orders"], out["products"]) == ("skipped", "skipped", "appended", "replaced")
