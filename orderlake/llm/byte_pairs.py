@@ -40,8 +40,8 @@ FREQUENT, LONGEST = 1 << 18, 40
 _WORDS = regex.compile(PATTERN)
 #: A word always begins at a space before something else, so the parts between such places can be split one by one.
 _BORDERS, _SPACES = re.compile(r"(?= \S)"), re.compile(r" (?!\S)")
-#: Distinct words or parts that a task remembers, and the bytes of text that it splits at a time.
-_REMEMBERED, _SLICE = 250_000, 4 << 20
+#: Distinct words that a task counts before it passes them on, and the bytes of text that it splits at a time.
+_REMEMBERED, _SLICE = 200_000, 2 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -121,30 +121,6 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return words.mapInArrow(encoded, T.StructType([*words.schema.fields, T.StructField("ids", T.BinaryType())]))
 
 
-class _Numbers(dict):
-    """The numbers of the words of each part of a text; words that are not frequent get numbers beyond theirs."""
-
-    def __init__(self, frequent: dict[str, int]):
-        self.frequent, self.others, self.known = frequent, [], {}
-
-    def __missing__(self, part: str) -> tuple[int, ...]:
-        found = self[part] = tuple(map(self.number, _words(part)))
-        return found
-
-    def number(self, word: str) -> int:
-        number = self.frequent.get(word)
-        if number is None:
-            number = self.known.get(word)
-        if number is None:
-            number = self.known[word] = len(self.frequent) + len(self.others)
-            self.others.append(word)
-        return number
-
-    def forget(self) -> None:
-        self.clear()
-        self.known, self.others = {}, []
-
-
 def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text",
            frequent: int = FREQUENT) -> DataFrame:
     """Per document its ``key`` and ``ids``: the token ids of its text as packed little-endian 32-bit integers.
@@ -159,27 +135,28 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
         words.where((F.length("word") <= LONGEST) & (F.col("n") > 1)).orderBy(F.desc("n"), "word").limit(frequent)
         .select("word", "ids").toArrow()
     )
-    listed = spark.sparkContext.broadcast((common["word"].to_pylist(), common["ids"].to_pylist()))
+    listed, listed_ids = (spark.sparkContext.broadcast(common[name].to_pylist()) for name in ("word", "ids"))
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     kind = docs.schema[key].dataType
 
-    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, _Numbers]]:
-        """Each batch with the numbers of all its words, where each text's begin and end, and what they stand for."""
-        known = _Numbers({word: i for i, word in enumerate(listed.value[0])})
+    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, dict[str, int]]]:
+        """Each batch with the numbers of all its words, where each text's begin and end, and the words beyond the frequent ones."""
+        known = dict(zip(listed.value, range(len(listed.value))))
         for batch in slices(batches, "text", _SLICE):
             parts, which, bounds, order = _parts(batch.column("text"))
-            found = [known[part] for part in parts.to_pylist()]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter(chain.from_iterable(found), np.int64)
+            words = list(map(_words, parts.to_pylist()))
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
+            others = {w: None for w in chain.from_iterable(words) if w not in known}
+            others = dict(zip(others, range(len(known), len(known) + len(others))))
+            flat = np.fromiter((known[w] if w in known else others[w] for w in chain.from_iterable(words)), np.int64, sizes.sum())
+            del words
             begins, of_part = np.cumsum(sizes) - sizes, sizes[which]
             ends = np.r_[0, np.cumsum(of_part)][bounds]
-            yield batch.take(pa.array(order)), flat[_spread(begins[which], of_part)], ends, known
-            if len(known) > _REMEMBERED:
-                known.forget()
+            yield batch.take(pa.array(order)), flat[_spread(begins[which], of_part)], ends, others
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found, ends, known in numbers(batches):
-            short = np.minimum(found, len(known.frequent)).astype(np.uint32)
+        for batch, found, ends, _ in numbers(batches):
+            short = np.minimum(found, len(listed.value)).astype(np.uint32)
             packed = [pa.compress(short[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(np.diff(ends)), batch.column("key"), pa.array(packed, pa.binary())],
@@ -187,18 +164,18 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
             )
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found, ends, known in numbers(batches):
-            at = np.flatnonzero(found >= len(known.frequent))
+        for batch, found, ends, names in numbers(batches):
+            at = np.flatnonzero(found >= len(listed.value))
             text_of = np.searchsorted(ends, at, "right") - 1
-            words = [known.others[n - len(known.frequent)] for n in found[at].tolist()]
+            words = pa.array(names, pa.string()).take(pa.array(found[at] - len(listed.value)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(pa.array(text_of)), pa.array(at - ends[text_of]), pa.array(words, pa.string())],
+                [batch.column("row").take(pa.array(text_of)), pa.array(at - ends[text_of]), words],
                 ["row", "place", "word"],
             )
 
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's ids: those of its frequent words, and between them those that came back."""
-        ids = [np.frombuffer(i, "<u4") for i in listed.value[1]] + [np.zeros(1, "<u4")]  # stands for all others
+        ids = [np.frombuffer(i, "<u4") for i in listed_ids.value] + [np.zeros(1, "<u4")]  # stands for all others
         lengths = np.array([len(i) for i in ids])
         begins, flat = np.cumsum(lengths) - lengths, np.concatenate(ids)
         row, came, keys, out = None, [], [], []
