@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.aggregates import row_counts
 from orderlake.operators.quality import check_constraints
 from orderlake.operators.ranking import preview
-from orderlake.plans import quarantine, warehouse
+from orderlake.plans import history, quarantine, warehouse
 from orderlake.plans import reports as R
 from orderlake.plans.database import bulk_load, write_source_csv
 from orderlake.plans.full_load import export_tables as export_tables_to
@@ -412,6 +412,17 @@ def incremental_load_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def customer_address_history(spark: SparkSession, sf_dir: str, loads: int = 3) -> DataFrame:
+    """Every address that buyer records have had, with its period, after ``loads`` loads of the dated batches."""
+    rows, lake = RawTables(spark, sf_dir)["customers"], _lake(spark, "address-history")
+    days = list(batch_sizes(rows))
+    step = max(1, -(-len(days) // loads))
+    for i in range(0, max(1, len(days)), step):
+        some = days[i : i + step]
+        history.apply_batches(lake, rows.where(F.col("load_date").between(some[0], some[-1])) if some else rows)
+    return history.valid(history.stored(lake, history.periods(rows.withColumnRenamed("load_date", "valid_from"))))
+
+
 def load_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Loads all rows that keep the source's constraints and sets the others aside; rows per table and outcome."""
     return quarantine.load_with_quarantine(spark, RawTables(spark, sf_dir), new_run_folder(spark, "quarantine"))

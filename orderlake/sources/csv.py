@@ -65,6 +65,38 @@ def read_csv_typed(
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
+#: Added by ``read_csv_with_rejects``: a bad record's text and its file.
+REJECTED = ("rejected_record", "rejected_file")
+
+
+def read_csv_with_rejects(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
+    """Headed CSV bound by position to ``schema``, with every record that does not fit it kept as text.
+
+    A record is rejected if a field is missing or does not fit its type. Its columns are then NULL, and ``rejected_record`` and
+    ``rejected_file`` hold its text, without the line break that ends it, and its file; they are NULL for all others. Columns of ``schema`` that ``path``
+    has as folders ``<column>=<value>`` keep their values.
+    """
+    record, file = REJECTED
+    options = {**_read_options(multiline), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": record, "enforceSchema": "true", "columnPruning": "false"}
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(record, T.StringType())])).options(**options).csv(path)
+    in_folders = set(spark.read.format("text").load(path).columns) - {"value"}
+    bad = F.col(record).isNotNull()
+    return rows.select(
+        *[F.col(c) if c in in_folders else F.when(~bad, F.col(c)).alias(c) for c in schema.names],
+        F.regexp_replace(record, "\r?\n$", "").alias(record), F.when(bad, F.col("_metadata.file_path")).alias(file),
+    )
+
+
+def load_csv_with_rejects(spark: SparkSession, path: str, schema: T.StructType, target: str) -> DataFrame:
+    """Loads the readable records of ``path`` into ``<target>/rejected=false`` and the others into ``<target>/rejected=true``, in one pass.
+
+    Returns both, as ``read_csv_with_rejects`` does.
+    """
+    rows = read_csv_with_rejects(spark, path, schema)
+    rows.withColumn("rejected", F.col(REJECTED[0]).isNotNull()).write.partitionBy("rejected").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 def read_raw_csv(spark: SparkSession, root: str, table: str, mode: str = "PERMISSIVE") -> DataFrame:
     """One raw-zone table, ``<root>/<table>.csv``, with its declared schema."""
     return read_csv_typed(spark, f"{root}/{table}.csv", RAW_TABLES[table].schema, mode=mode)
