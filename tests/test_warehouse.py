@@ -124,7 +124,7 @@ def test_dated_folder_gives_the_same_tables_as_the_daily_load(spark, odd):
 def test_stopped_backfill_keeps_its_finished_jobs(spark, odd):
     tables = jobs.RawTables(spark, odd)
     lake = Lake(spark, new_run_folder(spark, "stopped"))
-    backfill(spark, tables, lake, tables=["customers"], max_jobs=1, mirror=False)
+    backfill(spark, tables, lake, tables=["customers"], rows_per_job=500, max_jobs=1, mirror=False)
     done = load_audit(lake, ["customers"]).count()
     assert 0 < done < tables["customers"].select("load_date").distinct().count()
     backfill(spark, tables, lake, tables=["customers"], mirror=False)
