@@ -16,6 +16,28 @@ def rank_desc(df: DataFrame, measure: str | Column, alias: str = "rank") -> Data
     return df.withColumn(alias, F.rank().over(Window.orderBy(m.desc_nulls_last())).cast("int"))
 
 
+def rank_all(df: DataFrame, measure: str, folder: str, alias: str = "rank", running: str = "running") -> DataFrame:
+    """``rank_desc`` for any number of rows, with the ``running`` sum of ``measure`` up to each rank.
+
+    Equal values collapse first, so ties share both. The distinct values are sorted into ranges, one for each task, and
+    written to the new ``folder``. Every range then starts from the count and sum of those before it.
+    """
+    value, before = F.col(measure), Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    values = df.groupBy(measure).agg(F.count(F.lit(1)).alias("n"), F.sum(measure).alias("total"))
+    values.repartitionByRange(value.desc_nulls_last()).withColumn("part", F.spark_partition_id()).write.parquet(folder)
+    values = df.sparkSession.read.parquet(folder)
+    ranges = values.groupBy("part").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    starts = ranges.select("part", F.sum("n").over(before).alias("above"), F.sum("total").over(before).alias("above_total"))
+    inside = Window.partitionBy("part").orderBy(value.desc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    here, above = F.sum("total").over(inside), F.col("above_total")
+    placed = values.join(F.broadcast(starts), "part").select(
+        value.alias("_value"),
+        (F.coalesce("above", F.lit(0)) + F.sum("n").over(inside) - F.col("n") + 1).alias(alias),
+        F.coalesce(above + here, above, here).cast(df.schema[measure].dataType).alias(running),
+    )
+    return df.join(placed, value.eqNullSafe(F.col("_value"))).drop("_value")
+
+
 def sort_rows(df: DataFrame, *exprs: Column) -> DataFrame:
     """Total order over the rows (ascending or descending expressions)."""
     return df.orderBy(*exprs)

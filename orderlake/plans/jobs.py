@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.aggregates import row_counts
 from orderlake.operators.quality import check_constraints
 from orderlake.operators.ranking import preview
-from orderlake.plans import history, quarantine, warehouse
+from orderlake.plans import history, kpi_history, monthly, quarantine, warehouse
 from orderlake.plans import reports as R
 from orderlake.plans.database import bulk_load, write_source_csv
 from orderlake.plans.full_load import export_tables as export_tables_to
@@ -412,14 +412,18 @@ def incremental_load_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _periods(loads: int, *tables: DataFrame) -> list[tuple]:
+    """The first and last date of each of ``loads`` loads that share the batch dates of ``tables``."""
+    days = sorted({r[0] for r in reduce(DataFrame.union, [t.select("load_date").distinct() for t in tables]).collect()})
+    step = max(1, -(-len(days) // loads))
+    return [(days[i], days[min(i + step, len(days)) - 1]) for i in range(0, len(days), step)]
+
+
 def customer_address_history(spark: SparkSession, sf_dir: str, loads: int = 3) -> DataFrame:
     """Every address that buyer records have had, with its period, after ``loads`` loads of the dated batches."""
     rows, lake = RawTables(spark, sf_dir)["customers"], _lake(spark, "address-history")
-    days = list(batch_sizes(rows))
-    step = max(1, -(-len(days) // loads))
-    for i in range(0, max(1, len(days)), step):
-        some = days[i : i + step]
-        history.apply_batches(lake, rows.where(F.col("load_date").between(some[0], some[-1])) if some else rows)
+    for first, last in _periods(loads, rows) or [(None, None)]:
+        history.apply_batches(lake, rows.where(F.col("load_date").between(first, last)))
     return history.valid(history.stored(lake, history.periods(rows.withColumnRenamed("load_date", "valid_from"))))
 
 
@@ -452,6 +456,30 @@ def customer_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.customer_retention(raw["customers"], raw["order_headers"])
 
 
+def product_sales_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every product sold by its sales, with the running total of the products up to it."""
+    return warehouse.product_sales_ranked(RawTables(spark, sf_dir)["order_items"], new_run_folder(spark, "ranked-sales"))
+
+
+def monthly_sales_store(spark: SparkSession, sf_dir: str, since: str = "2017-01", loads: int = 3) -> DataFrame:
+    """Stores delivered lines by purchase month in ``loads`` loads, then reports the sales of each month from ``since`` on."""
+    raw, lake = RawTables(spark, sf_dir), _lake(spark, "monthly-sales")
+    headers, items = raw["order_headers"], raw["order_items"]
+    for first, last in _periods(loads, headers, items):
+        monthly.apply_batches(lake, headers, items, first, last)
+    lines = monthly.stored(lake, lake.log(monthly.TABLE).live, since)
+    return monthly.monthly_sales(monthly.delivered_lines(headers, items).limit(0) if lines is None else lines)
+
+
+def kpi_growth(spark: SparkSession, sf_dir: str, loads: int = 3) -> DataFrame:
+    """The headline counts after every batch, from summaries that ``loads`` loads have stored."""
+    raw, folder = RawTables(spark, sf_dir), f"{new_run_folder(spark, 'kpi-history')}/summaries"
+    customers, reviews = raw["customers"], raw["order_reviews"]
+    for first, last in _periods(loads, customers, reviews) or [(None, None)]:
+        kpi_history.add_batches(folder, *[t.where(F.col("load_date").between(first, last)) for t in (customers, reviews)])
+    return kpi_history.growth(spark.read.parquet(folder))
+
+
 def refresh_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replaces the stored products with the translated snapshot; returns the stored table."""
     raw = RawTables(spark, sf_dir)

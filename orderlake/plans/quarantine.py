@@ -11,6 +11,8 @@ from orderlake.session import run_concurrently
 from orderlake.specs import RAW_TABLES, RawTable
 
 OUTCOMES = ["loaded", "not_null", "max_length", "primary_key"]
+#: Copies of one row that are written out at a time.
+_BLOCK = 10_000
 
 
 def judge_rows(rows: DataFrame, spec: RawTable) -> DataFrame:
@@ -34,14 +36,17 @@ def judge_rows(rows: DataFrame, spec: RawTable) -> DataFrame:
         .groupBy(F.col(key).alias("of_key")).agg(F.max(F.struct("first", "content")).alias("newest"))
     )
     chosen = F.col("content").eqNullSafe(F.col("newest.content")) & F.col("sent").eqNullSafe(F.col("newest.first"))
-    one = F.when(chosen, F.array(F.lit("loaded"))).otherwise(F.array().cast("array<string>"))
-    others = F.array_repeat(F.lit("primary_key"), (F.col("copies") - F.size(one)).cast("int"))
-    ranked = valid.join(newest, F.col(key) == F.col("of_key")).select(*rows.columns, F.explode(F.concat(one, others)).alias("outcome"))
-    return judged.where("outcome <> 'loaded'").unionByName(ranked)
+    ranked = valid.join(newest, F.col(key) == F.col("of_key")).withColumn("rest", F.col("copies") - F.when(chosen, 1).otherwise(0))
+    loaded = ranked.where("rest < copies").select(*rows.columns, F.lit("loaded").alias("outcome"))
+    # copies are spread in blocks, so that no array grows with them
+    blocks = ranked.where("rest > 0").select(*rows.columns, "rest", F.explode(F.sequence(F.lit(0), F.col("rest") - 1, F.lit(_BLOCK))).alias("at"))
+    others = blocks.select(*rows.columns, F.lit("primary_key").alias("outcome"), F.explode(
+        F.array_repeat(F.lit(0), F.least(F.col("rest") - F.col("at"), F.lit(_BLOCK)).cast("int"))).alias("at")).drop("at")
+    return judged.where("outcome <> 'loaded'").unionByName(loaded).unionByName(others)
 
 
 def load_with_quarantine(spark: SparkSession, tables, root: str) -> DataFrame:
-    """Stores valid rows in ``<root>/loaded/<table>`` and all others, with ``outcome``, in ``<root>/quarantine/<table>``.
+    """Stores every row once in ``<root>/<table>``: valid rows in its folder ``outcome=loaded``, the others in those of their reasons.
 
     Returns ``table_name, outcome, row_count`` with a row for each table and outcome.
     """
@@ -49,11 +54,9 @@ def load_with_quarantine(spark: SparkSession, tables, root: str) -> DataFrame:
     def load(name: str) -> list[tuple[str, str, int]]:
         spec = RAW_TABLES[name]
         judged = judge_rows(tables[name], spec)
-        loaded, aside = f"{root}/loaded/{name}", f"{root}/quarantine/{name}"
-        judged.where("outcome = 'loaded'").select(*spec.source_columns).write.parquet(loaded)
-        judged.where("outcome <> 'loaded'").write.parquet(aside)
-        counts = {r[0]: r[1] for r in spark.read.parquet(aside).groupBy("outcome").count().collect()}
-        counts["loaded"] = spark.read.parquet(loaded).count()
+        judged.write.partitionBy("outcome").parquet(f"{root}/{name}")
+        stored = spark.read.schema(judged.schema).parquet(f"{root}/{name}")
+        counts = {r[0]: r[1] for r in stored.groupBy("outcome").count().collect()}
         return [(name, outcome, counts.get(outcome, 0)) for outcome in OUTCOMES]
 
     found = [row for rows in run_concurrently(load, RAW_TABLES) for row in rows]

@@ -10,7 +10,7 @@ categories or cities.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import day_diff, month_start, round_money, to_day, total_price
@@ -151,28 +151,33 @@ APPROVAL_STEPS = [
 ]
 
 
-def city_milestone_stats(orders: DataFrame, customers: DataFrame, steps, min_orders: int) -> DataFrame:
-    """Mean calendar-day gaps per buyer city over (delivered order, buyer) pairs.
+def city_milestone_sums(orders: DataFrame, customers: DataFrame, steps) -> DataFrame:
+    """Per buyer city the (delivered order, buyer) ``pairs``, and sum and count of each calendar-day gap between milestones.
 
-    Cities need at least ``min_orders`` pairs. Each mean skips pairs whose gap
-    is NULL. Orders are summed per ``customer_id`` before the join.
-    Sorted by the sum of the means ascending, NULL first, then by city.
+    Orders are summed per ``customer_id`` before the join. Sums over disjoint sets of pairs can be added.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = [F.count(F.lit(1)).alias("pairs")]
     for name, end, start in steps:
         d = day_diff(end, start)
-        aggs += [F.sum(d).alias(f"_s_{name}"), F.count(d).alias(f"_c_{name}")]
+        aggs += [F.sum(d).alias(f"sum_{name}"), F.count(d).alias(f"count_{name}")]
     per_buyer = orders.groupBy("customer_id").agg(*aggs)
     joined = customers.select("customer_id", "customer_city").join(per_buyer, "customer_id")
-    city_aggs = [F.sum("_rows").alias("_pairs")]
-    for name, _, _ in steps:
-        city_aggs += [F.sum(f"_s_{name}").alias(f"_s_{name}"), F.sum(f"_c_{name}").alias(f"_c_{name}")]
-    per_city = joined.groupBy("customer_city").agg(*city_aggs).where(F.col("_pairs") >= min_orders)
-    means = [
-        F.when(F.col(f"_c_{n}") > 0, F.col(f"_s_{n}").cast("double") / F.col(f"_c_{n}")).alias(n)
-        for n, _, _ in steps
-    ]
-    out = per_city.select("customer_city", *means)
+    return joined.groupBy("customer_city").agg(*[F.sum(c).alias(c) for c in per_buyer.columns[1:]])
+
+
+def milestone_means(steps) -> list[Column]:
+    """The mean of each gap from the columns of ``city_milestone_sums``; NULL without a gap."""
+    return [F.when(F.col(f"count_{n}") > 0, F.col(f"sum_{n}").cast("double") / F.col(f"count_{n}")).alias(n) for n, _, _ in steps]
+
+
+def city_milestone_stats(orders: DataFrame, customers: DataFrame, steps, min_orders: int) -> DataFrame:
+    """Mean calendar-day gaps per buyer city over (delivered order, buyer) pairs.
+
+    Cities need at least ``min_orders`` pairs. Each mean skips pairs whose gap
+    is NULL. Sorted by the sum of the means ascending, NULL first, then by city.
+    """
+    per_city = city_milestone_sums(orders, customers, steps).where(F.col("pairs") >= min_orders)
+    out = per_city.select("customer_city", *milestone_means(steps))
     total = sum((F.col(n) for n, _, _ in steps[1:]), F.col(steps[0][0]))
     return out.orderBy(total.asc_nulls_first(), F.col("customer_city").asc_nulls_first())
 

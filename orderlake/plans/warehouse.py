@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import month_start
+from orderlake.functions import REPORT_MONEY, month_start
+from orderlake.operators.ranking import rank_all
 from orderlake.specs import DELIVERED, RAW_TABLES
 
 # What decides between two states of an order that were first sent on the same day, most important first.
@@ -25,30 +26,34 @@ _STATE_COLUMNS = [
 ]
 
 
-def _once(rows: DataFrame, table: str) -> DataFrame:
-    """Rows of ``table`` without repeats, kept together by order so that later steps need no further shuffle."""
-    return rows.select(*RAW_TABLES[table].source_columns).repartition("order_id").distinct()
+def once(rows: DataFrame, table: str) -> DataFrame:
+    """Rows of ``table`` without repeats, which collapse before they are shuffled, so that a hot order fills no task."""
+    return rows.select(*RAW_TABLES[table].source_columns).distinct()
+
+
+def current_states(headers: DataFrame) -> DataFrame:
+    """One row per ``order_id`` with ``now``, its current state: the one first sent latest."""
+    return (
+        headers.groupBy("order_id", *_STATE_COLUMNS).agg(F.min("load_date").alias("since"))
+        .groupBy("order_id").agg(F.max(F.struct("since", *_STATE_COLUMNS)).alias("now"))
+    )
 
 
 def order_facts(headers: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per order: its current state, number and value of lines, payments and mean review score.
 
-    The current state is the one first sent latest. Sums and means skip NULLs and are NULL without values.
+    Sums and means skip NULLs and are NULL without values.
     """
-    states = (
-        headers.repartition("order_id").groupBy("order_id", *_STATE_COLUMNS).agg(F.min("load_date").alias("since"))
-        .groupBy("order_id").agg(F.max(F.struct("since", *_STATE_COLUMNS)).alias("now"))
-    )
-    lines = _once(items, "order_items").groupBy("order_id").agg(
+    lines = once(items, "order_items").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.sum("price").cast("decimal(38,2)").alias("item_value"),
         F.sum("freight_value").cast("decimal(38,2)").alias("freight_value"),
     )
-    paid = _once(payments, "order_payments").groupBy("order_id").agg(
+    paid = once(payments, "order_payments").groupBy("order_id").agg(
         F.sum("payment_value").cast("decimal(38,2)").alias("paid_value")
     )
-    scores = _once(reviews, "order_reviews").groupBy("order_id").agg(F.avg("review_score").alias("mean_review_score"))
-    joined = reduce(lambda a, b: a.join(b, "order_id", "left"), [lines, paid, scores], states)
+    scores = once(reviews, "order_reviews").groupBy("order_id").agg(F.avg("review_score").alias("mean_review_score"))
+    joined = reduce(lambda a, b: a.join(b, "order_id", "left"), [lines, paid, scores], current_states(headers))
     return joined.select(
         "order_id",
         "now.customer_id",
@@ -70,7 +75,7 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, facts: DataFrame) ->
     ``facts`` is the table of ``order_facts``. An order with several sellers counts fully for each.
     """
     delivered, promised = F.to_date("order_delivered_customer_date"), F.to_date("order_estimated_delivery_date")
-    per_order = _once(items, "order_items").groupBy("order_id", "seller_id").agg(F.sum("price").alias("price"))
+    per_order = once(items, "order_items").groupBy("order_id", "seller_id").agg(F.sum("price").alias("price"))
     known = facts.select("order_id", (delivered > promised).cast("double").alias("late"), "mean_review_score")
     sold = per_order.join(known, "order_id", "left").groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -83,6 +88,18 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, facts: DataFrame) ->
     )
 
 
+def product_sales_ranked(items: DataFrame, folder: str) -> DataFrame:
+    """Every product sold with its sales, its rank by them, and the sales of all products up to that rank.
+
+    ``folder`` is a new folder for the sorted totals.
+    """
+    sales = (
+        once(items, "order_items").where(F.col("product_id").isNotNull())
+        .groupBy("product_id").agg(F.sum("price").cast(REPORT_MONEY).alias("total_sales"))
+    )
+    return rank_all(sales, "total_sales", folder, "sales_rank", "running_sales")
+
+
 def customer_retention(customers: DataFrame, headers: DataFrame) -> DataFrame:
     """How many people of each first-purchase month ordered again, by months since then.
 

@@ -51,3 +51,33 @@ WITH bought AS (
 ), first AS (SELECT person, min(month) AS cohort FROM bought GROUP BY person)
 SELECT cohort, date_diff('month', cohort, month), count(*) FROM bought JOIN first USING (person) GROUP BY ALL
 """
+
+PRODUCT_SALES_RANKED = """
+WITH sales AS (
+    SELECT product_id, sum(price) AS total
+    FROM (SELECT DISTINCT * EXCLUDE (load_date) FROM order_items) WHERE product_id IS NOT NULL GROUP BY product_id
+)
+SELECT product_id, total AS total_sales, rank() OVER (ORDER BY total DESC NULLS LAST) AS sales_rank,
+       sum(total) OVER (ORDER BY total DESC NULLS LAST) AS running_sales
+FROM sales
+"""
+
+MONTHLY_SALES = f"""
+WITH facts AS ({ORDER_FACTS})
+SELECT date_trunc('month', order_purchase_timestamp)::DATE AS year_month, count(DISTINCT order_id) AS orders, count(*) AS lines,
+       sum((l.price + l.freight_value) * l.order_item_id) AS total_sales
+FROM (SELECT DISTINCT * EXCLUDE (load_date) FROM order_items) l JOIN facts USING (order_id)
+WHERE order_status = 'delivered' AND order_purchase_timestamp >= '2017-01-01' GROUP BY 1
+"""
+
+KPI_HISTORY = """
+WITH days AS (SELECT load_date FROM customers UNION SELECT load_date FROM order_reviews),
+ids AS (
+    SELECT 1 AS kind, customer_unique_id AS id, min(load_date) AS since FROM customers GROUP BY id
+    UNION ALL SELECT 2, customer_id AS id, min(load_date) FROM customers GROUP BY id
+    UNION ALL SELECT 3, review_id AS id, min(load_date) FROM order_reviews GROUP BY id
+)
+SELECT days.load_date, count(*) FILTER (kind = 1) AS number_of_customers, count(*) FILTER (kind = 2) AS number_of_orders,
+       count(*) FILTER (kind = 3) AS number_of_reviews
+FROM days LEFT JOIN ids ON since <= load_date GROUP BY days.load_date
+"""

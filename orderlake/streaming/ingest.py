@@ -61,6 +61,11 @@ def stored_stream_table(spark: SparkSession, stored: str, table: str, with_load_
     return spark.read.schema(_stream_schema(table)).parquet(stored).select(*cols)
 
 
+def stored_before(spark: SparkSession, stored: str, table: str, batch_id: int) -> DataFrame:
+    """Rows, with ``load_date``, that a stream stored in micro-batches before ``batch_id``."""
+    return spark.read.schema(_stream_schema(table)).parquet(stored).where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
+
+
 @dataclass
 class RunningTotal:
     """A small totals table kept up to date per micro-batch, one version per batch id.
@@ -146,19 +151,17 @@ class StreamIngest:
         rows = stored_rows(self.table, batch)
         history = None
         if path_exists(spark, self.stored):
-            history = (
-                spark.read.schema(_stream_schema(self.table)).parquet(self.stored)
-                .where(F.col("batch_id") < F.lit(batch_id))
-                .drop("batch_id")
-            )
+            history = stored_before(spark, self.stored, self.table, batch_id)
         fresh = new_rows(rows, history, self.rule.compare, strictly_earlier=True, prune_on=self.rule.prune_on,
                          probe_on=self.rule.probe_on)
-        out = f"{self.stored}/batch_id={batch_id}"
-        fresh.write.mode("overwrite").parquet(out)
-        if self.totals:
-            written = spark.read.schema(processed_schema(self.table, with_load_date=True)).parquet(out)
-            for total in self.totals:
-                total.update(spark, written, batch_id)
+        fresh.write.mode("overwrite").parquet(f"{self.stored}/batch_id={batch_id}")
+        for total in self.totals:
+            total.update(spark, self.written(spark, batch_id), batch_id)
+
+    def written(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch has stored."""
+        schema = processed_schema(self.table, with_load_date=True)
+        return spark.read.schema(schema).parquet(f"{self.stored}/batch_id={batch_id}")
 
 
 def start_ingest(stream: DataFrame, table: str, stored: str, checkpoint: str,

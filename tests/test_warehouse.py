@@ -35,6 +35,8 @@ def raw(spark, table, *rows):
     ("order_fact_table", warehouse_sql.ORDER_FACTS),
     ("seller_scorecard", warehouse_sql.SELLER_SCORECARD),
     ("customer_retention", warehouse_sql.CUSTOMER_RETENTION),
+    ("product_sales_ranked", warehouse_sql.PRODUCT_SALES_RANKED),
+    ("monthly_sales_store", warehouse_sql.MONTHLY_SALES),
 ])
 def test_analyst_table_matches_sql(spark, name, sql, scale):
     folder = data_dir(scale)
