@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,13 +122,24 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return words.mapInArrow(encoded, T.StructType([*words.schema.fields, T.StructField("ids", T.BinaryType())]))
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers compressed by significance of their bytes, as most are small."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    columns = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(columns.T).view(np.uint32).reshape(size)
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text",
-           frequent: int = FREQUENT) -> DataFrame:
+           frequent: int = FREQUENT, decoded: bool = False) -> DataFrame:
     """Per document its ``key`` and ``ids``: the token ids of its text as packed little-endian 32-bit integers.
 
     The ids equal those of the tiktoken library without special tokens. A NULL or empty text has no ids, keys may be
     NULL or repeat, and every row gets its own result. Other columns are not read. ``docs`` is read three times and must give the
-    same rows in the same order each time, as a stored table does. At most ``frequent`` words are broadcast.
+    same rows in the same order each time, as a stored table does. At most ``frequent`` words are broadcast. With
+    ``decoded`` the result has ``data`` too, as ``decode`` gives it, without a second pass through Python.
     """
     spark = docs.sparkSession
     words = kept(encode_words(word_counts(docs, text), ranks), "words")
@@ -135,29 +147,33 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
         words.where((F.length("word") <= LONGEST) & (F.col("n") > 1)).orderBy(F.desc("n"), "word").limit(frequent)
         .select("word", "ids").toArrow()
     )
-    listed, listed_ids = (spark.sparkContext.broadcast(common[name].to_pylist()) for name in ("word", "ids"))
+    listed, listed_ids = (
+        spark.sparkContext.broadcast(pa.concat_arrays([pa.array([], kind), *common[name].cast(kind).chunks]))
+        for name, kind in (("word", pa.string()), ("ids", pa.binary()))
+    )
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     kind = docs.schema[key].dataType
 
-    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, dict[str, int]]]:
+    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, pa.Array]]:
         """Each batch with the numbers of all its words, where each text's begin and end, and the words beyond the frequent ones."""
-        known = dict(zip(listed.value, range(len(listed.value))))
         for batch in slices(batches, "text", _SLICE):
             parts, which, bounds, order = _parts(batch.column("text"))
             words = list(map(_words, parts.to_pylist()))
             sizes = np.fromiter(map(len, words), np.int64, len(words))
-            others = {w: None for w in chain.from_iterable(words) if w not in known}
-            others = dict(zip(others, range(len(known), len(known) + len(others))))
-            flat = np.fromiter((known[w] if w in known else others[w] for w in chain.from_iterable(words)), np.int64, sizes.sum())
+            distinct = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
             del words
+            known = pc.index_in(distinct.dictionary, value_set=listed.value)
+            other = known.is_null().to_numpy(zero_copy_only=False)
+            number = np.where(other, len(listed.value) + np.cumsum(other) - 1, known.fill_null(0).to_numpy())
+            flat = number[distinct.indices.to_numpy()]
             begins, of_part = np.cumsum(sizes) - sizes, sizes[which]
             ends = np.r_[0, np.cumsum(of_part)][bounds]
-            yield batch.take(pa.array(order)), flat[_spread(begins[which], of_part)], ends, others
+            yield batch.take(pa.array(order)), flat[_spread(begins[which], of_part)], ends, distinct.dictionary.filter(pa.array(other))
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, found, ends, _ in numbers(batches):
             short = np.minimum(found, len(listed.value)).astype(np.uint32)
-            packed = [pa.compress(short[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            packed = [_pack(short[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(np.diff(ends)), batch.column("key"), pa.array(packed, pa.binary())],
                 ["row", "place", "key", "body"],
@@ -167,7 +183,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
         for batch, found, ends, names in numbers(batches):
             at = np.flatnonzero(found >= len(listed.value))
             text_of = np.searchsorted(ends, at, "right") - 1
-            words = pa.array(names, pa.string()).take(pa.array(found[at] - len(listed.value)))
+            words = names.take(pa.array(found[at] - len(listed.value)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row").take(pa.array(text_of)), pa.array(at - ends[text_of]), words],
                 ["row", "place", "word"],
@@ -175,9 +191,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
 
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's ids: those of its frequent words, and between them those that came back."""
-        ids = [np.frombuffer(i, "<u4") for i in listed_ids.value] + [np.zeros(1, "<u4")]  # stands for all others
-        lengths = np.array([len(i) for i in ids])
-        begins, flat = np.cumsum(lengths) - lengths, np.concatenate(ids)
+        ids = pa.concat_arrays([listed_ids.value, pa.array([bytes(4)], pa.binary())])  # the last stands for all others
+        lengths = pc.binary_length(ids).to_numpy() // 4
+        begins, flat = np.cumsum(lengths) - lengths, np.frombuffer(ids.buffers()[2], "<u4")
         row, came, keys, out = None, [], [], []
         for batch in batches:
             for at, place, value, body, found in zip(*(batch.column(name).to_pylist() for name in ("row", "place", "key", "body", "ids"))):
@@ -186,7 +202,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
                 if body is None:
                     came.append((place, found))
                     continue
-                words = np.frombuffer(pa.decompress(body, 4 * place, "zstd"), np.uint32)
+                words = _unpack(body, place)
                 size = lengths[words]
                 extra = [np.frombuffer(i, "<u4") for _, i in came]
                 places = np.array([p for p, _ in came], np.int64)
@@ -204,21 +220,25 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     body = numbered.mapInArrow(bodies, T.StructType([
         T.StructField("row", T.LongType()), T.StructField("place", T.LongType()), T.StructField("key", kind), T.StructField("body", T.BinaryType())]))
     back = numbered.select("row", "text").mapInArrow(others, "row long, place long, word string").join(words.select("word", "ids"), "word")
+    fields = [T.StructField(key, kind), T.StructField("ids", T.BinaryType())]
+    last = ordered
+    if decoded:
+        fields.append(T.StructField("data", T.BinaryType()))
+        decoder = _decoder(spark.sparkContext.broadcast({i: token for token, i in ranks.items()}), "ids")
+
+        def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return decoder(ordered(batches))
+
     # a document's own row comes last: its number of words is larger than every position
     return (
         body.unionByName(back.select("row", "place", "ids"), allowMissingColumns=True)
         .repartition("row").sortWithinPartitions("row", "place")
-        .mapInArrow(ordered, T.StructType([T.StructField(key, kind), T.StructField("ids", T.BinaryType())]))
+        .mapInArrow(last, T.StructType(fields))
     )
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
-    """``encoded`` with ``data``, the bytes that its packed ``ids`` stand for; NULL ids give NULL.
-
-    The table of all tokens' bytes has a fixed size and is broadcast. An id that it lacks raises an error.
-    """
-    encoded = without(encoded, "data")
-    table = encoded.sparkSession.sparkContext.broadcast({i: token for token, i in ranks.items()})
+def _decoder(table: Broadcast, ids: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds ``data``, the bytes of the packed ``ids``, to record batches."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bytes_of = table.value.__getitem__
@@ -226,4 +246,14 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> Dat
             found = [None if v is None else b"".join(map(bytes_of, np.frombuffer(v, "<u4").tolist())) for v in batch.column(ids).to_pylist()]
             yield batch.append_column("data", pa.array(found, pa.binary()))
 
-    return encoded.mapInArrow(decoded, T.StructType([*encoded.schema.fields, T.StructField("data", T.BinaryType())]))
+    return decoded
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
+    """``encoded`` with ``data``, the bytes that its packed ``ids`` stand for; NULL ids give NULL.
+
+    The table of all tokens' bytes has a fixed size and is broadcast. An id that it lacks raises an error.
+    """
+    encoded = without(encoded, "data")
+    table = encoded.sparkSession.sparkContext.broadcast({i: token for token, i in ranks.items()})
+    return encoded.mapInArrow(_decoder(table, ids), T.StructType([*encoded.schema.fields, T.StructField("data", T.BinaryType())]))

@@ -106,8 +106,7 @@ def byte_pair_ids(spark: SparkSession, folder: str, ranks: str | None = None) ->
     ``ranks`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     """
     tokens = byte_pairs.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = byte_pairs.encode(table(spark, folder, "documents"), tokens)
-    return byte_pairs.decode(encoded, tokens).select(
+    return byte_pairs.encode(table(spark, folder, "documents"), tokens, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -33,6 +33,8 @@ def test_ids_equal_the_tokenizers_and_decode_to_the_text(spark):
         assert got == Counter(
             (key, np.array(tokenizer.encode_ordinary(text or ""), "<u4").tobytes(), (text or "").encode()) for key, text, *_ in rows
         )
+    both = byte_pairs.encode(docs, ranks, "id", "body", decoded=True)
+    assert both.exceptAll(byte_pairs.decode(both, ranks)).isEmpty() and both.columns == ["id", "ids", "data"]
     assert byte_pairs.encode(docs.where("false"), ranks, "id", "body").count() == 0
 
 
