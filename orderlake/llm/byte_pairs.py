@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.llm.storage import kept, without
+from orderlake.llm.storage import kept, release_shuffles, without
 from orderlake.llm.tokens import slices
 
 #: How byte-level vocabularies of this kind split a text into words; each word is encoded by itself.
@@ -42,7 +42,7 @@ _WORDS = regex.compile(PATTERN)
 #: A word always begins at a space before something else, so the parts between such places can be split one by one.
 _BORDERS, _SPACES = re.compile(r"(?= \S)"), re.compile(r" (?!\S)")
 #: Distinct words that a task counts before it passes them on, and the bytes of text that it splits at a time.
-_REMEMBERED, _SLICE = 200_000, 2 << 20
+_REMEMBERED, _SLICE = 200_000, 4 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -143,6 +143,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     """
     spark = docs.sparkSession
     words = kept(encode_words(word_counts(docs, text), ranks), "words")
+    release_shuffles(spark)
     common = (
         words.where((F.length("word") <= LONGEST) & (F.col("n") > 1)).orderBy(F.desc("n"), "word").limit(frequent)
         .select("word", "ids").toArrow()
