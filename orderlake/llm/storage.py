@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable
 
 from pyarrow import fs
@@ -22,15 +21,6 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Lets Spark delete the shuffle files of finished steps, which it does once the driver has collected its garbage.
-
-    Call it after a step's result is stored; a result that is still to be read from its shuffle keeps its files.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new shared folder for files that tasks write themselves."""
     path = new_run_folder(spark, name)
