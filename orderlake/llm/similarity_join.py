@@ -1,6 +1,9 @@
 """Exact Jaccard self-join of documents on their word shingles.
 
-Candidates come from partition-and-enumerate signatures. Sets are dealt into bands of similar size; two sets
+Most texts are unlike all others: more of their shingles occur in no other set than a similar set could lack. Counting these in a fixed part
+of the shingles' domain is enough to rule such sets out, also if they share long passages with many others.
+
+Candidates among the rest come from partition-and-enumerate signatures. Sets are dealt into bands of similar size; two sets
 of a band that are similar enough differ in at most ``k`` shingles. The shingles' domain is cut into so many partitions that two such
 sets differ in at most one shingle in one of them. Each partition is cut into three parts, and each choice of two of them is signed: a single
 different shingle leaves one choice equal. Small sets have one partition and more parts. No similar pair is missed, and a signature holds so many shingles
@@ -110,21 +113,28 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _measured(docs: DataFrame, size: int) -> DataFrame:
-    """``row, key, n_shingles`` of each document and the hash of its whole set, NULL if that is empty."""
+def sampled(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles in a fixed part of the domain, twice as large as the share that similar sets may lack."""
+    return shingles[: np.searchsorted(shingles, np.uint64(min((1 << 64) - 1, (100 - percent) * 2 * (1 << 64) // 100)))]
+
+
+def _measured(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``row, key, n_shingles, n_sampled`` of each document and the hash of its whole set, NULL if that is empty."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.slices(batches, "text"):
-            sizes, sets = [], []
+            sizes, parts, sets = [], [], []
             for shingles in shingle_sets(batch.column("text"), size):
                 sizes.append(len(shingles))
+                parts.append(len(sampled(shingles, percent)))
                 sets.append(_name(shingles) if len(shingles) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("key"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64())],
-                ["row", "key", "n_shingles", "set"],
-            )
+            counts = [pa.array(c, pa.int64()) for c in (sizes, parts, sets)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("key"), *counts], ["row", "key", "n_shingles", "n_sampled", "set"])
 
-    return docs.mapInArrow(measure, docs.select("row", "key").schema.add("n_shingles", "long").add("set", "long"))
+    schema = docs.select("row", "key").schema
+    for name in ("n_shingles", "n_sampled", "set"):
+        schema = schema.add(name, "long")
+    return docs.mapInArrow(measure, schema)
 
 
 def _name(shingles: np.ndarray) -> int:
@@ -133,20 +143,64 @@ def _name(shingles: np.ndarray) -> int:
     return int(tokens.mix(whole).view(np.int64)[0])
 
 
-def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``signature, set`` of every set; a task signs equal sets once."""
+def _shared(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``set, n_shared``: how many of a set's sampled shingles other sets have too, or more if it has copies; no row if none.
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A shingle that several sets of a slice have is counted there and leaves it once, for the other slices, so that a very common one is no burden.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in tokens.slices(batches, "text"):
-            names, signs = [], []
+            names, parts = [], [np.zeros(0, np.uint64)]
             for shingles in shingle_sets(batch.column("text"), size):
                 if len(shingles) and (name := _name(shingles)) not in seen:
                     seen.add(name)
                     names.append(name)
-                    signs.append(signatures(shingles, percent))
-            if names:
-                repeated = np.repeat(np.array(names), [len(s) for s in signs])
+                    parts.append(sampled(shingles, percent))
+            data, own = np.concatenate(parts), np.repeat(np.arange(len(names)), [len(p) for p in parts[1:]])
+            order = np.argsort(data)
+            data, own = data[order].view(np.int64), own[order]
+            first = np.flatnonzero(np.r_[True, data[1:] != data[:-1]][: len(data)])
+            times = np.diff(np.r_[first, len(data)])
+            names = np.array(names, np.int64)
+            n = np.bincount(own[np.repeat(times > 1, times)], minlength=len(names))
+            counted = names[n > 0]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.r_[data[first], counted]), pa.array(np.r_[np.where(times > 1, 0, names[own[first]]), counted]),
+                 pa.array(np.r_[np.zeros(len(first), np.int64), n[n > 0]])],
+                ["shingle", "set", "n"],
+            )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = own_last = hub = None  # the row before, and the first set of its shingle
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            shingle, own, n = (c.to_numpy() for c in batch.columns)
+            first = np.flatnonzero(np.r_[shingle[0] != last, shingle[1:] != shingle[:-1]])
+            hubs = np.repeat(np.r_[own[:1] if hub is None else hub, own[first]], np.diff(np.r_[0, first, len(own)]))
+            before = np.r_[own[:1] if own_last is None else own_last, own[:-1]]
+            other = (own != hubs) & (own != before)  # rows are sorted: each set once
+            found = np.r_[own[other], hubs[other & (before == hubs)], own[n > 0]]
+            times = np.r_[np.ones(len(found) - (n > 0).sum(), np.int64), n[n > 0]]
+            last, own_last, hub = shingle[-1], own[-1], hubs[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["set", "n"])
+
+    dealt = docs.select("text").mapInArrow(spread, "shingle long, set long, n long").repartition("shingle")
+    found = dealt.sortWithinPartitions("shingle", "set").mapInArrow(compare, "set long, n long")
+    return found.groupBy("set").agg(F.sum("n").alias("n_shared"))
+
+
+def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``signature, set`` of the set of every text."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tokens.slices(batches, "text"):
+            sets = [s for s in shingle_sets(batch.column("text"), size) if len(s)]
+            if sets:
+                signs = [signatures(s, percent) for s in sets]
+                repeated = np.repeat(np.array([_name(s) for s in sets]), [len(s) for s in signs])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(signs).view(np.int64)), pa.array(repeated)], ["signature", "set"]
                 )
@@ -266,12 +320,18 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``docs`` is read several times and must give the same rows in the same order each time, as a stored table does.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    measured = kept(_measured(texts, size), "measured")
+    measured = kept(_measured(texts, size, percent), "measured")
     members = measured.where("set is not null").groupBy("set").agg(
-        F.min("row").alias("row"), F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles")
+        F.min("row").alias("row"), F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"),
+        F.first("n_shingles").alias("n_shingles"), F.first("n_sampled").alias("n_sampled"),
+    )
+    lone = F.col("n_sampled") - F.coalesce("n_shared", F.lit(0))
+    possible = kept(
+        members.join(_shared(texts, size, percent), "set", "left").where(100 * lone <= (100 - percent) * F.col("n_shingles")).select("row"), "possible"
     )
-    families = components(_candidates(_signed(texts, size, percent))).select(F.col("node").alias("set"), F.col("component").alias("family"))
-    work = kept(_tiles(families, members.drop("key")), "work")
+    alike = texts.join(broadcast_if_small(possible, 2_000_000), "row", "left_semi")
+    families = components(_candidates(_signed(alike, size, percent))).select(F.col("node").alias("set"), F.col("component").alias("family"))
+    work = kept(_tiles(families, members.drop("key", "n_sampled")), "work")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.slices(batches, "text"):

@@ -92,6 +92,20 @@ def test_similar_documents_without_ids_or_with_repeated_ones(spark):
     )
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    """Invented texts around one common passage; only the edited copies among them can be similar to another."""
+    signed = []
+    sign = similarity_join._signed
+    monkeypatch.setattr(similarity_join, "_signed", lambda docs, *how: signed.append(docs.count()) or sign(docs, *how))
+    rng, passage = np.random.default_rng(9), prose(51, 60)
+    rows = [(i, f"{prose(100 + i, 70)} {passage} {prose(300 + i, 70)}") for i in range(60)]
+    rows += [(100 + i, edited(rows[i][1], rng, 2)) for i in range(5)] + [(200 + i, rows[i][1]) for i in range(3, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5, "doc_id")
+    got = {r[0]: tuple(r)[1:] for r in similarity_join.similar_documents(docs).collect()}
+    assert got == all_pairs(rows, 5, 80)
+    assert 10 <= signed[0] <= 20
+
+
 def test_similar_sets_always_share_a_signature():
     rng = np.random.default_rng(5)
     for percent in (80, 85):
