@@ -26,6 +26,7 @@ from orderlake.llm.storage import kept
 
 _ANCHOR = 32
 _MOST_BITS = 28  # of the table of anchors that occur more than once: 32 MB
+_BITS_EACH = 64  # so few single anchors pass with their surroundings, which take far more room than the table
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
@@ -119,7 +120,7 @@ def _table(repeated: DataFrame) -> np.ndarray:
 
     Its size is bounded. When it gets crowded, more single anchors pass, which costs time but changes no result.
     """
-    bits = min(_MOST_BITS, max(16, (16 * repeated.count()).bit_length()))
+    bits = min(_MOST_BITS, max(16, (_BITS_EACH * repeated.count()).bit_length()))
     place = F.shiftrightunsigned("anchor", 64 - bits)
     one = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
     words = repeated.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()

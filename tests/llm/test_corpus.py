@@ -136,6 +136,14 @@ def test_repeats_match_all_windows(spark, texts):
         assert got[i] == (gone.sum(), bytes(np.frombuffer(t, np.uint8)[~gone]))
 
 
+def test_few_single_anchors_pass_the_table(spark):
+    rng = np.random.default_rng(6)
+    repeated, single = rng.integers(-(1 << 63), 1 << 63, (2, 30_000))
+    table = repeats._table(spark.createDataFrame([(int(a),) for a in repeated], "anchor long"))
+    assert repeats._is_set(table, repeated.view(np.uint64)).all()
+    assert repeats._is_set(table, single.view(np.uint64)).mean() < 0.02
+
+
 def test_maximal_repeats_report_all_occurrences():
     around = [(b"xa", b"repeatQ"), (b"ya", b"repeatR"), (b"zb", b"repeatQ")]
     found = {(left, right, tuple(sorted(members))) for left, right, members in repeats.maximal_repeats(around, 6)}
