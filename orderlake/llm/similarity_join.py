@@ -29,8 +29,7 @@ from pyspark.sql import types as T
 
 from orderlake.llm import tokens
 from orderlake.llm.components import components
-from orderlake.llm.storage import kept
-from orderlake.operators.joins import broadcast_if_small
+from orderlake.llm.storage import kept, numbered_rows
 
 #: Most sets and shingles in a tile, columns of a matrix, and sets from which on a shingle is worth a column.
 _TILE_SETS, _TILE_SHINGLES, _COLUMNS, _DENSE = 2048, 4_000_000, 4096, 16
@@ -144,9 +143,11 @@ def _name(shingles: np.ndarray) -> int:
 
 
 def _shared(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``set, n_shared``: how many of a set's sampled shingles other sets have too, or more if it has copies; no row if none.
+    """``short, n_shared``: how many of a set's sampled shingles other sets have too, or more if it has copies; no row if none.
 
     A shingle that several sets of a slice have is counted there and leaves it once, for the other slices, so that a very common one is no burden.
+    Shingles go with 48 bits and sets with the upper 32 of their names (``short``), as nearly all disk space is for these. Shingles or
+    sets that then look alike raise the number, but for a shingle that only two such sets have.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,12 +165,12 @@ def _shared(docs: DataFrame, size: int, percent: int) -> DataFrame:
             first = np.flatnonzero(np.r_[True, data[1:] != data[:-1]][: len(data)])
             times = np.diff(np.r_[first, len(data)])
             names = np.array(names, np.int64)
+            short = (names >> 32).astype(np.int32)
             n = np.bincount(own[np.repeat(times > 1, times)], minlength=len(names))
-            counted = names[n > 0]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[data[first], counted]), pa.array(np.r_[np.where(times > 1, 0, names[own[first]]), counted]),
+                [pa.array(np.r_[data[first], names[n > 0]] >> 16), pa.array(np.r_[np.where(times > 1, np.int32(0), short[own[first]]), short[n > 0]]),
                  pa.array(np.r_[np.zeros(len(first), np.int64), n[n > 0]])],
-                ["shingle", "set", "n"],
+                ["shingle", "short", "n"],
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,11 +186,11 @@ def _shared(docs: DataFrame, size: int, percent: int) -> DataFrame:
             found = np.r_[own[other], hubs[other & (before == hubs)], own[n > 0]]
             times = np.r_[np.ones(len(found) - (n > 0).sum(), np.int64), n[n > 0]]
             last, own_last, hub = shingle[-1], own[-1], hubs[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["set", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["short", "n"])
 
-    dealt = docs.select("text").mapInArrow(spread, "shingle long, set long, n long").repartition("shingle")
-    found = dealt.sortWithinPartitions("shingle", "set").mapInArrow(compare, "set long, n long")
-    return found.groupBy("set").agg(F.sum("n").alias("n_shared"))
+    dealt = docs.select("text").mapInArrow(spread, "shingle long, short int, n long").repartition("shingle")
+    found = dealt.sortWithinPartitions("shingle", "short").mapInArrow(compare, "short int, n long")
+    return found.groupBy("short").agg(F.sum("n").alias("n_shared"))
 
 
 def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -325,11 +326,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.min("row").alias("row"), F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"),
         F.first("n_shingles").alias("n_shingles"), F.first("n_sampled").alias("n_sampled"),
     )
-    lone = F.col("n_sampled") - F.coalesce("n_shared", F.lit(0))
-    possible = kept(
-        members.join(_shared(texts, size, percent), "set", "left").where(100 * lone <= (100 - percent) * F.col("n_shingles")).select("row"), "possible"
-    )
-    alike = texts.join(broadcast_if_small(possible, 2_000_000), "row", "left_semi")
+    lone = F.col("n_sampled") - F.coalesce("n_shared", F.lit(0)) - 1  # one may be shared with a set of the same short name
+    shared = members.withColumn("short", F.shiftright("set", 32).cast("int")).join(_shared(texts, size, percent), "short", "left")
+    possible = kept(shared.where(100 * lone <= (100 - percent) * F.col("n_shingles")).select("row"), "possible")
+    alike = numbered_rows(texts, possible, "row")
     families = components(_candidates(_signed(alike, size, percent))).select(F.col("node").alias("set"), F.col("component").alias("family"))
     work = kept(_tiles(families, members.drop("key", "n_sampled")), "work")
 
@@ -338,8 +338,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             found = [s.tobytes() for s in shingle_sets(batch.column("text"), size)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.binary())], ["row", "shingles"])
 
-    wanted = broadcast_if_small(work.select("row").distinct(), 2_000_000)
-    shingles = texts.select("row", "text").join(wanted, "row", "left_semi").mapInArrow(collect, "row long, shingles binary")
+    shingles = numbered_rows(texts.select("row", "text"), work.select("row"), "row").mapInArrow(collect, "row long, shingles binary")
     found = kept(_linked(work.join(shingles, "row"), percent), "links")
     classes = kept(components(found.select(F.col("set").alias("a"), F.col("low").alias("b"))), "classes")
 

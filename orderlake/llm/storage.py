@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.session import new_run_folder
 
@@ -21,6 +22,20 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered_rows(df: DataFrame, numbers: DataFrame, number: str, most: int = 20_000) -> DataFrame:
+    """The rows of ``df`` whose ``number`` is in the column of that name in ``numbers``; numbers come from ``monotonically_increasing_id``.
+
+    These are dense, so a bit for each is broadcast, in up to ``most`` bitmaps of 4 KB, and rows stay where they are. Only beyond that are they joined.
+    """
+    bits = numbers.groupBy(F.bitmap_bucket_number(number).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("_bits"))
+    if bits.limit(most + 1).count() > most:
+        return df.join(numbers, number, "left_semi")
+    at = F.bitmap_bit_position(number)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.call_function("shiftright", byte, (at % 8).cast("int")).bitwiseAND(1)
+    return df.join(F.broadcast(bits), F.bitmap_bucket_number(df[number]) == F.col("_bucket")).where(bit == 1).select(*df.columns)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new shared folder for files that tasks write themselves."""
     path = new_run_folder(spark, name)

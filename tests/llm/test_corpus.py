@@ -18,7 +18,7 @@ from orderlake.llm import (
     corpus_queries, decontamination, language, licenses, mixing, quality, repeats, similarity_join, token_files, tokens, url_filter, warc,
 )
 from orderlake.llm.elias_fano import EliasFano, encode
-from orderlake.llm.storage import arrow_name, kept, new_folder
+from orderlake.llm.storage import arrow_name, kept, new_folder, numbered_rows
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -209,6 +209,15 @@ def test_words_with_any_latin_letter_get_the_tokenizers_ids():
     assert [w for w, got, ids in zip(made_up, encoder(made_up), expected, strict=True) if got != ids] == []
 
 
+def test_numbered_rows_are_chosen_by_bitmaps(spark):
+    rows = kept(spark.range(0, 100_000, 1, 3).select(F.monotonically_increasing_id().alias("row"), "id"), "rows")
+    some = rows.where("id % 7 = 0 or id between 33000 and 34000").select("row")
+    expected = [i for i in range(100_000) if i % 7 == 0 or 33000 <= i <= 34000]
+    for most in (20_000, 1):
+        assert [r.id for r in numbered_rows(rows, some.union(some), "row", most).select("id").orderBy("id").collect()] == expected
+    assert numbered_rows(rows, some.limit(0), "row").count() == 0
+
+
 def test_archives_read_back_through_the_index(spark):
     page = "<p>" + "é" * 600
     rows = [(1, "http://a/ b", page), (2, None, page), (3, "http://c", "small"), (4, "http://d", "small"), (5, "http://e", None), (6, "x\r\ny", page)]
