@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.llm.storage import kept
@@ -15,7 +15,8 @@ def components(links: DataFrame) -> DataFrame:
     all its smaller neighbours too, until only stars are left. Every round is
     a grouped minimum and a join, so a node with very many links is no problem.
     """
-    edges = _counted(links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")))
+    edges = kept(links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct(), "links")
+    total = _total(edges)
     while True:
         both = edges.select("v", "u").union(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
         least = both.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("low"))
@@ -25,20 +26,15 @@ def components(links: DataFrame) -> DataFrame:
             F.explode(F.array(F.struct("v", F.col("low").alias("u")), F.struct(F.col("u").alias("v"), F.col("low").alias("u"))))
             .alias("e")
         )
-        after = _counted(small.select("e.v", "e.u").where("v <> u"))
-        if _same(edges, after):
+        edges, before = kept(small.select("e.v", "e.u").where("v <> u").distinct(), "links"), total
+        total = _total(edges)
+        if total == before:
             break
-        edges = after
     stars = edges.groupBy("v").agg(F.min("u").alias("component"))
     roots = stars.select(F.col("component").alias("node"), "component").distinct()
     return stars.select(F.col("v").alias("node"), "component").union(roots)
 
 
-def _counted(edges: DataFrame) -> DataFrame:
-    return kept(edges.distinct(), "links")
-
-
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Equal sets of distinct links, by their number and a sum of their hashes."""
-    total = [F.count(F.lit(1)), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))]
-    return a.agg(*total).first() == b.agg(*total).first()
+def _total(edges: DataFrame) -> Row:
+    """The number of distinct links and a sum of their hashes, which tell whether a round changed any."""
+    return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
