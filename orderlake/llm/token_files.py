@@ -32,8 +32,8 @@ from orderlake.llm.storage import file_system, kept, new_folder
 
 _MAGIC = b"IDSEF001"
 _TRAILER = "<BQQQQ8s"  # bytes of an id, ids, documents without a key, begin and length of the ends, magic
-#: Words whose ids a task's process remembers.
-_REMEMBERED = 1_000_000
+#: Words after which a task's process begins to forget those that didn't occur again.
+_REMEMBERED = 250_000
 #: How a tokenizer must split texts so that it can be asked word by word: no token then crosses white space.
 _WORDWISE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: The same for lower-case words of printable ASCII and Latin letters, which need no other preparation. Some capitals
@@ -45,10 +45,11 @@ _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u024f]+|
 class Encoder:
     """Turns texts into packed ids.
 
-    If the tokenizer works word by word, each word is encoded once and its ids are remembered.
+    If the tokenizer works word by word, the ids of words are remembered. Most distinct words of a large corpus occur
+    once, so those that don't occur again while ``remembered`` others come are forgotten.
     """
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, remembered: int = _REMEMBERED):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = self.packed([end_id])
@@ -56,7 +57,9 @@ class Encoder:
         split = json.dumps(_WORDWISE) in (parts := self.tokenizer.to_str())
         self.wordwise = split and all(f'"type":"{kind}"' in parts for kind in ("NFC", "Lowercase", "ByteLevel", "BPE"))
         self.to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.dtype).tobytes()
@@ -66,12 +69,14 @@ class Encoder:
         if not self.wordwise:
             found = self.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
             return [self.packed(f.ids) + self.end for f in found]
-        if len(self.known) > _REMEMBERED:
-            self.known = {}
+        if len(self.known) > self.remembered:
+            self.known, self.older = {}, self.known
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         other = []
         for word in set().union(*split) - self.known.keys():
-            if not word:
+            if (ids := self.older.get(word)) is not None:
+                self.known[word] = ids
+            elif not word:
                 self.known[word] = b""
             elif _LATIN.fullmatch(word) and _LATIN.fullmatch(lower := word.lower()) and not any(s in word for s in self.special):
                 self.known[word] = b"".join(map(self.piece, _PIECES.findall(lower)))
@@ -83,7 +88,7 @@ class Encoder:
 
     def piece(self, piece: str) -> bytes:
         """The ids of a piece that the tokenizer would not split further."""
-        ids = self.known.get(piece)
+        ids = self.known.get(piece, self.older.get(piece))
         if ids is None:
             plain = piece if piece.isascii() else self.to_bytes.pre_tokenize_str(piece)[0][0]
             ids = self.known[piece] = self.packed([t.id for t in self.tokenizer.model.tokenize(plain)])

@@ -209,6 +209,16 @@ def test_words_with_any_latin_letter_get_the_tokenizers_ids():
     assert [w for w, got, ids in zip(made_up, encoder(made_up), expected, strict=True) if got != ids] == []
 
 
+def test_words_that_do_not_occur_again_are_forgotten():
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2, remembered=100)
+    for seed in range(20):
+        made_up = ["again and again " + prose(seed, 60)]
+        expected = encoder.tokenizer.encode(made_up[0], add_special_tokens=False).ids
+        assert encoder(made_up) == [encoder.packed([*expected, 2])]
+        assert "again" in encoder.known
+    assert len(encoder.known) + len(encoder.older) < 500  # of 1200 words
+
+
 def test_numbered_rows_are_chosen_by_bitmaps(spark):
     rows = kept(spark.range(0, 100_000, 1, 3).select(F.monotonically_increasing_id().alias("row"), "id"), "rows")
     some = rows.where("id % 7 = 0 or id between 33000 and 34000").select("row")
