@@ -2,20 +2,19 @@
 
 ``encode`` works in three steps:
 
-1. It splits all texts into words and counts the distinct ones in a shuffle. Each of these is encoded once, and stored.
-2. It replaces the words of every document by numbers. The most frequent words, a list of bounded size, are
-   broadcast with their numbers. Every other word is sent with its document and position to the stored table of
-   words, and its ids come back.
-3. It brings each document's numbers and the ids that came back together and puts them in the order of the positions.
+1. It splits all texts into words and counts the distinct ones in a shuffle. Each that occurs more than once is encoded, and stored.
+2. The most frequent words, a list of bounded size, are broadcast with their ids. Every block of documents sends its other words
+   to the stored table of words, and the ids that come back are stored in a folder for that block.
+3. It reads the documents again and puts their ids together from the broadcast list and the block's folder. A word that is in
+   neither occurs only once, and is encoded there.
 
-Common words thus never meet in one task, and only short numbers of documents are shuffled, not their texts.
+Common words thus never meet in one task, and documents are not shuffled at all, only words are.
 """
 
 from __future__ import annotations
 
 import base64
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,26 +22,31 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
 import tiktoken
+from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.llm.storage import kept, without
+from orderlake.llm.storage import file_system, kept, without
 from orderlake.llm.tokens import slices
+from orderlake.session import new_run_folder
 
 #: How byte-level vocabularies of this kind split a text into words; each word is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Most words that are broadcast, and the most characters of each.
 FREQUENT, LONGEST = 1 << 18, 40
+#: Documents of a block have the same number without these last bits.
+_BLOCK_BITS = 15
 
 _WORDS = regex.compile(PATTERN)
 #: A word always begins at a space before something else, so the parts between such places can be split one by one.
 _BORDERS, _SPACES = re.compile(r"(?= \S)"), re.compile(r" (?!\S)")
-#: Distinct words that a task counts before it passes them on, and the bytes of text that it splits at a time.
-_REMEMBERED, _SLICE = 200_000, 4 << 20
+#: Bytes of text that a task splits at a time.
+_SLICE = 4 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -76,11 +80,21 @@ def _spread(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(begins - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def _words(part: str) -> list[str]:
-    """The words of one of these parts."""
-    if part.isalpha():
-        return [" " + part]
-    return _WORDS.findall(part[1:] if part.startswith(" ") else " " + part)
+def _words(parts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of these parts, and where each part's begin and how many it has."""
+    plain, first = pc.utf8_is_alpha(parts), pc.starts_with(parts, " ")
+    mixed = pc.invert(pc.or_(plain, first))
+    # a part of letters is one word; in the joined mixed ones, only the first word of each begins with a space
+    whole, joined = (pc.binary_join_element_wise("", parts.filter(kind), " ") for kind in (plain, mixed))
+    inner = pa.array(_WORDS.findall("".join(joined.to_pylist())), pa.string())
+    lists = [_WORDS.findall(part[1:]) for part in parts.filter(first).to_pylist()]
+    kinds = np.where(plain, 0, np.where(mixed, 1, 2))
+    sizes = np.ones(len(parts), np.int64)
+    sizes[kinds == 1] = np.diff(np.r_[np.flatnonzero(pc.starts_with(inner, " ")), len(inner)])
+    sizes[kinds == 2] = list(map(len, lists))
+    order, begins = np.argsort(kinds, kind="stable"), np.empty(len(parts), np.int64)
+    begins[order] = np.cumsum(sizes[order]) - sizes[order]
+    return pa.concat_arrays([whole, inner, pa.array(chain.from_iterable(lists), pa.string())]), begins, sizes
 
 
 @lru_cache(maxsize=2)
@@ -88,23 +102,23 @@ def _encoding(tokens: tuple[tuple[bytes, int], ...]) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=dict(tokens), special_tokens={})
 
 
+def _packed_ids(words: pa.Array, tokens: Broadcast) -> pa.Array:
+    encoding = _encoding(tokens.value)
+    return pa.array([np.array(encoding.encode_ordinary(word), "<u4").tobytes() for word in words.to_pylist()], pa.binary())
+
+
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every distinct ``word`` of the texts and how often it occurs (``n``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter[str] = Counter()
         for batch in slices(batches, text, _SLICE):
             parts, which, *_ = _parts(batch.column(text))
-            for part, n in zip(parts.to_pylist(), np.bincount(which, minlength=len(parts)).tolist()):
-                for word in _words(part):
-                    words[word] += n
-            if len(words) > _REMEMBERED:
-                yield counted(words)
-                words.clear()
-        yield counted(words)
-
-    def counted(words: Counter[str]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
+            words, begins, sizes = _words(parts)
+            times = np.empty(len(words), np.int64)
+            times[_spread(begins, sizes)] = np.repeat(np.bincount(which, minlength=len(parts)), sizes)
+            distinct = words.dictionary_encode()
+            n = np.bincount(distinct.indices, times, len(distinct.dictionary)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([distinct.dictionary, pa.array(n)], ["word", "n"])
 
     return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -114,22 +128,24 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     tokens = words.sparkSession.sparkContext.broadcast(tuple(ranks.items()))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(tokens.value)
         for batch in batches:
-            found = [np.array(encoding.encode_ordinary(word), "<u4").tobytes() for word in batch.column("word").to_pylist()]
-            yield batch.append_column("ids", pa.array(found, pa.binary()))
+            yield batch.append_column("ids", _packed_ids(batch.column("word"), tokens))
 
     return words.mapInArrow(encoded, T.StructType([*words.schema.fields, T.StructField("ids", T.BinaryType())]))
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """32-bit numbers compressed by significance of their bytes, as most are small."""
-    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, size: int) -> np.ndarray:
-    columns = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint8).reshape(4, size)
-    return np.ascontiguousarray(columns.T).view(np.uint32).reshape(size)
+def _stored_words(folder: str, block: int) -> tuple[pa.Array, pa.Array]:
+    """The words that are stored for a block of documents, and their ids."""
+    where, inner = file_system(folder)
+    files = where.get_file_info(fs.FileSelector(f"{inner}/block={block}", allow_not_found=True))
+    words, ids = [pa.array([], pa.string())], [pa.array([], pa.binary())]
+    for file in files:
+        if file.base_name.endswith(".parquet"):
+            with where.open_input_file(file.path) as source:
+                table = pq.ParquetFile(source).read(["word", "ids"])
+            words += table["word"].chunks
+            ids += table["ids"].chunks
+    return pa.concat_arrays(words), pa.concat_arrays(ids)
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text",
@@ -137,105 +153,71 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     """Per document its ``key`` and ``ids``: the token ids of its text as packed little-endian 32-bit integers.
 
     The ids equal those of the tiktoken library without special tokens. A NULL or empty text has no ids, keys may be
-    NULL or repeat, and every row gets its own result. Other columns are not read. ``docs`` is read three times and must give the
-    same rows in the same order each time, as a stored table does. At most ``frequent`` words are broadcast. With
+    NULL or repeat, and every row gets its own result. Other columns are not read. ``docs`` is read three times. If its rows come
+    in another order then, some words are encoded again, with the same ids. At most ``frequent`` words are broadcast. With
     ``decoded`` the result has ``data`` too, as ``decode`` gives it, without a second pass through Python.
     """
     spark = docs.sparkSession
-    words = kept(encode_words(word_counts(docs, text), ranks), "words")
+    words = kept(encode_words(word_counts(docs, text).where("n > 1"), ranks), "words")
     common = (
-        words.where((F.length("word") <= LONGEST) & (F.col("n") > 1)).orderBy(F.desc("n"), "word").limit(frequent)
+        words.where(F.length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(frequent)
         .select("word", "ids").toArrow()
     )
     listed, listed_ids = (
         spark.sparkContext.broadcast(pa.concat_arrays([pa.array([], kind), *common[name].cast(kind).chunks]))
         for name, kind in (("word", pa.string()), ("ids", pa.binary()))
     )
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = docs.schema[key].dataType
+    tokens = spark.sparkContext.broadcast(tuple(ranks.items()))
+    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+    numbered = docs.select(block.alias("block"), F.col(key).alias("key"), F.col(text).alias("text"))
 
     def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, pa.Array]]:
         """Each batch with the numbers of all its words, where each text's begin and end, and the words beyond the frequent ones."""
         for batch in slices(batches, "text", _SLICE):
             parts, which, bounds, order = _parts(batch.column("text"))
-            words = list(map(_words, parts.to_pylist()))
-            sizes = np.fromiter(map(len, words), np.int64, len(words))
-            distinct = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
-            del words
+            words, begins, sizes = _words(parts)
+            distinct = words.dictionary_encode()
             known = pc.index_in(distinct.dictionary, value_set=listed.value)
             other = known.is_null().to_numpy(zero_copy_only=False)
             number = np.where(other, len(listed.value) + np.cumsum(other) - 1, known.fill_null(0).to_numpy())
             flat = number[distinct.indices.to_numpy()]
-            begins, of_part = np.cumsum(sizes) - sizes, sizes[which]
+            of_part = sizes[which]
             ends = np.r_[0, np.cumsum(of_part)][bounds]
             yield batch.take(pa.array(order)), flat[_spread(begins[which], of_part)], ends, distinct.dictionary.filter(pa.array(other))
 
-    def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found, ends, _ in numbers(batches):
-            short = np.minimum(found, len(listed.value)).astype(np.uint32)
-            packed = [_pack(short[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(np.diff(ends)), batch.column("key"), pa.array(packed, pa.binary())],
-                ["row", "place", "key", "body"],
-            )
-
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found, ends, names in numbers(batches):
-            at = np.flatnonzero(found >= len(listed.value))
-            text_of = np.searchsorted(ends, at, "right") - 1
-            words = names.take(pa.array(found[at] - len(listed.value)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(pa.array(text_of)), pa.array(at - ends[text_of]), words],
-                ["row", "place", "word"],
-            )
-
-    def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's ids: those of its frequent words, and between them those that came back."""
-        ids = pa.concat_arrays([listed_ids.value, pa.array([bytes(4)], pa.binary())])  # the last stands for all others
-        lengths = pc.binary_length(ids).to_numpy() // 4
-        begins, flat = np.cumsum(lengths) - lengths, np.frombuffer(ids.buffers()[2], "<u4")
-        row, came, keys, out = None, [], [], []
-        for batch in batches:
-            for at, place, value, body, found in zip(*(batch.column(name).to_pylist() for name in ("row", "place", "key", "body", "ids"))):
-                if at != row:
-                    row, came = at, []
-                if body is None:
-                    came.append((place, found))
-                    continue
-                words = _unpack(body, place)
-                size = lengths[words]
-                extra = [np.frombuffer(i, "<u4") for _, i in came]
-                places = np.array([p for p, _ in came], np.int64)
-                size[places] = [len(i) for i in extra]
-                ready = flat.take(_spread(begins[words], size), mode="clip")
-                end = np.cumsum(size)
-                for p, i in zip(places.tolist(), extra):
-                    ready[end[p] - len(i) : end[p]] = i
-                keys.append(value)
-                out.append(ready.astype("<u4").tobytes())
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(keys, batch.column("key").type), pa.array(out, pa.binary())], [key, "ids"])
-                keys, out = [], []
-
-    body = numbered.mapInArrow(bodies, T.StructType([
-        T.StructField("row", T.LongType()), T.StructField("place", T.LongType()), T.StructField("key", kind), T.StructField("body", T.BinaryType())]))
-    back = numbered.select("row", "text").mapInArrow(others, "row long, place long, word string").join(words.select("word", "ids"), "word")
-    fields = [T.StructField(key, kind), T.StructField("ids", T.BinaryType())]
-    last = ordered
-    if decoded:
-        fields.append(T.StructField("data", T.BinaryType()))
-        decoder = _decoder(spark.sparkContext.broadcast({i: token for token, i in ranks.items()}), "ids")
-
-        def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return decoder(ordered(batches))
-
-    # a document's own row comes last: its number of words is larger than every position
-    return (
-        body.unionByName(back.select("row", "place", "ids"), allowMissingColumns=True)
-        .repartition("row").sortWithinPartitions("row", "place")
-        .mapInArrow(last, T.StructType(fields))
+        for batch, _, _, names in numbers(batches):
+            yield pa.RecordBatch.from_arrays([pa.repeat(batch.column("block")[0], len(names)), names], ["block", "word"])
+
+    folder = new_run_folder(spark, "block-words")
+    (
+        numbered.mapInArrow(others, "block long, word string").join(words.select("word", "ids"), "word")
+        .repartition("block").write.partitionBy("block").parquet(folder)
     )
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None
+        for batch, found, ends, names in numbers(batches):
+            if batch.column("block")[0] != block:
+                block = batch.column("block")[0]
+                stored, stored_ids = _stored_words(folder, block.as_py())
+            at = pc.index_in(names, value_set=stored)
+            single = at.is_null()
+            own_ids = pc.replace_with_mask(stored_ids.take(at), single, _packed_ids(names.filter(single), tokens))
+            ids = pa.concat_arrays([listed_ids.value, own_ids, pa.array([bytes(4)], pa.binary())])  # the last keeps it from being empty
+            sizes = pc.binary_length(ids).to_numpy() // 4
+            begins, of_word = np.cumsum(sizes) - sizes, sizes[found]
+            flat = np.frombuffer(ids.buffers()[2], "<u4")[_spread(begins[found], of_word)]
+            bounds = np.r_[0, np.cumsum(of_word)][ends].tolist()
+            out = [flat[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(out, pa.binary())], [key, "ids"])
+
+    fields = [T.StructField(key, docs.schema[key].dataType), T.StructField("ids", T.BinaryType())]
+    if not decoded:
+        return numbered.mapInArrow(encoded, T.StructType(fields))
+    decoder = _decoder(spark.sparkContext.broadcast({i: token for token, i in ranks.items()}), "ids")
+    return numbered.mapInArrow(lambda batches: decoder(encoded(batches)), T.StructType([*fields, T.StructField("data", T.BinaryType())]))
+
 
 def _decoder(table: Broadcast, ids: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Adds ``data``, the bytes of the packed ``ids``, to record batches."""

@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from orderlake.llm import byte_pairs, filter_audit, spelling
@@ -38,6 +40,26 @@ def test_ids_equal_the_tokenizers_and_decode_to_the_text(spark):
     assert byte_pairs.encode(docs.where("false"), ranks, "id", "body").count() == 0
 
 
+def test_words_are_those_of_the_pattern():
+    rng = np.random.default_rng(5)
+    signs = list("aeté漢1½,'s!\u0301👩  \n\t\r\x1c\x85\xa0\u3000")  # made-up texts of letters, marks and white space
+    texts = ["".join(rng.choice(signs, rng.integers(0, 12))) for _ in range(5000)]
+    parts, which, bounds, order = byte_pairs._parts(pa.array(texts))
+    words, begins, sizes = byte_pairs._words(parts)
+    found = words.take(pa.array(byte_pairs._spread(begins[which], sizes[which]))).to_pylist()
+    ends = np.r_[0, np.cumsum(sizes[which])][bounds].tolist()
+    assert [found[a:b] for a, b in zip(ends, ends[1:])] == [regex.findall(byte_pairs.PATTERN, texts[i]) for i in order]
+
+
+def test_encoding_shuffles_words_but_no_documents(spark, monkeypatch):
+    ranks = byte_pairs.read_ranks(RANKS)
+    monkeypatch.setattr(byte_pairs, "_BLOCK_BITS", 1)  # several blocks in each partition
+    docs = spark.createDataFrame([(i, f"word{i % 7} word{i % 5} only{i}x") for i in range(40)], "doc_id long, text string").coalesce(2)
+    found = byte_pairs.encode(docs, ranks, frequent=2, decoded=True)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.doc_id, r.data.decode()) for r in found.collect()} == {tuple(r) for r in docs.collect()}
+
+
 def edits(word: str) -> set[str]:
     """Every word over the test's letters that one edit makes of ``word``."""
     cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
