@@ -14,12 +14,14 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,17 +38,20 @@ _TRAILER = "<BQQQQ8s"  # bytes of an id, ids, documents without a key, begin and
 _REMEMBERED = 250_000
 #: How a tokenizer must split texts so that it can be asked word by word: no token then crosses white space.
 _WORDWISE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: The same for lower-case words of printable ASCII and Latin letters, which need no other preparation. Some capitals
-#: of this range have their lower-case letter outside it; words with these are left to the tokenizer.
-_LATIN = re.compile(r"[!-~\u00c0-\u024f]+")
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u024f]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u024f]+")
+#: Printable ASCII and Latin letters need no other preparation than lower case, unless that lies outside this range.
+_LATIN = [c for c in map(chr, [*range(0x21, 0x7F), *range(0xC0, 0x250)]) if len(c.lower()) == 1 and c.lower() < "\u0250"]
+_LATIN_WORD = f"^[{''.join(map(re.escape, _LATIN))}]*$"
+_LETTERS = "^[a-z\u00df-\u00f6\u00f8-\u024f]+$"
+#: The same split for lower-case words of these characters, each with a line end after it.
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u024f]+|[0-9]|\n|[^a-z0-9\u00df-\u00f6\u00f8-\u024f\n]+")
 
 
 class Encoder:
     """Turns texts into packed ids.
 
-    If the tokenizer works word by word, the ids of words are remembered. Most distinct words of a large corpus occur
-    once, so those that don't occur again while ``remembered`` others come are forgotten.
+    If the tokenizer works word by word, each distinct word of the texts is looked at once, and the ids of its pieces are
+    remembered. Most distinct pieces of a large corpus occur once, so those that don't occur again while ``remembered``
+    others come are forgotten.
     """
 
     def __init__(self, path: str, end_id: int, remembered: int = _REMEMBERED):
@@ -56,7 +61,8 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         split = json.dumps(_WORDWISE) in (parts := self.tokenizer.to_str())
         self.wordwise = split and all(f'"type":"{kind}"' in parts for kind in ("NFC", "Lowercase", "ByteLevel", "BPE"))
-        self.to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.to_bytes = {ord(c): to_bytes.pre_tokenize_str(c)[0][0] for c in _LATIN if not c.isascii()}
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -71,28 +77,63 @@ class Encoder:
             return [self.packed(f.ids) + self.end for f in found]
         if len(self.known) > self.remembered:
             self.known, self.older = {}, self.known
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        other = []
-        for word in set().union(*split) - self.known.keys():
-            if (ids := self.older.get(word)) is not None:
-                self.known[word] = ids
-            elif not word:
-                self.known[word] = b""
-            elif _LATIN.fullmatch(word) and _LATIN.fullmatch(lower := word.lower()) and not any(s in word for s in self.special):
-                self.known[word] = b"".join(map(self.piece, _PIECES.findall(lower)))
+        lines = pc.replace_substring(pa.array([t or "" for t in texts], pa.large_string()), "\n", " ")
+        split = pc.split_pattern(lines, " ")
+        words = split.values.dictionary_encode()
+        ids = pa.concat_arrays([self.words(words.dictionary), pa.array([self.end], pa.large_binary())])
+        ends = split.offsets.to_numpy()[1:]
+        which = np.insert(words.indices.to_numpy(), ends, len(ids) - 1)  # the end id follows each text's last word
+        coded = ids.take(pa.array(which))
+        _, offsets, data = coded.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[np.r_[0, ends + np.arange(1, len(ends) + 1)]].tolist()
+        data = memoryview(data)
+        return [bytes(data[a:b]) for a, b in zip(bounds, bounds[1:])]
+
+    def words(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words."""
+        latin = pc.match_substring_regex(words, _LATIN_WORD)
+        for special in self.special:
+            latin = pc.and_not(latin, pc.match_substring(words, special))
+        lower = pc.utf8_lower(words.filter(latin))
+        single = pc.match_substring_regex(lower, _LETTERS)
+        pieces = _PIECES.findall("\n".join([*lower.filter(pc.invert(single)).to_numpy(zero_copy_only=False), ""]))
+        several = self.recalled(pieces, self.pieces)
+        sizes = np.fromiter(map(len, several), np.int64, len(several))
+        bounds = np.r_[0, np.cumsum(sizes)[sizes == 0]]  # only line ends have no ids
+        kinds = np.full(len(words), 2)
+        kinds[latin.to_numpy(zero_copy_only=False)] = single.to_numpy(zero_copy_only=False)
+        return pa.concat_arrays([
+            pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(b"".join(several))]),
+            pa.array(self.recalled(lower.filter(single).to_numpy(zero_copy_only=False).tolist(), self.pieces), pa.large_binary()),
+            pa.array(self.recalled(words.filter(pc.invert(latin)).to_numpy(zero_copy_only=False).tolist(), self.others), pa.large_binary()),
+        ]).take(pa.array(np.argsort(np.argsort(kinds, kind="stable"))))
+
+    def recalled(self, words: list[str], encode: Callable[[list[str]], Iterable[list[int]]]) -> list[bytes]:
+        """The ids of each word, from ``encode`` for those that aren't remembered."""
+        new = []
+        for word in set(words).difference(self.known):
+            if (packed := self.older.get(word)) is None:
+                new.append(word)
             else:
-                other.append(word)
-        for word, found in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)):
-            self.known[word] = self.packed(found.ids)
-        return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
-
-    def piece(self, piece: str) -> bytes:
-        """The ids of a piece that the tokenizer would not split further."""
-        ids = self.known.get(piece, self.older.get(piece))
-        if ids is None:
-            plain = piece if piece.isascii() else self.to_bytes.pre_tokenize_str(piece)[0][0]
-            ids = self.known[piece] = self.packed([t.id for t in self.tokenizer.model.tokenize(plain)])
-        return ids
+                self.known[word] = packed
+        ids, ends = [], [0]
+        for found in encode(new):
+            ids += found
+            ends.append(len(ids) * self.dtype.itemsize)
+        packed = self.packed(ids)
+        self.known.update(zip(new, (packed[a:b] for a, b in pairwise(ends))))
+        return list(map(self.known.__getitem__, words))
+
+    def pieces(self, pieces: list[str]) -> Iterator[list[int]]:
+        """The ids of pieces that the tokenizer would not split further; a line end has none."""
+        split = self.tokenizer.model.tokenize
+        for piece in pieces:
+            plain = piece if piece.isascii() else piece.translate(self.to_bytes)
+            yield [] if piece == "\n" else [t.id for t in split(plain)]
+
+    def others(self, words: list[str]) -> Iterator[list[int]]:
+        """The ids of words that need the whole tokenizer."""
+        return (found.ids for found in self.tokenizer.encode_batch(words, add_special_tokens=False))
 
 
 @lru_cache(maxsize=2)

@@ -209,6 +209,14 @@ def test_words_with_any_latin_letter_get_the_tokenizers_ids():
     assert [w for w, got, ids in zip(made_up, encoder(made_up), expected, strict=True) if got != ids] == []
 
 
+def test_spellings_of_a_word_share_their_pieces():
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    made_up = ["Straße straße, STRAßE. it's", None, "\n(Straße) it's,  IT'S", ""]
+    expected = encoder.tokenizer.encode_batch([text or "" for text in made_up], add_special_tokens=False)
+    assert encoder(made_up) == [encoder.packed([*e.ids, 2]) for e in expected]
+    assert encoder.known.keys() - {"\n"} == {"straße", "it", "'s", ",", ".", "(", ")"}  # not every spelling
+
+
 def test_words_that_do_not_occur_again_are_forgotten():
     encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2, remembered=100)
     for seed in range(20):
